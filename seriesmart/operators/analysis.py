@@ -280,13 +280,25 @@ def wave_correlation(cv: DataFrame, economies: DataFrame, first: int = 2017, sec
 
 
 def linear_trend(cv: DataFrame, at_year: int = 2017) -> DataFrame:
-    """Least-squares line of value on year per (economy, series) with two or more years."""
-    rows = with_values(cv)
+    """Least-squares line of value on year per (economy, series) with two or more years.
+
+    Values are centred on their pair's means before the sums, so large values
+    with a small trend keep their precision. The means come from a window on
+    the same partitioning as the aggregate, so no extra shuffle is added.
+    """
+    w = Window.partitionBy(*PAIR)
+    rows = with_values(cv).select(
+        *PAIR,
+        (F.col("year") - F.avg("year").over(w)).alias("_dx"),
+        (F.col("value") - F.avg("value").over(w)).alias("_dy"),
+        F.avg("year").over(w).alias("_mx"),
+        F.avg("value").over(w).alias("_my"),
+    )
     fit = rows.groupBy(*PAIR).agg(
         F.count(F.lit(1)).cast("bigint").alias("points"),
-        F.regr_slope("value", "year").alias("slope"),
-        F.avg("value").alias("_my"),
-        F.avg("year").alias("_mx"),
+        (F.sum(F.col("_dx") * F.col("_dy")) / F.sum(F.col("_dx") * F.col("_dx"))).alias("slope"),
+        F.first("_mx").alias("_mx"),
+        F.first("_my").alias("_my"),
     )
     level = F.col("_my") + F.col("slope") * (F.lit(at_year) - F.col("_mx"))
     # Current values hold one cell per (economy, series, year), so points are distinct years.
