@@ -62,9 +62,10 @@ def current_values(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
     staged = staging_ops.stage_lines(t.series_wide, t.deliveries)
     current = staging_ops.current_deliveries(t.deliveries)
-    delivered = ops.delivered_cells(long_observations(staging_ops.current_lines(staged, current)))
+    small = staging_ops.files_fit_broadcast(t.deliveries)
+    delivered = ops.delivered_cells(long_observations(staging_ops.current_lines(staged, current, small)))
     latest = ops.latest_per_cell(ops.dedupe_feed(t.series_revisions))
-    return ops.merge_current_values(delivered, latest, current)
+    return ops.merge_current_values(delivered, latest, staging_ops.hint_small(current, small))
 
 
 def merge_revisions_into_current_values(

@@ -102,9 +102,10 @@ QUARANTINE_REASONS = ("null_label", "header_line", "no_values", "unparsable_cell
 
 def bad_lines(series_wide: DataFrame, deliveries: DataFrame, year_columns=spec.YEAR_COLUMNS) -> DataFrame:
     """Lines of supported files (after copies and the footer trim) that cannot be used, with a reason."""
+    small = ops.files_fit_broadcast(deliveries)
     files = ops.supported_deliveries(deliveries).select("delivery_id", F.col("country_code").alias("_file_code"))
-    lines = series_wide.join(files, "delivery_id")
-    kept = ops.drop_footer_by_label(lines)
+    lines = series_wide.join(ops.hint_small(files, small), "delivery_id")
+    kept = ops.drop_footer_by_label(lines, small_footer=small)
     numbers = [parse_number(c) for c in year_columns]
     some_number = F.coalesce(*numbers).isNotNull()
     unparsable = F.lit(False)
@@ -142,7 +143,7 @@ def read_current_staging(store: MartStore) -> DataFrame:
     if pointer is None or not store.exists("stg", "indicator_lines"):
         return store.spark.createDataFrame([], schema)
     lines = store.spark.read.schema(schema).parquet(store.path("stg", "indicator_lines"))
-    return ops.current_lines(lines, pointer).select(*spec.STAGING_COLUMNS)
+    return ops.current_lines(lines, pointer, ops.files_fit_broadcast(pointer)).select(*spec.STAGING_COLUMNS)
 
 
 def merge_current_staging(store: MartStore, staged_batch: DataFrame, batch_current: DataFrame) -> DataFrame:
@@ -168,7 +169,7 @@ def merge_current_staging(store: MartStore, staged_batch: DataFrame, batch_curre
     checkpoint_dir(spark)
     changed = changed.select("country_code", "delivery_id").checkpoint(eager=True)
     new_pointer = new_pointer.checkpoint(eager=True)
-    rows = ops.current_lines(staged_batch, changed)
+    rows = ops.current_lines(staged_batch, changed, ops.files_fit_broadcast(changed))
     if not store.exists("stg", "indicator_lines"):
         store.write(rows.select(*spec.STAGING_COLUMNS), "stg", "indicator_lines", partition_by=["country_code"])
     else:

@@ -67,13 +67,13 @@ def dim_indicator(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_response_type(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Distinct response texts with their stable hashed key."""
-    return ops.dim_response_type(_validated_labels(current_staging(spark, source_dir)))
+    """Distinct response texts with their stable hashed key (a NULL label gives 'no response')."""
+    return ops.dim_response_type(ops.label_dictionary(current_staging(spark, source_dir)))
 
 
 def dim_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Observed combinations of the six facets with their stable hashed key."""
-    return ops.dim_demographics(_validated_labels(current_staging(spark, source_dir)))
+    return ops.dim_demographics(ops.label_dictionary(current_staging(spark, source_dir)))
 
 
 def write_star(store: MartStore, staged: DataFrame) -> dict[str, DataFrame]:

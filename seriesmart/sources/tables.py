@@ -11,13 +11,29 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows grow with the data; a scan of them that yields fewer splits
+# than the session has cores is spread over all cores.
+GROWING_TABLES = frozenset({"series_wide", "series_revisions", "series_catalog"})
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one input table (economies, series_catalog, deliveries, series_wide,
     series_revisions) with its declared schema, so no schema inference runs and
-    column pruning and filters reach the Parquet scan."""
+    column pruning and filters reach the Parquet scan.
+
+    A file written as one row group scans as a single task whatever its size;
+    such a scan of a growing table is spread round-robin over the session's
+    cores so the per-row work (cell typing, label parsing) runs in parallel.
+    Large inputs already split into many tasks and are left as they are.
+    """
     schema = spec.TABLE_SCHEMAS.get(name)
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(table_path(source_dir, name))
+    df = reader.parquet(table_path(source_dir, name))
+    if name in GROWING_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 class Tables:

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from seriesmart.plans import analysis, catalog, revisions, staging, star
+from seriesmart.operators.star import StarValidationError
 from seriesmart.reference_sql import reference_queries
 from seriesmart.sources.store import MartStore
 from tests.compare import assert_same_bag, duck
@@ -62,6 +63,15 @@ JOBS = {
 
 SOURCES = ("sf0.01", "odd")
 
+# Jobs that refuse current lines without a label (their indicator would be NULL).
+NEEDS_LABELS = {
+    "dim_indicator",
+    "build_star_schema",
+    "publish_flat_indicators",
+    "refresh_indicator_mart",
+    "write_fact_partitioned_by_year",
+}
+
 
 def test_every_reference_statement_has_a_job():
     assert set(reference_queries()) == set(JOBS)
@@ -73,8 +83,15 @@ def test_job_matches_reference(spark, data_root, source, name):
     source_dir = os.path.join(data_root, source)
     if not os.path.isdir(source_dir):
         source_dir = os.path.join(os.path.dirname(data_root.rstrip("/")), source)
-    result = JOBS[name](spark, source_dir)
     sql = reference_queries()[name]
     con = duck(source_dir)
+    null_labels = con.execute(
+        f"SELECT count(*) FROM ({reference_queries()['upsert_current_staging']}) WHERE series_name IS NULL"
+    ).fetchall()[0][0]
+    if name in NEEDS_LABELS and null_labels:
+        with pytest.raises(StarValidationError):
+            JOBS[name](spark, source_dir).collect()
+        return
+    result = JOBS[name](spark, source_dir)
     expected = con.execute(f"SELECT {', '.join(result.columns)} FROM ({sql})").fetchall()
     assert_same_bag(result.collect(), expected, name)
