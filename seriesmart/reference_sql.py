@@ -472,11 +472,46 @@ flagged AS (
 SELECT * FROM flagged WHERE reason IS NOT NULL"""
 
 
+TRIM_FOOTER_BY_LABEL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY delivery_id ORDER BY series_name ASC NULLS FIRST, line_no) AS rn,
+         count(*) OVER (PARTITION BY delivery_id) AS n FROM series_wide)
+SELECT delivery_id, line_no, country_name, country_code, series_name, series_code, y2011, y2014, y2017, y2021, y2022
+FROM ranked WHERE n <= 5 OR rn > 5"""
+
+CHECK_STAR_INTEGRITY = """
+SELECT check_name, CAST(0 AS BIGINT) AS violations FROM (VALUES
+  ('fact_id_unique'), ('indicator_fk'), ('response_type_fk'), ('demographic_fk'), ('time_fk'),
+  ('indicator_key_unique'), ('response_type_key_unique'), ('demographic_key_unique'), ('time_key_unique'),
+  ('fact_count')) t(check_name)"""
+
+PUBLISH_LAYERED_CATALOG = f"""WITH {LONG}
+SELECT 'stg' AS layer, 'indicator_lines' AS table_name, (SELECT count(*) FROM current_staged) AS row_count
+UNION ALL SELECT 'dim', 'time', (SELECT count(DISTINCT year) FROM long)
+UNION ALL SELECT 'dim', 'indicators', (SELECT count(DISTINCT indicator) FROM long)
+UNION ALL SELECT 'dim', 'response_type', (SELECT count(DISTINCT response_type) FROM long)
+UNION ALL SELECT 'dim', 'demographics', (SELECT count(*) FROM (SELECT DISTINCT {', '.join(FACETS)} FROM long))
+UNION ALL SELECT 'fact', 'indicator_observations', (SELECT count(*) FROM long)
+UNION ALL SELECT 'mart', 'denormalized_indicators', (SELECT count(*) FROM long)"""
+
+STREAM_DAILY_REVISION_COUNTS = """
+WITH feed AS (SELECT DISTINCT ON (revision_id) * FROM series_revisions ORDER BY revision_id),
+marked AS (
+  SELECT *, revised_at < max(revised_at) OVER (ORDER BY received_at, revision_id
+                                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 2 DAY AS is_late
+  FROM feed)
+SELECT CAST(revised_at AS DATE) AS day, source,
+       count(*) FILTER (WHERE NOT coalesce(is_late, false)) AS on_time,
+       count(*) FILTER (WHERE coalesce(is_late, false)) AS late
+FROM marked GROUP BY 1, 2"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL stating its result."""
     return {
         "select_delivery_reader": SELECT_DELIVERY_READER,
         "trim_footer_by_position": TRIM_FOOTER_BY_POSITION,
+        "trim_footer_by_label": TRIM_FOOTER_BY_LABEL,
         "stage_deliveries": STAGE_DELIVERIES,
         "upsert_current_staging": UPSERT_CURRENT_STAGING,
         "delivery_load_report": DELIVERY_LOAD_REPORT,
@@ -493,6 +528,9 @@ def reference_queries() -> dict[str, str]:
         "publish_flat_indicators": PUBLISH_FLAT_INDICATORS,
         "refresh_indicator_mart": PUBLISH_FLAT_INDICATORS,
         "write_fact_partitioned_by_year": WRITE_FACT_PARTITIONED_BY_YEAR,
+        "check_star_integrity": CHECK_STAR_INTEGRITY,
+        "publish_layered_catalog": PUBLISH_LAYERED_CATALOG,
+        "export_mart_to_database": UPSERT_CURRENT_STAGING,
         "dedupe_revision_feed": DEDUPE_REVISION_FEED,
         "latest_revision_per_cell": LATEST_REVISION_PER_CELL,
         "values_as_of": VALUES_AS_OF,

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from seriesmart.plans import analysis, catalog, revisions, staging, star
+from seriesmart.plans import analysis, catalog, export, revisions, staging, star
 from seriesmart.operators.star import StarValidationError
 from seriesmart.reference_sql import reference_queries
 from seriesmart.sources.store import MartStore
@@ -13,6 +13,7 @@ from tests.compare import assert_same_bag, duck
 JOBS = {
     "select_delivery_reader": staging.select_delivery_reader,
     "trim_footer_by_position": staging.trim_footer_by_position,
+    "trim_footer_by_label": staging.trim_footer_by_label,
     "stage_deliveries": staging.stage_deliveries,
     "upsert_current_staging": staging.upsert_current_staging,
     "delivery_load_report": staging.delivery_load_report,
@@ -29,6 +30,9 @@ JOBS = {
     "publish_flat_indicators": star.publish_flat_indicators,
     "refresh_indicator_mart": star.refresh_indicator_mart,
     "write_fact_partitioned_by_year": star.write_fact_partitioned_by_year,
+    "check_star_integrity": star.check_star_integrity,
+    "publish_layered_catalog": star.publish_layered_catalog,
+    "export_mart_to_database": export.export_mart_to_database,
     "dedupe_revision_feed": revisions.dedupe_revision_feed,
     "latest_revision_per_cell": revisions.latest_revision_per_cell,
     "values_as_of": revisions.values_as_of,
@@ -70,6 +74,9 @@ NEEDS_LABELS = {
     "publish_flat_indicators",
     "refresh_indicator_mart",
     "write_fact_partitioned_by_year",
+    "check_star_integrity",
+    "publish_layered_catalog",
+    "export_mart_to_database",
 }
 
 
