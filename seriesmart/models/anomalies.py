@@ -2,7 +2,8 @@
 
 Size is the absolute change from the cell's previous correction; timing is the
 delay between revision and arrival. Each is scored as a robust z-score,
-|x - median| / (1.4826 * MAD), against the corrections of the same series and
+|x - median| / (1.4826 * MAD) (the mean absolute deviation times 1.2533
+where the MAD is zero), against the corrections of the same series and
 source, falling back to the source alone where that group is small. Medians
 come from bounded quantile sketches per group.
 """
@@ -23,7 +24,9 @@ def _robust(df: DataFrame, metric: str, keys: list[str], prefix: str) -> DataFra
         F.percentile_approx(metric, 0.5, 10000).alias(f"{prefix}_med"), F.count(metric).alias(f"{prefix}_n")
     )
     dev = df.join(med, keys).withColumn("_dev", F.abs(F.col(metric) - F.col(f"{prefix}_med")))
-    mad = dev.groupBy(*keys).agg(F.percentile_approx("_dev", 0.5, 10000).alias(f"{prefix}_mad"))
+    mad = dev.groupBy(*keys).agg(
+        F.percentile_approx("_dev", 0.5, 10000).alias(f"{prefix}_mad"), F.avg("_dev").alias(f"{prefix}_mean_ad")
+    )
     return med.join(mad, keys)
 
 
@@ -46,9 +49,12 @@ def revision_anomalies(feed: DataFrame, threshold: float = THRESHOLD, min_group:
         use_fine = F.coalesce(F.col("f_n"), F.lit(0)) >= min_group
         med = F.when(use_fine, F.col("f_med")).otherwise(F.col("c_med"))
         mad = F.when(use_fine, F.col("f_mad")).otherwise(F.col("c_mad"))
-        score = F.abs(F.col(metric) - med) / (F.lit(1.4826) * mad)
-        scored = scored.withColumn(f"{metric}_score", F.when(mad > 0, score)).drop(
-            "f_med", "f_n", "f_mad", "c_med", "c_n", "c_mad"
+        mean_ad = F.when(use_fine, F.col("f_mean_ad")).otherwise(F.col("c_mean_ad"))
+        # Where most values coincide the MAD is zero; the mean absolute deviation scales instead.
+        scale = F.when(mad > 0, F.lit(1.4826) * mad).otherwise(F.lit(1.2533) * mean_ad)
+        score = F.abs(F.col(metric) - med) / scale
+        scored = scored.withColumn(f"{metric}_score", F.when(scale > 0, score)).drop(
+            "f_med", "f_n", "f_mad", "f_mean_ad", "c_med", "c_n", "c_mad", "c_mean_ad"
         )
     size_flag = F.coalesce(F.col("size_score") > threshold, F.lit(False))
     time_flag = F.coalesce(F.col("delay_seconds_score") > threshold, F.lit(False))
