@@ -237,7 +237,11 @@ def _replace_first(c: Column, old: str, new: str) -> Column:
 
 
 def demographic_gaps(long: DataFrame, pairs=spec.MARKER_PAIRS) -> DataFrame:
-    """Gap between paired slices of one label (female - male, richest - poorest, ...) per economy and year."""
+    """Gap between paired slices of one label (female - male, richest - poorest, ...) per economy and year.
+
+    Every label yields its candidate pairs in one pass (one array entry per
+    marker pair it contains); one join then finds the partner slices.
+    """
     best = F.max(F.struct("line_no", "value")).alias("_b")
     cells = (
         long.filter(F.col("value").isNotNull())
@@ -245,17 +249,25 @@ def demographic_gaps(long: DataFrame, pairs=spec.MARKER_PAIRS) -> DataFrame:
         .agg(best)
         .select("country_code", "series_name", "year", F.col("_b.value").alias("value"))
     )
-    sides = None
-    for a, b, facet in pairs:
-        side = cells.filter(F.col("series_name").contains(a)).select(
-            "country_code",
-            "year",
-            F.lit(facet).alias("facet"),
-            _replace_first(F.col("series_name"), a, "").alias("base_label"),
-            _replace_first(F.col("series_name"), a, b).alias("_partner"),
-            F.col("value").alias("value_a"),
-        )
-        sides = side if sides is None else sides.unionByName(side)
+    label = F.col("series_name")
+    options = F.array(
+        *[
+            F.when(
+                label.contains(a),
+                F.struct(
+                    F.lit(facet).alias("facet"),
+                    _replace_first(label, a, "").alias("base_label"),
+                    _replace_first(label, a, b).alias("_partner"),
+                ),
+            )
+            for a, b, facet in pairs
+        ]
+    )
+    sides = (
+        cells.select("country_code", "year", F.col("value").alias("value_a"), F.explode(options).alias("_o"))
+        .filter(F.col("_o").isNotNull())
+        .select("country_code", "year", "_o.facet", "_o.base_label", "_o._partner", "value_a")
+    )
     partners = cells.select(
         "country_code", "year", F.col("series_name").alias("_partner"), F.col("value").alias("value_b")
     )

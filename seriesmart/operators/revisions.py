@@ -113,6 +113,25 @@ def delivered_cells(long: DataFrame) -> DataFrame:
     )
 
 
+def delivered_cells_from_lines(staged: DataFrame, years, year_columns) -> DataFrame:
+    """Same cells as ``delivered_cells`` over the long rows of ``staged``, aggregated before the unpivot.
+
+    Every line carries all years, so the winning line of a cell is the
+    largest line_no of its (economy, series) for every year; aggregating wide
+    lines shuffles one row per line instead of one per line and year.
+    """
+    best = F.max(F.struct("line_no", *year_columns)).alias("_b")
+    wide = (
+        staged.filter(F.col("series_code").isNotNull())
+        .groupBy("country_code", "series_code")
+        .agg(best)
+    )
+    cells = F.array(
+        *[F.struct(F.lit(y).cast("int").alias("year"), F.col(f"_b.{c}").alias("value")) for y, c in zip(years, year_columns)]
+    )
+    return wide.select("country_code", "series_code", F.inline(cells))
+
+
 def merge_current_values(delivered: DataFrame, latest: DataFrame, current: DataFrame) -> DataFrame:
     """Upsert corrections into delivered cells: one current value per cell, with its origin.
 

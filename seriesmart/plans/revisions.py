@@ -6,9 +6,9 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seriesmart import spec
 from seriesmart.operators import revisions as ops
 from seriesmart.operators import staging as staging_ops
-from seriesmart.operators.star import long_observations
 from seriesmart.plans.staging import store_for
 from seriesmart.sources.store import MartStore
 from seriesmart.sources.tables import Tables
@@ -63,7 +63,8 @@ def current_values(spark: SparkSession, source_dir: str) -> DataFrame:
     staged = staging_ops.stage_lines(t.series_wide, t.deliveries)
     current = staging_ops.current_deliveries(t.deliveries)
     small = staging_ops.files_fit_broadcast(t.deliveries)
-    delivered = ops.delivered_cells(long_observations(staging_ops.current_lines(staged, current, small)))
+    lines = staging_ops.current_lines(staged, current, small)
+    delivered = ops.delivered_cells_from_lines(lines, spec.SURVEY_YEARS, spec.YEAR_COLUMNS)
     latest = ops.latest_per_cell(ops.dedupe_feed(t.series_revisions))
     return ops.merge_current_values(delivered, latest, staging_ops.hint_small(current, small))
 
