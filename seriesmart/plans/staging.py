@@ -136,14 +136,19 @@ def read_pointer(store: MartStore) -> DataFrame | None:
     return store.spark.read.schema(POINTER_SCHEMA).parquet(store.path("stg", "current_delivery"))
 
 
-def read_current_staging(store: MartStore) -> DataFrame:
-    """Current staging: rows of the staging table that belong to each economy's current delivery."""
+def read_current_staging(store: MartStore, small_pointer: bool | None = None) -> DataFrame:
+    """Current staging: rows of the staging table that belong to each economy's current delivery.
+
+    ``small_pointer`` (known after a merge) saves the size check of the
+    current-delivery table before it is broadcast.
+    """
     schema = spec.STAGING_SCHEMA
     pointer = read_pointer(store)
     if pointer is None or not store.exists("stg", "indicator_lines"):
         return store.spark.createDataFrame([], schema)
     lines = store.spark.read.schema(schema).parquet(store.path("stg", "indicator_lines"))
-    return ops.current_lines(lines, pointer, ops.files_fit_broadcast(pointer)).select(*spec.STAGING_COLUMNS)
+    small = ops.files_fit_broadcast(pointer) if small_pointer is None else small_pointer
+    return ops.current_lines(lines, pointer, small).select(*spec.STAGING_COLUMNS)
 
 
 def merge_current_staging(store: MartStore, staged_batch: DataFrame, batch_current: DataFrame) -> DataFrame:
@@ -154,11 +159,14 @@ def merge_current_staging(store: MartStore, staged_batch: DataFrame, batch_curre
     changes gets its staging partition replaced by the new export's lines; a
     late, older export changes nothing. The staging partitions are written
     before the current-delivery table, so a failed merge can simply be rerun,
-    and a rerun with the same batch changes nothing.
+    and a rerun with the same batch changes nothing. The new current-delivery
+    table is checkpointed (it replaces the files it is computed from); the
+    changed economies are consumed before that replacement and need no cut.
     """
     spark = store.spark
     old = read_pointer(store)
-    new_pointer = ops.merge_pointer(old, batch_current)
+    checkpoint_dir(spark)
+    new_pointer = ops.merge_pointer(old, batch_current).checkpoint(eager=True)
     if old is None:
         changed = new_pointer
     else:
@@ -166,16 +174,14 @@ def merge_current_staging(store: MartStore, staged_batch: DataFrame, batch_curre
         changed = new_pointer.join(prior, "country_code", "left").filter(
             F.col("_prior").isNull() | (F.col("_prior") != F.col("delivery_id"))
         )
-    checkpoint_dir(spark)
-    changed = changed.select("country_code", "delivery_id").checkpoint(eager=True)
-    new_pointer = new_pointer.checkpoint(eager=True)
-    rows = ops.current_lines(staged_batch, changed, ops.files_fit_broadcast(changed))
+    small = ops.files_fit_broadcast(new_pointer)
+    rows = ops.current_lines(staged_batch, changed.select("country_code", "delivery_id"), small)
     if not store.exists("stg", "indicator_lines"):
         store.write(rows.select(*spec.STAGING_COLUMNS), "stg", "indicator_lines", partition_by=["country_code"])
     else:
         store.write_partitions(rows.select(*spec.STAGING_COLUMNS), "stg", "indicator_lines", ["country_code"])
     store.write(new_pointer, "stg", "current_delivery")
-    return read_current_staging(store)
+    return read_current_staging(store, small)
 
 
 def upsert_current_staging(spark: SparkSession, source_dir: str, store: MartStore | None = None) -> DataFrame:

@@ -92,3 +92,31 @@ def test_current_delivery_ignores_arrival_order(spark):
     deliveries = spark.createDataFrame(rows, spec.DELIVERIES_SCHEMA)
     got = {r["country_code"]: r["delivery_id"] for r in ops.current_deliveries(deliveries).collect()}
     assert got == {"AAA": 1, "BBB": 5}
+
+
+def test_merge_keeps_newest_export_across_batches(spark, scratch_dir):
+    from seriesmart.plans.staging import merge_current_staging
+    from seriesmart.sources.store import MartStore
+
+    t = dt.datetime
+    store = MartStore(spark, scratch_dir + "/mart", register=False)
+
+    def batch(rows, wide_rows):
+        deliveries = spark.createDataFrame(rows, spec.DELIVERIES_SCHEMA)
+        wide = spark.createDataFrame(wide_rows, spec.SERIES_WIDE_SCHEMA)
+        return ops.stage_lines(wide, deliveries, footer_lines=0), ops.current_deliveries(deliveries)
+
+    def line(d, n, label, value):
+        return (d, n, "X", "AAA", label, "S." + label, value, None, None, None, None)
+
+    newer = batch([(2, "b.csv", "AAA", t(2024, 6, 1), t(2024, 6, 2), None)], [line(2, 2, "new", "2")])
+    older = batch([(1, "a.csv", "AAA", t(2024, 1, 1), t(2024, 7, 1), None)], [line(1, 2, "old", "1")])
+    empty = batch([(3, "c.csv", "AAA", t(2025, 1, 1), t(2025, 1, 2), None)], [line(3, 2, "none", "..")])
+
+    def labels(df):
+        return sorted(r["series_name"] for r in df.collect())
+
+    assert labels(merge_current_staging(store, *newer)) == ["new"]
+    assert labels(merge_current_staging(store, *older)) == ["new"]  # late, older export changes nothing
+    assert labels(merge_current_staging(store, *older)) == ["new"]  # replay changes nothing
+    assert labels(merge_current_staging(store, *empty)) == []  # newest export stages no line
