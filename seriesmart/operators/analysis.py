@@ -8,6 +8,8 @@ years only. Everything else is a hash aggregate with map-side combine.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -229,8 +231,6 @@ def facet_cube(long: DataFrame) -> DataFrame:
 
 
 def _replace_first(c: Column, old: str, new: str) -> Column:
-    import re
-
     pattern = "(?s)^(.*?)" + re.escape(old)
     replacement = "$1" + new.replace("\\", "\\\\").replace("$", "\\$")
     return F.regexp_replace(c, pattern, replacement)

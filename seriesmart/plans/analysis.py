@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seriesmart.operators import analysis as ops
 from seriesmart.plans.revisions import current_values
-from seriesmart.plans.staging import current_staging, staged_lines
+from seriesmart.plans.staging import current_staging, staged_lines, store_for
 from seriesmart.plans.star import parse_long_observations
 from seriesmart.sources.tables import Tables
 
@@ -78,8 +78,6 @@ def approx_distinct_series_per_economy(spark: SparkSession, source_dir: str) ->
 
 def repivot_current_values_wide(spark: SparkSession, source_dir: str, store=None) -> DataFrame:
     """Write current values back in the wide layout (one column per survey year) and return it."""
-    from seriesmart.plans.staging import store_for
-
     store = store or store_for(spark, source_dir)
     return store.write(ops.repivot_wide(current_values(spark, source_dir)), "mart", "current_values_wide")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seriesmart import spec
 from seriesmart.functions.labels import label_attribute_columns, normalize_indicator, parse_indicator
 from seriesmart.operators import star as ops
-from seriesmart.plans.staging import current_staging, store_for, upsert_current_staging
+from seriesmart.plans.staging import current_staging, read_current_staging, store_for, upsert_current_staging
 from seriesmart.sources.store import MartStore
 from seriesmart.sources.tables import Tables
 
@@ -167,9 +167,6 @@ def publish_layered_catalog(spark: SparkSession, source_dir: str, store: MartSto
     counts = None
     for layer, name in tables:
         if layer == "stg":
-            df = spark.read.parquet(store.path(layer, name))
-            from seriesmart.plans.staging import read_current_staging
-
             df = read_current_staging(store)
         else:
             df = store.read(layer, name)
