@@ -104,6 +104,11 @@ def drop_footer_by_label(lines: DataFrame, n: int = spec.FOOTER_LINES, small_foo
     return lines.join(hint_small(footer, small_footer), ["delivery_id", "line_no"], "left_anti")
 
 
+def sort_by_label(lines: DataFrame) -> DataFrame:
+    """Global sort by label, NULL first (a total order for export; jobs do not need it)."""
+    return lines.orderBy(F.col("series_name").asc_nulls_first(), F.col("line_no").asc())
+
+
 def drop_footer_by_position(lines: DataFrame, n: int = spec.FOOTER_LINES) -> DataFrame:
     """Per file, drop the ``n`` largest distinct line numbers (the appended footer)."""
     if n <= 0:
