@@ -112,8 +112,13 @@ def publish_star(store: MartStore, star: dict[str, DataFrame]) -> DataFrame:
 
 
 def build_star_schema(spark: SparkSession, source_dir: str, store: MartStore | None = None) -> DataFrame:
-    """Refresh current staging, then write the star; returns the fact table."""
+    """Refresh current staging, then write the star; returns the fact table.
+
+    The current lines are validated before the staging merge, so a label-less
+    line stops the job before anything is written.
+    """
     store = store or store_for(spark, source_dir)
+    ops.validate_staging(current_staging(spark, source_dir))
     staged = upsert_current_staging(spark, source_dir, store)
     return write_star(store, staged)["fact"].select(*spec.FACT_COLUMNS)
 
@@ -128,6 +133,7 @@ def publish_flat_indicators(spark: SparkSession, source_dir: str, store: MartSto
 def refresh_indicator_mart(spark: SparkSession, source_dir: str, store: MartStore | None = None) -> DataFrame:
     """Full refresh in one job: current staging, star schema, flat table. Any failure raises."""
     store = store or store_for(spark, source_dir)
+    ops.validate_staging(current_staging(spark, source_dir))
     staged = upsert_current_staging(spark, source_dir, store)
     star = write_star(store, staged)
     return publish_star(store, star)

@@ -120,3 +120,19 @@ def test_merge_keeps_newest_export_across_batches(spark, scratch_dir):
     assert labels(merge_current_staging(store, *older)) == ["new"]  # late, older export changes nothing
     assert labels(merge_current_staging(store, *older)) == ["new"]  # replay changes nothing
     assert labels(merge_current_staging(store, *empty)) == []  # newest export stages no line
+
+
+def test_star_refuses_label_less_lines_before_writing(spark, scratch_dir, data_root):
+    import os
+
+    import pytest
+
+    from seriesmart.operators.star import StarValidationError
+    from seriesmart.plans import star
+    from seriesmart.sources.store import MartStore
+
+    store = MartStore(spark, scratch_dir + "/mart", register=False)
+    with pytest.raises(StarValidationError):
+        star.build_star_schema(spark, os.path.join(data_root, "odd"), store)
+    assert not store.exists("stg", "indicator_lines")
+    assert not store.exists("fact", "indicator_observations")
