@@ -14,6 +14,11 @@ from seriesmart.sources.files import select_reader
 from seriesmart.sources.store import MartStore
 from seriesmart.sources.tables import Tables
 
+# Physical folder of current staging (partitioned by economy) and the catalog view
+# over it that keeps only each economy's current delivery.
+STAGING_PARTITIONS = "indicator_line_partitions"
+STAGING_VIEW = "indicator_lines"
+
 POINTER_SCHEMA = T.StructType(
     [
         T.StructField("country_code", T.StringType()),
@@ -144,9 +149,9 @@ def read_current_staging(store: MartStore, small_pointer: bool | None = None) ->
     """
     schema = spec.STAGING_SCHEMA
     pointer = read_pointer(store)
-    if pointer is None or not store.exists("stg", "indicator_lines"):
+    if pointer is None or not store.exists("stg", STAGING_PARTITIONS):
         return store.spark.createDataFrame([], schema)
-    lines = store.spark.read.schema(schema).parquet(store.path("stg", "indicator_lines"))
+    lines = store.spark.read.schema(schema).parquet(store.path("stg", STAGING_PARTITIONS))
     small = ops.files_fit_broadcast(pointer) if small_pointer is None else small_pointer
     return ops.current_lines(lines, pointer, small).select(*spec.STAGING_COLUMNS)
 
@@ -176,14 +181,27 @@ def merge_current_staging(store: MartStore, staged_batch: DataFrame, batch_curre
         )
     small = ops.files_fit_broadcast(new_pointer)
     rows = ops.current_lines(staged_batch, changed.select("country_code", "delivery_id"), small)
-    if not store.exists("stg", "indicator_lines"):
-        store.write(rows.select(*spec.STAGING_COLUMNS), "stg", "indicator_lines", partition_by=["country_code"])
+    if not store.exists("stg", STAGING_PARTITIONS):
+        store.write(rows.select(*spec.STAGING_COLUMNS), "stg", STAGING_PARTITIONS, partition_by=["country_code"])
     else:
-        store.write_partitions(rows.select(*spec.STAGING_COLUMNS), "stg", "indicator_lines", ["country_code"])
+        store.write_partitions(rows.select(*spec.STAGING_COLUMNS), "stg", STAGING_PARTITIONS, ["country_code"])
     store.write(new_pointer, "stg", "current_delivery")
+    register_current_view(store)
     return read_current_staging(store, small)
 
 
+def register_current_view(store: MartStore) -> None:
+    """Catalog view ``stg.indicator_lines``: staged rows of each economy's current delivery only."""
+    columns = ", ".join(f"l.`{c}`" for c in spec.STAGING_COLUMNS)
+    store.register_view(
+        "stg",
+        STAGING_VIEW,
+        f"SELECT {columns} FROM {store.file_ref('stg', STAGING_PARTITIONS)} l "
+        f"LEFT SEMI JOIN {store.file_ref('stg', 'current_delivery')} p "
+        "ON l.country_code = p.country_code AND l.delivery_id = p.delivery_id",
+    )
+
+
 def upsert_current_staging(spark: SparkSession, source_dir: str, store: MartStore | None = None) -> DataFrame:
     """Merge all supported deliveries into the current staging table; newest export per economy wins."""
     store = store or store_for(spark, source_dir)

@@ -70,3 +70,22 @@ class MartStore:
                 spark.catalog.recoverPartitions(f"{layer}.{name}")
             except AnalysisException:
                 pass
+
+    def register_view(self, layer: str, name: str, select_sql: str) -> None:
+        """Register ``layer.name`` as a catalog view defined by ``select_sql`` (replacing an earlier one)."""
+        if not self.register_in_catalog:
+            return
+        spark = self.spark
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{layer}`")
+        if spark.catalog.tableExists(f"{layer}.{name}"):
+            kind = spark.catalog.getTable(f"{layer}.{name}").tableType
+            if kind.upper() == "EXTERNAL":
+                spark.sql(f"DROP TABLE `{layer}`.`{name}`")
+            elif kind.upper() != "VIEW":
+                raise ValueError(f"{layer}.{name} exists as a {kind} table; not replacing it")
+        spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS {select_sql}")
+
+    def file_ref(self, layer: str, name: str) -> str:
+        """SQL reference to the Parquet files of a table, for view definitions."""
+        return "parquet.`" + self.path(layer, name).replace("`", "``") + "`"
+

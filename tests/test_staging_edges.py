@@ -134,5 +134,18 @@ def test_star_refuses_label_less_lines_before_writing(spark, scratch_dir, data_r
     store = MartStore(spark, scratch_dir + "/mart", register=False)
     with pytest.raises(StarValidationError):
         star.build_star_schema(spark, os.path.join(data_root, "odd"), store)
-    assert not store.exists("stg", "indicator_lines")
+    from seriesmart.plans.staging import STAGING_PARTITIONS
+
+    assert not store.exists("stg", STAGING_PARTITIONS)
     assert not store.exists("fact", "indicator_observations")
+
+
+def test_catalog_view_shows_current_staging(spark, data_root):
+    import os
+
+    from seriesmart.plans import staging
+
+    current = staging.upsert_current_staging(spark, os.path.join(data_root, "sf0.001"))
+    view = spark.table("stg.indicator_lines")
+    assert view.columns == current.columns
+    assert view.exceptAll(current).count() == 0 and current.exceptAll(view).count() == 0
