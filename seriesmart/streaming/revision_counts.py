@@ -80,13 +80,11 @@ def start_revision_count_stream(
     )
 
     def state_before(batch_id: int):
+        # Every committed batch stores the running maximum up to itself, so only
+        # the previous batch's partition is read.
         if batch_id == 0:
             return None
-        path = f"{output_dir}/state"
-        try:
-            rows = spark.read.parquet(path).filter(F.col("batch_id") < batch_id)
-        except Exception:
-            return None
+        rows = spark.read.parquet(f"{output_dir}/state").filter(F.col("batch_id") == batch_id - 1)
         return rows.agg(F.max("max_revised_at")).first()[0]
 
     def process(batch: DataFrame, batch_id: int) -> None:
