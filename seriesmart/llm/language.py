@@ -168,10 +168,10 @@ def sample_windows(docs: DataFrame, lang: str = "lang", per_language: int = 200)
     return sorted((r.language, r.words) for r in picked.collect())
 
 
-def _label(model: WordChain) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _label(model: WordChain, text_of: Callable[[pa.RecordBatch], pa.Array]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            offsets, words = split_words(batch.column("text"))
+        for batch in text_slices(batches, text_of):
+            offsets, words = split_words(text_of(batch))
             codes, distinct = codes_of(words)
             plain = _plain(distinct)
             lettered = pc.greater(pc.binary_length(plain), 0).to_numpy(zero_copy_only=False)
@@ -195,9 +195,12 @@ def _label(model: WordChain) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
 
 def predict_languages(docs: DataFrame, model: WordChain, columns: list[Column]) -> DataFrame:
     """``row`` (a struct of ``columns``), ``lang_pred`` and ``score`` for every text."""
-    named = docs.select(F.struct(*columns).alias("row"), "text")
+    row = F.struct(*columns).alias("row")
+    inside = "text" in docs.select(row).schema["row"].dataType.names  # then the text is not sent twice
+    named = docs.select(row) if inside else docs.select(row, "text")
+    text_of = (lambda batch: batch.column("row").field("text")) if inside else (lambda batch: batch.column("text"))
     fields = StructType([named.schema["row"], StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    return named.mapInArrow(_label(model), fields)
+    return named.mapInArrow(_label(model, text_of), fields)
 
 
 def in_known_language(docs: DataFrame, model: WordChain, min_score: float = 0.4) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from seriesmart.llm.words import codes_of
 
 #: A task remembers the ids of so many distinct pieces; further ones are encoded each time.
-KEPT_PIECES = 1_000_000
+KEPT_PIECES = 500_000
 _SPACE = r"[\s\pZ\x{0b}\x{1c}-\x{1f}\x{85}]"
 _WHOLE = rf"{_SPACE} {_SPACE}*( |\z)|<\|"
 
