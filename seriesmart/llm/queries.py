@@ -11,7 +11,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesmart.llm import disclosure, hash_ring, language, line_quality, sequence_packing, simhash_groups, vector_search
+from seriesmart.llm import (
+    disclosure,
+    hash_ring,
+    language,
+    line_quality,
+    merge_automaton,
+    page_text,
+    sequence_packing,
+    simhash_groups,
+    token_files,
+    vector_search,
+)
+from seriesmart.llm.storage import shared_folder
 
 #: Documents of this remainder (of the CRC-32 of the id) are kept out of language training.
 HELD_OUT = F.expr("crc32(cast(doc_id as string)) % 4 = 2")
@@ -68,3 +80,21 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector."""
     return vector_search.nearest_vectors(_table(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def token_file_checksums(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all documents as compressed token files, and check every document's ids as read back."""
+    path = shared_folder(spark)
+    token_files.write_token_files(_table(spark, source_dir, "documents"), path, _tokenizer("word_bpe_49k.json"))
+    return token_files.token_checksums(spark.read.schema(token_files.FILE_ROWS).parquet(path))
+
+
+def page_main_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = _table(spark, source_dir, "pages")
+    return page_text.main_texts(pages, page_text.fit_labeller(page_text.sample_texts(pages)))
+
+
+def token_round_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    return merge_automaton.token_digests(_table(spark, source_dir, "documents"), _tokenizer("byte_bpe_50k.json"))

@@ -14,6 +14,7 @@ from itertools import chain, repeat
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from tokenizers import Tokenizer
 
 from seriesmart.llm.words import codes_of
 
@@ -27,16 +28,18 @@ class TextEncoder:
     """Encodes Arrow string arrays with the tokenizer file at ``path``, without added special tokens."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        self._open(path)
+        self.known: dict[str, int] = {}
+        self.counts = np.zeros(0, np.int64)
+        self.flat = np.zeros(0, np.uint32)
 
+    def _open(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.known: dict[str, int] = {}
-        self.counts = np.zeros(0, np.int64)
-        self.flat = np.zeros(0, np.uint32)
 
     def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each piece has, and the flat ids."""
         encoded = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
         counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
         return counts, np.fromiter(chain.from_iterable(e.ids for e in encoded), np.uint32, int(counts.sum()))
@@ -73,13 +76,13 @@ class TextEncoder:
         rows = ends[offsets]
         if not whole.any():
             return rows, out
-        texts = texts.filter(pa.array(whole)).to_pylist()
-        late = iter(np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+        counts, flat = self._encode_pieces(texts.filter(pa.array(whole)).to_pylist())
+        late = iter(np.split(flat, np.cumsum(counts)[:-1]))
         parts = [next(late) if w else out[a:b] for w, a, b in zip(whole, rows[:-1], rows[1:], strict=True)]
         return np.concatenate(([0], np.cumsum([len(p) for p in parts]))), np.concatenate(parts)
 
 
 @lru_cache(maxsize=2)
-def text_encoder(path: str) -> TextEncoder:
+def text_encoder(path: str, kind: type[TextEncoder] = TextEncoder) -> TextEncoder:
     """The encoder of this process for ``path``."""
-    return TextEncoder(path)
+    return kind(path)
