@@ -16,7 +16,7 @@ equal texts get equal answers; if no labelled document exists every text is ``un
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +31,8 @@ from seriesmart.llm.words import codes_of, rows_of, split_words, text_slices
 TABLE = 1 << 17
 ORDERS = 5
 WINDOW_WORDS = 64
+#: A text is read as chains of so many words, so that long texts do not hold up short ones.
+CHAIN_WORDS = 256
 
 
 @dataclass
@@ -42,29 +44,24 @@ class WordChain:
     moves: np.ndarray
 
 
-def _features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Feature numbers of lower-cased letter words, and the word that each belongs to."""
+def _features(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Feature numbers of lower-cased letter words with the word that each belongs to: n-grams by length, then whole words."""
     edged = pc.binary_join_element_wise("^", words, "$", "").cast(pa.binary())
     lengths = pc.binary_length(edged).to_numpy(zero_copy_only=False).astype(np.int64)
     data = np.frombuffer(pc.binary_join(pa.ListArray.from_arrays([0, len(edged)], edged), b"")[0].as_py(), np.uint8)
-    ends = np.cumsum(lengths)
-    owner = np.repeat(np.arange(len(words)), lengths)
-    left = np.repeat(ends, lengths) - np.arange(len(data))
-    features, owners = [], []
+    starts = np.cumsum(lengths) - lengths
+    owner = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
+    number = lambda mixed: (mixed * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(47)).astype(np.int32)
     rolling = np.zeros(len(data), np.uint64)
     for order in range(1, ORDERS + 1):
         rolling = rolling[: len(data) - order + 1] * np.uint64(0x100000001B3) + data[order - 1 :] + np.uint64(order)
-        fits = left[: len(rolling)] >= order
-        features.append(rolling[fits])
-        owners.append(owner[: len(rolling)][fits])
-    position = np.arange(len(data)) - np.repeat(ends - lengths, lengths)
-    salted = (data + np.uint64(1)) * ((position.astype(np.uint64) + np.uint64(3)) * np.uint64(0x9E3779B97F4A7C15) | np.uint64(1))
-    salted ^= salted >> np.uint64(31)
+        fits = owner[: len(rolling)] == owner[order - 1 :]
+        yield number(rolling[fits]), owner[: len(rolling)][fits]
     if len(words):
-        features.append(np.add.reduceat(salted * np.uint64(0xBF58476D1CE4E5B9), ends - lengths))
-        owners.append(np.arange(len(words)))
-    mixed = np.concatenate(features) * np.uint64(0x9E3779B97F4A7C15)
-    return (mixed >> np.uint64(47)).astype(np.int64), np.concatenate(owners)
+        position = np.arange(len(data), dtype=np.uint64) - np.repeat(starts, lengths).astype(np.uint64)
+        salted = (data + np.uint64(1)) * ((position + np.uint64(3)) * np.uint64(0x9E3779B97F4A7C15) | np.uint64(1))
+        salted ^= salted >> np.uint64(31)
+        yield number(np.add.reduceat(salted * np.uint64(0xBF58476D1CE4E5B9), starts)), np.arange(len(words), dtype=np.int32)
 
 
 def _plain(words: pa.Array) -> pa.Array:
@@ -72,9 +69,13 @@ def _plain(words: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL]+", "")
 
 
-def _emissions(model: WordChain, words: pa.Array) -> np.ndarray:
-    features, owners = _features(words)
-    return np.stack([np.bincount(owners, column[features], minlength=len(words)) for column in model.words.T], axis=1)
+def _emissions(model: WordChain, features: Iterable[tuple[np.ndarray, np.ndarray]], words: int) -> np.ndarray:
+    """Score of every word for every language."""
+    scores = np.zeros((words, len(model.languages)))
+    for numbers, owners in features:
+        for column, weights in enumerate(model.words.T):
+            scores[:, column] += np.bincount(owners, weights[numbers], minlength=words)
+    return scores
 
 
 def _marginals(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -128,7 +129,7 @@ def fit_word_chain(windows: list[tuple[str, list[str]]], rounds: int = 40, seed:
     if not words:
         return model
     codes, distinct = codes_of(_plain(pa.array(words)))
-    features, owners = _features(distinct)
+    features, owners = (np.concatenate(x) for x in zip(*_features(distinct), strict=True))
     truth = np.eye(kinds)[np.array(labels)]
     sizes = np.array([n for n in lengths if n])
     inner = np.ones(len(words), bool)
@@ -138,7 +139,7 @@ def fit_word_chain(windows: list[tuple[str, list[str]]], rounds: int = 40, seed:
     totals = [np.zeros_like(model.words), np.zeros_like(model.moves)]
     used = np.unique(features)
     for _ in range(rounds):
-        scores = _emissions(model, distinct)[codes]
+        scores = _emissions(model, [(features, owners)], len(distinct))[codes]
         shares, expected = _marginals(scores, sizes, model.moves)
         error = truth - shares
         by_word = np.stack([np.bincount(codes, e, minlength=len(distinct)) for e in error.T], axis=1)
@@ -181,7 +182,9 @@ def _label(model: WordChain, text_of: Callable[[pa.RecordBatch], pa.Array]) -> C
             rows, codes = rows[keep], codes[keep]
             if model.languages and len(rows):
                 sizes = np.bincount(rows, minlength=batch.num_rows)
-                marginals, _ = _marginals(_emissions(model, plain)[codes], sizes[sizes > 0], model.moves)
+                place = np.arange(len(rows)) - (np.cumsum(sizes) - sizes)[rows]
+                chains = np.diff(np.append(np.flatnonzero(place % CHAIN_WORDS == 0), len(rows)))
+                marginals, _ = _marginals(_emissions(model, _features(plain), len(plain))[codes], chains, model.moves)
                 votes = np.stack([np.bincount(rows, m, minlength=batch.num_rows) for m in marginals.T], axis=1)
                 best = votes.argmax(axis=1)
                 scores = np.clip(votes.max(axis=1) / np.maximum(sizes, 1), 0, 1)

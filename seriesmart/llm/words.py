@@ -8,13 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def text_slices(
     batches: Iterator[pa.RecordBatch], text_of: Callable[[pa.RecordBatch], pa.Array] = lambda batch: batch.column("text")
 ) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that a slice holds about 4 MB of text, or one longer text."""
+    """Cut record batches so that a slice holds about 2 MB of text, or one longer text."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -25,6 +25,7 @@ def text_slices(
             stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+        pa.default_memory_pool().release_unused()  # two tasks and a JVM share an executor's memory
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
