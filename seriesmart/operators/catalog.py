@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seriesmart import spec
 from seriesmart.functions.cells import normalize_name
+from seriesmart.functions.labels import parse_measurement
 
 
 def resolve_names(series_wide: DataFrame, economies: DataFrame) -> DataFrame:
@@ -78,3 +82,32 @@ def stratified_sample(catalog: DataFrame, per_stratum: int = 20, seed: int = 17)
         .filter(F.col("_rank") <= per_stratum)
         .select("topic", "series_code")
     )
+
+
+# White space of any kind, the non-breaking space included.
+BLANK = r"\p{IsWhite_Space}"
+
+
+def grammar_violations(series_catalog: DataFrame, markers=spec.MARKERS) -> DataFrame:
+    """One row for each catalog label and grammar rule that it breaks."""
+    label = F.col("series_name")
+    loose = [re.escape(m).replace("\\ ", f"{BLANK}*") for m in markers]
+    capital, spaced = F.lit(False), F.lit(False)
+    for marker, pattern in zip(markers, loose):
+        written = F.regexp_extract_all(label, F.lit(f"(?i){pattern}"), F.lit(0))
+        capital = capital | F.exists(written, lambda x: x.rlike("[A-Z]"))
+        spaced = spaced | ~F.forall(written, _is_text(marker))
+    rules = {
+        "no_unit": F.coalesce(parse_measurement(label), F.lit("")).rlike(rf"\A{BLANK}*\z"),
+        "two_brackets": label.rlike(r"\([^(]*\("),
+        "no_space_before_bracket": label.rlike(rf"\A[^(]*[^({BLANK}]\("),
+        "text_after_bracket": label.rlike(rf"\)[^)]*[^){BLANK}][^)]*\z"),
+        "marker_case": capital,
+        "marker_space": spaced,
+    }
+    broken = F.filter(F.array(*[F.when(test, F.lit(rule)) for rule, test in rules.items()]), lambda r: r.isNotNull())
+    return series_catalog.select("series_code", F.explode(broken).alias("rule"), "series_name")
+
+
+def _is_text(text: str):
+    return lambda found: F.lower(found) == text

@@ -7,6 +7,8 @@ files an economy sent, never by the number of lines.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -108,3 +110,9 @@ def delivery_diff(staged: DataFrame, deliveries: DataFrame, year_columns=spec.YE
     return both.select("delivery_id", "previous_delivery_id", "series_code", change.alias("change")).filter(
         F.col("change").isNotNull()
     )
+
+
+def stale_economies(current: DataFrame, moment: datetime, limit_days: float) -> DataFrame:
+    """Economies whose current export (country_code, delivery_id, exported_at) is older than the limit at ``moment``."""
+    age = (F.unix_micros(F.lit(moment).cast("timestamp")) - F.unix_micros("exported_at")) / F.lit(86_400_000_000.0)
+    return current.select("country_code", "delivery_id", "exported_at", age.alias("age_days")).filter(F.col("age_days") > limit_days)

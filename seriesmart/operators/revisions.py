@@ -149,3 +149,20 @@ def merge_current_values(delivered: DataFrame, latest: DataFrame, current: DataF
         F.when(F.col("_applies"), F.col("_rev_value")).otherwise(F.col("value")).alias("value"),
         F.when(F.col("_applies"), F.lit("revision")).otherwise(F.lit("delivery")).alias("origin"),
     )
+
+
+def overrides_by_source(feed: DataFrame) -> DataFrame:
+    """Per source: its corrections, those followed by another of the same cell, and the median days until then.
+
+    ``feed`` must be deduplicated.
+    """
+    later = F.lead("revised_at").over(Window.partitionBy(*CELL).orderBy("revised_at", "revision_id"))
+    days = (F.unix_micros("_later") - F.unix_micros("revised_at")) / F.lit(86_400_000_000.0)
+    followed = with_cell_key(feed).withColumn("_later", later).select("source", days.alias("_days"))
+    overridden = F.count("_days").cast("bigint")
+    return followed.groupBy("source").agg(
+        F.count(F.lit(1)).cast("bigint").alias("revisions"),
+        overridden.alias("overridden"),
+        (overridden / F.count(F.lit(1))).alias("overridden_share"),
+        F.median("_days").alias("median_days"),
+    )

@@ -23,24 +23,6 @@ from seriesmart.functions.cells import parse_number
 from seriesmart.sources.files import select_reader
 
 
-# Largest deliveries table (one row per file) whose derived tables are broadcast.
-MAX_BROADCAST_FILES = 2_000_000
-
-
-def files_fit_broadcast(deliveries: DataFrame, limit: int = MAX_BROADCAST_FILES) -> bool:
-    """True when the deliveries table has at most ``limit`` rows.
-
-    Supported files, footer keys (``n`` per file) and current-delivery pointers
-    (one per economy) are all bounded by this count, so one cheap count proves
-    the size of every per-file table joined to the lines.
-    """
-    return deliveries.limit(limit + 1).count() <= limit
-
-
-def hint_small(df: DataFrame, small: bool) -> DataFrame:
-    return F.broadcast(df) if small else df
-
-
 def supported_deliveries(deliveries: DataFrame, readers=spec.READER_BY_EXTENSION) -> DataFrame:
     """Deliveries whose file format has a reader, with the reader's format."""
     chosen = select_reader(deliveries, readers).filter("supported")
@@ -91,17 +73,15 @@ def label_order() -> list[Column]:
     return [F.col("series_name").asc_nulls_first(), F.col("line_no").asc()]
 
 
-def drop_footer_by_label(lines: DataFrame, n: int = spec.FOOTER_LINES, small_footer: bool = False) -> DataFrame:
+def drop_footer_by_label(lines: DataFrame, n: int = spec.FOOTER_LINES) -> DataFrame:
     """Per file, drop the ``n`` distinct lines with the smallest labels (NULL first), wherever they stand.
 
     All copies of a dropped line go. Files with ``n`` distinct lines or fewer are kept whole.
-    ``small_footer`` broadcasts the footer keys (``n`` per file) when the
-    caller has checked the number of files.
     """
     if n <= 0:
         return lines
     footer = first_lines_per_file(lines, n, label_order())
-    return lines.join(hint_small(footer, small_footer), ["delivery_id", "line_no"], "left_anti")
+    return lines.join(footer, ["delivery_id", "line_no"], "left_anti")
 
 
 def sort_by_label(lines: DataFrame) -> DataFrame:
@@ -173,34 +153,22 @@ def stage_lines(
     economy comes from the delivery, not from the line. Copies are removed last,
     on the typed and filtered rows, in the one full shuffle of the job.
     """
-    small = files_fit_broadcast(deliveries)
     files = supported_deliveries(deliveries, readers).select("delivery_id", "country_code")
     raw = series_wide.select("delivery_id", "line_no", "series_name", "series_code", *year_columns)
-    lines = raw.join(hint_small(files, small), "delivery_id")
-    kept = drop_footer_by_label(lines, footer_lines, small)
+    lines = raw.join(files, "delivery_id")
+    kept = drop_footer_by_label(lines, footer_lines)
     typed = kept.select(
         "delivery_id", "line_no", "country_code", "series_name", "series_code", *type_cells(kept, year_columns)
     ).filter(any_value(year_columns))
     return typed.distinct()
 
 
-def current_lines(staged: DataFrame, current: DataFrame, small: bool = False) -> DataFrame:
-    """Staging rows that belong to each economy's current delivery.
-
-    ``small`` broadcasts the current-delivery table (one row per economy) when
-    the caller has checked its size.
-    """
-    pointer = hint_small(current.select("country_code", "delivery_id"), small)
+def current_lines(staged: DataFrame, current: DataFrame) -> DataFrame:
+    """Staging rows that belong to each economy's current delivery."""
+    pointer = current.select("country_code", "delivery_id")
     return staged.join(pointer, ["country_code", "delivery_id"], "left_semi").select(*staged.columns)
 
 
 def upsert_current(staged: DataFrame, deliveries: DataFrame, readers=spec.READER_BY_EXTENSION) -> DataFrame:
     """Current staging: per economy only the lines of its newest supported export."""
-    return current_lines(staged, current_deliveries(deliveries, readers), files_fit_broadcast(deliveries))
-
-
-def merge_pointer(old: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Combine two current-delivery tables: per economy the later (exported_at, delivery_id) wins."""
-    both = batch if old is None else old.select(*batch.columns).unionByName(batch)
-    best = F.max(F.struct("exported_at", "delivery_id")).alias("best")
-    return both.groupBy("country_code").agg(best).select("country_code", "best.delivery_id", "best.exported_at")
+    return current_lines(staged, current_deliveries(deliveries, readers))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmart.operators import catalog as ops
 from seriesmart.operators import history
 from seriesmart.operators.graph import connected_components
+from seriesmart.operators.staging import current_deliveries
 from seriesmart.plans.staging import staged_lines, store_for
 from seriesmart.sources.store import MartStore
 from seriesmart.sources.tables import Tables
@@ -66,3 +69,15 @@ def delivery_diff_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Series added, removed or changed by each export since the economy's previous export."""
     t = Tables(spark, source_dir)
     return history.delivery_diff(staged_lines(spark, source_dir), t.deliveries)
+
+
+def stale_staging_economies(
+    spark: SparkSession, source_dir: str, moment: datetime = datetime(2026, 1, 1, tzinfo=timezone.utc), limit_days: float = 365
+) -> DataFrame:
+    """Economies whose current export is older than ``limit_days`` at ``moment``, for chasing senders."""
+    return history.stale_economies(current_deliveries(Tables(spark, source_dir).deliveries), moment, limit_days)
+
+
+def label_grammar_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalog labels that break the label grammar, with the rule broken."""
+    return ops.grammar_violations(Tables(spark, source_dir).series_catalog)

@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from seriesmart import spec
+from seriesmart.functions.labels import label_attribute_columns
 from seriesmart.operators import revisions as ops
 from seriesmart.operators import staging as staging_ops
 from seriesmart.plans.staging import store_for
@@ -62,11 +63,10 @@ def current_values(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
     staged = staging_ops.stage_lines(t.series_wide, t.deliveries)
     current = staging_ops.current_deliveries(t.deliveries)
-    small = staging_ops.files_fit_broadcast(t.deliveries)
-    lines = staging_ops.current_lines(staged, current, small)
+    lines = staging_ops.current_lines(staged, current)
     delivered = ops.delivered_cells_from_lines(lines, spec.SURVEY_YEARS, spec.YEAR_COLUMNS)
     latest = ops.latest_per_cell(ops.dedupe_feed(t.series_revisions))
-    return ops.merge_current_values(delivered, latest, staging_ops.hint_small(current, small))
+    return ops.merge_current_values(delivered, latest, current)
 
 
 def merge_revisions_into_current_values(
@@ -75,3 +75,23 @@ def merge_revisions_into_current_values(
     """Write the current values table (delivered cells upserted with corrections) and return it."""
     store = store or store_for(spark, source_dir)
     return store.write(current_values(spark, source_dir), "mart", "current_values")
+
+
+def revision_overrides_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per source, how often its corrections are overridden by a later one of the same cell, and how soon."""
+    return ops.overrides_by_source(deduped_feed(spark, source_dir))
+
+
+def publish_corrected_indicators(spark: SparkSession, source_dir: str, store: MartStore | None = None) -> DataFrame:
+    """Write and return the reporting table with corrections applied and the attributes of economy and series."""
+    store = store or store_for(spark, source_dir)
+    t = Tables(spark, source_dir)
+    attributes = label_attribute_columns("series_name")
+    series = t.series_catalog.select("series_code", "series_name", "topic", "unit", *attributes)
+    economies = t.economies.select("country_code", "country_name", "region", "income_group")
+    cells = current_values(spark, source_dir).select("country_code", "series_code", "year", "value", "origin")
+    flat = cells.join(economies, "country_code", "left").join(series, "series_code", "left").select(
+        "country_code", "country_name", "region", "income_group", "series_code", "series_name", "topic", "unit",
+        "indicator", "response_type", *spec.FACETS, "measurement_description", "year", "value", "origin",
+    )
+    return store.write(flat, "mart", "corrected_indicators")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,21 +11,21 @@ from pyspark.sql import types as T
 from seriesmart import spec
 from seriesmart.functions.cells import is_missing_text, normalize_code, parse_number
 from seriesmart.operators import staging as ops
-from seriesmart.session import checkpoint_dir, mart_root
+from seriesmart.session import mart_root
 from seriesmart.sources.files import select_reader
 from seriesmart.sources.store import MartStore
 from seriesmart.sources.tables import Tables
 
-# Physical folder of current staging (partitioned by economy) and the catalog view
-# over it that keeps only each economy's current delivery.
-STAGING_PARTITIONS = "indicator_line_partitions"
-STAGING_VIEW = "indicator_lines"
+# Current lines and current deliveries of each merge, kept side by side by version.
+CURRENT_LINES = ("stg", "current_lines")
+CURRENT_DELIVERY = ("stg", "current_delivery")
 
 POINTER_SCHEMA = T.StructType(
     [
         T.StructField("country_code", T.StringType()),
         T.StructField("delivery_id", T.LongType()),
         T.StructField("exported_at", T.TimestampType()),
+        T.StructField("version", T.StringType()),
     ]
 )
 
@@ -107,10 +109,9 @@ QUARANTINE_REASONS = ("null_label", "header_line", "no_values", "unparsable_cell
 
 def bad_lines(series_wide: DataFrame, deliveries: DataFrame, year_columns=spec.YEAR_COLUMNS) -> DataFrame:
     """Lines of supported files (after copies and the footer trim) that cannot be used, with a reason."""
-    small = ops.files_fit_broadcast(deliveries)
     files = ops.supported_deliveries(deliveries).select("delivery_id", F.col("country_code").alias("_file_code"))
-    lines = series_wide.join(ops.hint_small(files, small), "delivery_id")
-    kept = ops.drop_footer_by_label(lines, small_footer=small)
+    lines = series_wide.join(files, "delivery_id")
+    kept = ops.drop_footer_by_label(lines)
     numbers = [parse_number(c) for c in year_columns]
     some_number = F.coalesce(*numbers).isNotNull()
     unparsable = F.lit(False)
@@ -135,71 +136,44 @@ def quarantine_bad_lines(spark: SparkSession, source_dir: str, store: MartStore
     return store.write(bad_lines(t.series_wide, t.deliveries), "stg", "quarantined_lines")
 
 
-def read_pointer(store: MartStore) -> DataFrame | None:
-    if not store.exists("stg", "current_delivery"):
-        return None
-    return store.spark.read.schema(POINTER_SCHEMA).parquet(store.path("stg", "current_delivery"))
+def read_pointer(store: MartStore) -> DataFrame:
+    """Per economy its current delivery over all merges, and the version that holds its newest lines."""
+    merges = store.read_versions(*CURRENT_DELIVERY, store.versions(*CURRENT_DELIVERY), POINTER_SCHEMA)
+    best = F.max(F.struct("exported_at", "delivery_id", "version")).alias("best")
+    return merges.groupBy("country_code").agg(best).select("country_code", "best.delivery_id", "best.exported_at", "best.version")
 
 
-def read_current_staging(store: MartStore, small_pointer: bool | None = None) -> DataFrame:
-    """Current staging: rows of the staging table that belong to each economy's current delivery.
+def read_current_staging(store: MartStore) -> DataFrame:
+    """Current staging: the newest lines of each economy's current delivery.
 
-    ``small_pointer`` (known after a merge) saves the size check of the
-    current-delivery table before it is broadcast.
+    Only versions that some economy still needs are read. Later merges do not change the result.
     """
-    schema = spec.STAGING_SCHEMA
     pointer = read_pointer(store)
-    if pointer is None or not store.exists("stg", STAGING_PARTITIONS):
-        return store.spark.createDataFrame([], schema)
-    lines = store.spark.read.schema(schema).parquet(store.path("stg", STAGING_PARTITIONS))
-    small = ops.files_fit_broadcast(pointer) if small_pointer is None else small_pointer
-    return ops.current_lines(lines, pointer, small).select(*spec.STAGING_COLUMNS)
+    used = sorted(r.version for r in pointer.select("version").distinct().collect())
+    parts = [
+        ops.current_lines(
+            store.read_versions(*CURRENT_LINES, [version], spec.STAGING_SCHEMA), pointer.filter(F.col("version") == version)
+        )
+        for version in used
+    ]
+    return reduce(DataFrame.unionAll, parts) if parts else store.spark.createDataFrame([], spec.STAGING_SCHEMA)
 
 
 def merge_current_staging(store: MartStore, staged_batch: DataFrame, batch_current: DataFrame) -> DataFrame:
     """Merge staged lines of a batch of deliveries into the current staging table.
 
     ``batch_current`` holds the batch's best supported delivery per economy
-    (country_code, delivery_id, exported_at). An economy whose current export
-    changes gets its staging partition replaced by the new export's lines; a
-    late, older export changes nothing. The staging partitions are written
-    before the current-delivery table, so a failed merge can simply be rerun,
-    and a rerun with the same batch changes nothing. The new current-delivery
-    table is checkpointed (it replaces the files it is computed from); the
-    changed economies are consumed before that replacement and need no cut.
+    (country_code, delivery_id, exported_at). The rows of every economy in the batch are
+    replaced, also if its delivery is known already and only its lines were corrected; a
+    late, older export changes nothing. A merge adds its lines first and then names its
+    deliveries, so one that fails midway changes nothing and can be run again.
     """
-    spark = store.spark
-    old = read_pointer(store)
-    checkpoint_dir(spark)
-    new_pointer = ops.merge_pointer(old, batch_current).checkpoint(eager=True)
-    if old is None:
-        changed = new_pointer
-    else:
-        prior = old.select("country_code", F.col("delivery_id").alias("_prior"))
-        changed = new_pointer.join(prior, "country_code", "left").filter(
-            F.col("_prior").isNull() | (F.col("_prior") != F.col("delivery_id"))
-        )
-    small = ops.files_fit_broadcast(new_pointer)
-    rows = ops.current_lines(staged_batch, changed.select("country_code", "delivery_id"), small)
-    if not store.exists("stg", STAGING_PARTITIONS):
-        store.write(rows.select(*spec.STAGING_COLUMNS), "stg", STAGING_PARTITIONS, partition_by=["country_code"])
-    else:
-        store.write_partitions(rows.select(*spec.STAGING_COLUMNS), "stg", STAGING_PARTITIONS, ["country_code"])
-    store.write(new_pointer, "stg", "current_delivery")
-    register_current_view(store)
-    return read_current_staging(store, small)
-
-
-def register_current_view(store: MartStore) -> None:
-    """Catalog view ``stg.indicator_lines``: staged rows of each economy's current delivery only."""
-    columns = ", ".join(f"l.`{c}`" for c in spec.STAGING_COLUMNS)
-    store.register_view(
-        "stg",
-        STAGING_VIEW,
-        f"SELECT {columns} FROM {store.file_ref('stg', STAGING_PARTITIONS)} l "
-        f"LEFT SEMI JOIN {store.file_ref('stg', 'current_delivery')} p "
-        "ON l.country_code = p.country_code AND l.delivery_id = p.delivery_id",
-    )
+    version = store.new_version()
+    rows = ops.current_lines(staged_batch, batch_current).select(*spec.STAGING_COLUMNS)
+    store.add_version(rows, *CURRENT_LINES, version)
+    named = batch_current.select("country_code", "delivery_id", "exported_at", F.lit(version).alias("version"))
+    store.add_version(named, *CURRENT_DELIVERY, version)
+    return read_current_staging(store)
 
 
 def upsert_current_staging(spark: SparkSession, source_dir: str, store: MartStore | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seriesmart import spec
 from seriesmart.functions.labels import label_attribute_columns, normalize_indicator, parse_indicator
 from seriesmart.operators import star as ops
-from seriesmart.plans.staging import current_staging, read_current_staging, store_for, upsert_current_staging
+from seriesmart.plans.staging import current_staging, store_for, upsert_current_staging
 from seriesmart.sources.store import MartStore
 from seriesmart.sources.tables import Tables
 
@@ -114,11 +114,9 @@ def publish_star(store: MartStore, star: dict[str, DataFrame]) -> DataFrame:
 def build_star_schema(spark: SparkSession, source_dir: str, store: MartStore | None = None) -> DataFrame:
     """Refresh current staging, then write the star; returns the fact table.
 
-    The current lines are validated before the staging merge, so a label-less
-    line stops the job before anything is written.
+    A staged line without a label stops the job before any table of the star is written.
     """
     store = store or store_for(spark, source_dir)
-    ops.validate_staging(current_staging(spark, source_dir))
     staged = upsert_current_staging(spark, source_dir, store)
     return write_star(store, staged)["fact"].select(*spec.FACT_COLUMNS)
 
@@ -126,14 +124,12 @@ def build_star_schema(spark: SparkSession, source_dir: str, store: MartStore | N
 def publish_flat_indicators(spark: SparkSession, source_dir: str, store: MartStore | None = None) -> DataFrame:
     """Build the star from the current input and publish the flat reporting table."""
     store = store or store_for(spark, source_dir)
-    build_star_schema(spark, source_dir, store)
-    return publish_star(store, read_star(store))
+    return publish_star(store, write_star(store, upsert_current_staging(spark, source_dir, store)))
 
 
 def refresh_indicator_mart(spark: SparkSession, source_dir: str, store: MartStore | None = None) -> DataFrame:
     """Full refresh in one job: current staging, star schema, flat table. Any failure raises."""
     store = store or store_for(spark, source_dir)
-    ops.validate_staging(current_staging(spark, source_dir))
     staged = upsert_current_staging(spark, source_dir, store)
     star = write_star(store, staged)
     return publish_star(store, star)
@@ -160,22 +156,20 @@ def write_fact_partitioned_by_year(
     """Write the fact partitioned by time_id and read back only one year's partition."""
     store = store or store_for(spark, source_dir)
     fact = build_star_schema(spark, source_dir, store)
-    store.write(fact, "fact", "indicator_observations_by_year", partition_by=["time_id"])
-    back = store.read("fact", "indicator_observations_by_year").filter(F.col("time_id") == year)
+    written = store.write(fact, "fact", "indicator_observations_by_year", partition_by=["time_id"])
+    back = written.filter(F.col("time_id") == year)
     return back.select(*spec.FACT_COLUMNS)
 
 
 def publish_layered_catalog(spark: SparkSession, source_dir: str, store: MartStore | None = None) -> DataFrame:
     """Refresh the mart and report each catalog table written: layer, name and row count."""
     store = store or store_for(spark, source_dir)
-    refresh_indicator_mart(spark, source_dir, store)
-    tables = [STAGING_TABLE, *DIMENSION_TABLES.values(), FACT_TABLE, FLAT_TABLE]
+    staged = store.write(upsert_current_staging(spark, source_dir, store), *STAGING_TABLE)
+    star = write_star(store, staged)
+    written = {STAGING_TABLE: staged, FACT_TABLE: star["fact"], FLAT_TABLE: publish_star(store, star)}
+    written |= {table: star[key] for key, table in DIMENSION_TABLES.items()}
     counts = None
-    for layer, name in tables:
-        if layer == "stg":
-            df = read_current_staging(store)
-        else:
-            df = store.read(layer, name)
+    for (layer, name), df in written.items():
         part = df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
             F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count"
         )

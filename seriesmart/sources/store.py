@@ -1,16 +1,22 @@
 """Layered table store: Parquet folders under one root, registered in the Spark catalog.
 
-Each table lives at ``<root>/<layer>/<name>`` and is registered as the external
-catalog table ``<layer>.<name>`` (namespaces are created when missing), so ad
-hoc Spark SQL finds it while the data stays path-based and survives sessions.
-Writes replace the table; ``write_partitions`` replaces only the partitions
-present in the data (dynamic partition overwrite).
+Nothing is ever overwritten. Each write of ``<layer>.<name>`` goes to a new version folder
+``<root>/<layer>/<name>/<version>``; the newest version that was written completely is the
+current one. Results that still read an older version stay valid, parallel jobs do not disturb
+each other, and a job that fails midway leaves the version before it in place. The catalog
+table ``<layer>.<name>`` is pointed at the new version in one step.
+
+Old versions are kept; removing those that no reader needs any more is left to the operator
+of the store.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import types as T
 
 
 class MartStore:
@@ -19,73 +25,56 @@ class MartStore:
         self.root = root.rstrip("/")
         self.register_in_catalog = register
 
-    def path(self, layer: str, name: str) -> str:
-        return f"{self.root}/{layer}/{name}"
+    @staticmethod
+    def new_version() -> str:
+        """A version name that sorts after all earlier ones."""
+        return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
-    def exists(self, layer: str, name: str) -> bool:
+    def path(self, layer: str, name: str, version: str) -> str:
+        return f"{self.root}/{layer}/{name}/{version}"
+
+    def versions(self, layer: str, name: str) -> list[str]:
+        """Completely written versions, oldest first."""
         jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path(layer, name))
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(layer, name) + "/_SUCCESS")) or (
-            fs.exists(jpath) and len(fs.listStatus(jpath)) > 0
-        )
+        folder = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{layer}/{name}")
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(folder):
+            return []
+        names = [status.getPath().getName() for status in fs.listStatus(folder)]
+        return sorted(n for n in names if fs.exists(jvm.org.apache.hadoop.fs.Path(folder, f"{n}/_SUCCESS")))
+
+    def exists(self, layer: str, name: str) -> bool:
+        return bool(self.versions(layer, name))
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+        """The current version."""
+        return self.spark.read.parquet(self.path(layer, name, self.versions(layer, name)[-1]))
+
+    def read_versions(self, layer: str, name: str, versions: list[str], schema: T.StructType) -> DataFrame:
+        """The rows of several versions together."""
+        if not versions:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[self.path(layer, name, v) for v in versions])
+
+    def add_version(self, df: DataFrame, layer: str, name: str, version: str) -> None:
+        df.write.parquet(self.path(layer, name, version))
 
     def write(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Replace the table with ``df`` and return a DataFrame reading the written files."""
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(layer, name))
-        self.register(layer, name, partitioned=bool(partition_by))
-        return self.read(layer, name)
-
-    def write_partitions(self, df: DataFrame, layer: str, name: str, partition_by: list[str]) -> None:
-        """Replace only the partitions that ``df`` has rows for."""
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(self.path(layer, name))
-        )
-        self.register(layer, name, partitioned=True)
-
-    def register(self, layer: str, name: str, partitioned: bool = False) -> None:
-        if not self.register_in_catalog:
-            return
-        spark = self.spark
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{layer}`")
-        table = f"`{layer}`.`{name}`"
-        if spark.catalog.tableExists(f"{layer}.{name}"):
-            kind = spark.catalog.getTable(f"{layer}.{name}").tableType
-            if kind.upper() != "EXTERNAL":
-                raise ValueError(f"{layer}.{name} exists as a {kind} table; not replacing it")
-            spark.sql(f"DROP TABLE {table}")
-        location = self.path(layer, name).replace("'", "\\'")
-        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
-        if partitioned:
-            try:
-                spark.catalog.recoverPartitions(f"{layer}.{name}")
-            except AnalysisException:
-                pass
-
-    def register_view(self, layer: str, name: str, select_sql: str) -> None:
-        """Register ``layer.name`` as a catalog view defined by ``select_sql`` (replacing an earlier one)."""
-        if not self.register_in_catalog:
-            return
-        spark = self.spark
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{layer}`")
-        if spark.catalog.tableExists(f"{layer}.{name}"):
-            kind = spark.catalog.getTable(f"{layer}.{name}").tableType
-            if kind.upper() == "EXTERNAL":
-                spark.sql(f"DROP TABLE `{layer}`.`{name}`")
-            elif kind.upper() != "VIEW":
-                raise ValueError(f"{layer}.{name} exists as a {kind} table; not replacing it")
-        spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS {select_sql}")
-
-    def file_ref(self, layer: str, name: str) -> str:
-        """SQL reference to the Parquet files of a table, for view definitions."""
-        return "parquet.`" + self.path(layer, name).replace("`", "``") + "`"
+        """Replace the table with ``df`` and return a DataFrame that reads what was written."""
+        path = self.path(layer, name, self.new_version())
+        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+        writer.parquet(path)
+        if self.register_in_catalog and not partition_by:
+            self.register(layer, name, path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
+    def register(self, layer: str, name: str, path: str) -> None:
+        """Point the catalog table at ``path``. Partitioned tables are read by path only."""
+        spark, table, location = self.spark, f"`{layer}`.`{name}`", path.replace("'", "\\'")
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{layer}`")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{location}'")
+        kind = spark.catalog.getTable(f"{layer}.{name}").tableType
+        if kind.upper() != "EXTERNAL":
+            raise ValueError(f"{layer}.{name} exists as a {kind} table; not replacing it")
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(f"{layer}.{name}")

@@ -45,7 +45,8 @@ def mark_late(feed: DataFrame, prior_max=None, lateness: dt.timedelta = ALLOWED_
 
 def daily_counts(marked: DataFrame) -> DataFrame:
     """On-time and late counts per UTC day of revised_at and source."""
-    return marked.groupBy(F.to_date("revised_at").alias("day"), "source").agg(
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("revised_at") / 86400).cast("int"))  # UTC in any session
+    return marked.groupBy(day.alias("day"), "source").agg(
         F.count_if(~F.col("late")).cast("bigint").alias("on_time"),
         F.count_if(F.col("late")).cast("bigint").alias("late"),
     )

@@ -122,7 +122,7 @@ def test_merge_keeps_newest_export_across_batches(spark, scratch_dir):
     assert labels(merge_current_staging(store, *empty)) == []  # newest export stages no line
 
 
-def test_star_refuses_label_less_lines_before_writing(spark, scratch_dir, data_root):
+def test_star_refuses_label_less_lines_before_writing_its_tables(spark, scratch_dir, data_root):
     import os
 
     import pytest
@@ -134,18 +134,18 @@ def test_star_refuses_label_less_lines_before_writing(spark, scratch_dir, data_r
     store = MartStore(spark, scratch_dir + "/mart", register=False)
     with pytest.raises(StarValidationError):
         star.build_star_schema(spark, os.path.join(data_root, "odd"), store)
-    from seriesmart.plans.staging import STAGING_PARTITIONS
-
-    assert not store.exists("stg", STAGING_PARTITIONS)
     assert not store.exists("fact", "indicator_observations")
 
 
-def test_catalog_view_shows_current_staging(spark, data_root):
+def test_catalog_tables_show_the_newest_version(spark, data_root):
     import os
 
-    from seriesmart.plans import staging
+    from seriesmart.plans import staging, star
 
-    current = staging.upsert_current_staging(spark, os.path.join(data_root, "sf0.001"))
-    view = spark.table("stg.indicator_lines")
-    assert view.columns == current.columns
-    assert view.exceptAll(current).count() == 0 and current.exceptAll(view).count() == 0
+    source = os.path.join(data_root, "sf0.001")
+    for _ in range(2):
+        counts = {r.table_name: r.row_count for r in star.publish_layered_catalog(spark, source).collect()}
+    current = staging.current_staging(spark, source)
+    table = spark.table("stg.indicator_lines")
+    assert counts["indicator_lines"] == table.count() and len(counts) == 7
+    assert table.exceptAll(current).count() == 0 and current.exceptAll(table).count() == 0
