@@ -5,10 +5,10 @@ over the distinct documents of a host. Lines above the limit are page furniture
 (menus, licences, notices): they are removed, and a document that loses most of
 its words with them is rejected.
 
-Copies of a document do not make its lines common. Documents are told apart by
-the smallest hash of their three-word windows, which near copies nearly always
-share; a line counts once for each such signature, and it is common only if its
-documents are otherwise mostly different.
+Copies of a document do not make its lines common. The documents of a line are told
+apart by the smallest hash of the three-word windows that start outside the line, which
+near copies nearly always share; a line counts once for each such signature, and it is
+common only if its documents are otherwise mostly different.
 
 Defined results: a null or empty text has no words and is rejected by the base
 rules; a null host is a host of its own; equal rows get equal verdicts; an empty
@@ -31,9 +31,9 @@ from seriesmart.llm.storage import saved, text_key
 from seriesmart.llm.words import codes_of, row_sums, rows_of, split_words, text_slices
 
 PROFILE = (
-    "row_key bigint, doc_id bigint, host string, signature bigint, n_words bigint, word_chars bigint, "
+    "row_key bigint, doc_id bigint, host string, n_words bigint, word_chars bigint, "
     "n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
-    "lines array<struct<line: bigint, position: int, words: int, first: boolean>>"
+    "lines array<struct<line: bigint, signature: bigint, position: int, words: int, first: boolean>>"
 )
 
 
@@ -50,21 +50,24 @@ def _window_counts(codes: np.ndarray, offsets: np.ndarray, distinct: int) -> tup
     return starts, np.bincount(window, minlength=1)[window] if len(starts) else starts
 
 
-def _signatures(hashes: np.ndarray, starts: np.ndarray, offsets: np.ndarray, texts: pa.Array) -> np.ndarray:
-    """Smallest hash of a row's three-word windows; of its whole text if it has fewer words."""
+def _signatures(hashes: np.ndarray, starts: np.ndarray, rows: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """For each line (its row, its words) the smallest hash of a window that starts elsewhere in the row."""
     mixed = hashes[starts] * np.uint64(0x9E3779B97F4A7C15) + hashes[starts + 1] * np.uint64(0xC2B2AE3D27D4EB4F)
     mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + hashes[starts + 2]
-    mixed ^= mixed >> np.uint64(32)
-    windows = np.maximum(np.diff(offsets) - 2, 0)
-    out = np.empty(len(windows), np.uint64)
-    long = windows > 0
-    if long.any():
-        out[long] = np.minimum.reduceat(mixed, (np.cumsum(windows) - windows)[long])
-    out[~long] = _hashes(texts.fill_null("").filter(pa.array(~long)))
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
+    least = np.full(len(rows) + 1, np.iinfo(np.uint64).max, np.uint64)
+    np.minimum.at(least, np.repeat(np.arange(len(rows)), words)[starts], mixed)
+    order = np.lexsort((least[:-1], rows))
+    begins = np.flatnonzero(np.diff(rows[order], prepend=-1))
+    ahead = np.repeat(begins, np.diff(np.append(begins, len(rows))))  # place of the row's smallest line
+    second = np.where(np.append(rows[order], -1)[begins + 1] == rows[order][begins], np.append(order, len(rows))[begins + 1], len(rows))
+    out = np.empty(len(rows), np.uint64)
+    out[order] = least[order[ahead]]
+    out[order[begins]] = least[second]
     return out.view(np.int64)
 
 
-def _lines(texts: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
+def _lines(texts: pa.Array, hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
     """Repeated lines of each row, and the rows' lines that hold a word."""
     lists = pc.split_pattern(texts.fill_null(""), "\n")
     offsets = lists.offsets.to_numpy(zero_copy_only=False).astype(np.int64)
@@ -82,8 +85,8 @@ def _lines(texts: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
     line = _hashes(plain).view(np.int64)[codes]
     first = ~pd.DataFrame({"row": rows, "line": line}).duplicated().to_numpy()
     structs = pa.StructArray.from_arrays(
-        [pa.array(line), pa.array(position.astype(np.int32)), pa.array(words.astype(np.int32)), pa.array(first)],
-        ["line", "position", "words", "first"],
+        [pa.array(line), pa.array(_signatures(hashes, starts, rows, words)), pa.array(position.astype(np.int32)), pa.array(words.astype(np.int32)), pa.array(first)],
+        ["line", "signature", "position", "words", "first"],
     )
     ends = np.concatenate(([0], np.cumsum(np.bincount(rows, minlength=len(lists))))).astype(np.int32)
     return repeats, pa.ListArray.from_arrays(pa.array(ends), structs)
@@ -100,20 +103,19 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeated = np.zeros(len(codes), bool)
         for shift in range(3):
             repeated[starts[counts > 1] + shift] = True
-        dup_lines, lines = _lines(texts)
+        dup_lines, lines = _lines(texts, _hashes(distinct)[codes], starts)
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("row_key"),
                 batch.column("doc_id"),
                 batch.column("host"),
-                pa.array(_signatures(_hashes(distinct)[codes], starts, offsets, texts)),
                 *(
                     pa.array(np.asarray(x, np.int64))
                     for x in (np.diff(offsets), row_sums(chars, offsets), row_sums(symbols, offsets), dup_lines, row_sums(repeated, offsets))
                 ),
                 lines,
             ],
-            ["row_key", "doc_id", "host", "signature", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines"],
+            ["row_key", "doc_id", "host", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines"],
         )
 
 
@@ -132,7 +134,7 @@ def line_quality(
         .mapInArrow(_profiles, PROFILE)
         .withColumn("row", F.monotonically_increasing_id())
     )
-    lines = profile.select("row", "host", "signature", F.inline("lines"))
+    lines = profile.select("row", "host", F.inline("lines"))
     common = (
         lines.filter("first")
         .groupBy("host", "line", "signature")
@@ -150,7 +152,7 @@ def line_quality(
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     removed_words = F.coalesce("removed_words", F.lit(0).cast("bigint"))
     return (
-        profile.drop("lines", "signature", "host")
+        profile.drop("lines", "host")
         .join(removed, "row", "left")
         .select(
             "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
