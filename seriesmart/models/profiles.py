@@ -2,100 +2,109 @@
 
 Both work on the matrix of current values with economies as rows and
 (series, year) cells as columns, standardised per column across economies so
-series in different units weigh alike.
+series in different units weigh alike. ``cv`` is read several times; pass a
+table that is written already.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from seriesmart.operators.analysis import member_economies, with_values
 
+COLUMN = ("series_code", "year")
 
-def standardised_cells(cv: DataFrame, economies: DataFrame, min_economies: int = 3) -> DataFrame:
-    """Non-NULL, finite values of member economies as z-scores per (series, year) column."""
-    cells = member_economies(with_values(cv), economies).filter(~F.isnan("value"))
-    stats = cells.groupBy("series_code", "year").agg(
-        F.avg("value").alias("_mean"), F.stddev_pop("value").alias("_sd"), F.count(F.lit(1)).alias("_n")
-    ).filter((F.col("_n") >= min_economies) & (F.col("_sd") > 0))
-    return cells.join(stats, ["series_code", "year"]).select(
-        "country_code", "series_code", "year", "value", "_mean", "_sd",
-        ((F.col("value") - F.col("_mean")) / F.col("_sd")).alias("z"),
-    )
 
+def known_cells(cv: DataFrame, economies: DataFrame) -> DataFrame:
+    """Non-NULL, finite values of member economies."""
+    return member_economies(with_values(cv), economies).filter(~F.isnan("value"))
 
-def dense_ids(df: DataFrame, cols: list[str], name: str) -> DataFrame:
-    """Distinct ``cols`` numbered 0..n-1 (distributed numbering with zipWithIndex)."""
-    distinct = df.select(*cols).distinct()
-    schema = T.StructType([*distinct.schema.fields, T.StructField(name, T.IntegerType(), False)])
-    numbered = distinct.rdd.zipWithIndex().map(lambda p: (*p[0], int(p[1])))
-    return df.sparkSession.createDataFrame(numbered, schema)
 
+def column_statistics(cells: DataFrame) -> DataFrame:
+    return cells.groupBy(*COLUMN).agg(F.avg("value").alias("_mean"), F.stddev_pop("value").alias("_sd"))
 
-def _to_sparse(size: int):
-    def build(entries):
-        pairs = sorted((int(e["i"]), float(e["z"])) for e in entries)
-        return SparseVector(size, [p[0] for p in pairs], [p[1] for p in pairs])
 
-    return F.udf(build, VectorUDT())
+def standardised_cells(cells: DataFrame) -> DataFrame:
+    """z-score of every cell in its (series, year) column; zero in columns whose values are all equal."""
+    z = F.when(F.col("_sd") > 0, (F.col("value") - F.col("_mean")) / F.col("_sd")).otherwise(F.lit(0.0))
+    return cells.join(column_statistics(cells), list(COLUMN)).select("country_code", *COLUMN, z.alias("z"))
 
 
-def cluster_economies(cv: DataFrame, economies: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
-    """K-means clusters of member economies by their standardised value profiles.
+def numbered(df: DataFrame, cols: list[str], name: str, ranges: int = 1024) -> DataFrame:
+    """Distinct ``cols`` numbered from 0.
+
+    Numbers follow from the values alone (hash range, then order within it), so they are
+    the same whenever they are computed, however the rows were shuffled.
+    """
+    rows = df.select(*cols).distinct().withColumn("_range", F.pmod(F.xxhash64(*cols), F.lit(ranges)))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row for each range
+    sizes = rows.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    starts = sizes.select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*cols)) - 1
+    return rows.withColumn("_place", place).join(starts, "_range").select(*cols, (F.col("_start") + F.col("_place")).cast("int").alias(name))
+
+
+def profile_vectors(z: DataFrame, size: int = 256) -> DataFrame:
+    """Each economy's profile as a vector of fixed length (``profile``), and its number of known cells.
 
-    Missing cells are the column mean (zero after standardising). Each
-    economy's profile is one sparse vector, built once per economy.
+    Every (series, year) column is added to one place of the vector with a sign, both chosen
+    by hash. That keeps distances between profiles nearly as they are, whatever the number of
+    columns. A missing cell adds nothing, as if it were the column's mean.
     """
-    z = standardised_cells(cv, economies)
-    cols = dense_ids(z, ["series_code", "year"], "i")
-    size = max(1, cols.count())
-    entries = z.join(cols, ["series_code", "year"]).groupBy("country_code").agg(
-        F.collect_list(F.struct("i", "z")).alias("_e"), F.count(F.lit(1)).cast("bigint").alias("cells")
+    spot = F.pmod(F.xxhash64(*COLUMN), F.lit(2 * size))
+    signed = F.when(spot < size, F.col("z")).otherwise(-F.col("z"))
+    sums = z.groupBy("country_code", (spot % size).cast("int").alias("i")).agg(F.sum(signed).alias("x"), F.count(F.lit(1)).alias("n"))
+    rows = sums.groupBy("country_code").agg(
+        F.map_from_entries(F.collect_list(F.struct("i", "x"))).alias("_x"), F.sum("n").cast("bigint").alias("cells")
     )
-    vectors = entries.select("country_code", "cells", _to_sparse(size)("_e").alias("features"))
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
-    centers = model.clusterCenters()
-    assigned = model.transform(vectors)
+    filled = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.coalesce(F.try_element_at("_x", i), F.lit(0.0)))
+    return rows.select("country_code", "cells", filled.alias("profile"))
 
-    @F.udf(T.DoubleType())
-    def distance(features, cluster):
-        c = centers[cluster]
-        return float(features.squared_distance(c)) ** 0.5
 
-    return assigned.select(
-        "country_code",
-        F.col("cluster").cast("int").alias("cluster"),
-        "cells",
-        distance("features", "cluster").alias("distance_to_center"),
+def cluster_economies(cv: DataFrame, economies: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
+    """K-means clusters of member economies by their standardised value profiles."""
+    profiles = profile_vectors(standardised_cells(known_cells(cv, economies)))
+    vectors = profiles.withColumn("features", array_to_vector("profile"))
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
+    centers = cv.sparkSession.createDataFrame(
+        [(i, c.tolist()) for i, c in enumerate(model.clusterCenters())], "cluster INT, _center ARRAY<DOUBLE>"
     )
+    squares = F.zip_with("profile", "_center", lambda a, b: (a - b) * (a - b))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x))
+    return model.transform(vectors).join(centers, "cluster").select("country_code", "cluster", "cells", distance.alias("distance_to_center"))
 
 
 def impute_missing(cv: DataFrame, economies: DataFrame, rank: int = 8, reg: float = 0.1, seed: int = 7) -> DataFrame:
     """Fill NULL current values of member economies with an ALS low-rank model of the value matrix.
 
-    The model learns economy and (series, year) factors from the standardised
-    known values; a missing cell's estimate is converted back to the column's
-    unit. Cells whose column or economy has no known value are not filled.
+    The model learns economy and (series, year) factors from the standardised known values;
+    a missing cell's estimate is converted back to the column's unit (method ``als``). An
+    economy without any known value gets the column's mean (``column_mean``), a year without
+    any known value the series' mean over the other years (``series_mean``). Series without
+    any value stay empty.
     """
-    z = standardised_cells(cv, economies)
-    econ = dense_ids(z, ["country_code"], "u")
-    cols = dense_ids(z, ["series_code", "year"], "i")
-    train = z.join(econ, "country_code").join(cols, ["series_code", "year"])
-    als = ALS(rank=rank, regParam=reg, seed=seed, userCol="u", itemCol="i", ratingCol="z", coldStartStrategy="drop")
+    cells = known_cells(cv, economies)
+    z = standardised_cells(cells)
+    rows, columns = numbered(cells, ["country_code"], "u"), numbered(cells, list(COLUMN), "i")
+    train = z.join(rows, "country_code").join(columns, list(COLUMN))
+    als = ALS(rank=rank, regParam=reg, seed=seed, userCol="u", itemCol="i", ratingCol="z", coldStartStrategy="nan")
     model = als.fit(train.select("u", "i", "z"))
-    stats = z.select("series_code", "year", "_mean", "_sd").distinct()
-    missing = member_economies(cv.filter(F.col("value").isNull()), economies).select("country_code", "series_code", "year")
-    targets = missing.join(econ, "country_code").join(cols, ["series_code", "year"])
-    scored = model.transform(targets.select("country_code", "series_code", "year", "u", "i"))
-    return scored.join(stats, ["series_code", "year"]).select(
-        "country_code",
-        "series_code",
-        "year",
-        (F.col("_mean") + F.col("prediction") * F.col("_sd")).alias("value"),
-        F.lit("als").alias("method"),
+    missing = member_economies(cv.filter(F.col("value").isNull()), economies).select("country_code", *COLUMN)
+    unseen = F.lit(-1)
+    targets = missing.join(rows, "country_code", "left").join(columns, list(COLUMN), "left").select(
+        "country_code", *COLUMN, F.coalesce("u", unseen).alias("u"), F.coalesce("i", unseen).alias("i")
     )
+    series = cells.groupBy("series_code").agg(F.avg("value").alias("_series_mean"))
+    scored = model.transform(targets).join(column_statistics(cells), list(COLUMN), "left").join(series, "series_code", "left")
+    estimated = F.col("_mean") + F.col("prediction") * F.col("_sd")
+    is_estimated = F.col("_mean").isNotNull() & ~F.isnan("prediction")
+    return scored.select(
+        "country_code",
+        *COLUMN,
+        F.when(is_estimated, estimated).otherwise(F.coalesce("_mean", "_series_mean")).alias("value"),
+        F.when(is_estimated, "als").when(F.col("_mean").isNotNull(), "column_mean").otherwise("series_mean").alias("method"),
+    ).filter(F.col("value").isNotNull())

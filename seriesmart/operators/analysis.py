@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmart import spec
+from seriesmart.functions.labels import parse_measurement
 
 PAIR = ("country_code", "series_code")
 
@@ -236,19 +237,23 @@ def _replace_first(c: Column, old: str, new: str) -> Column:
     return F.regexp_replace(c, pattern, replacement)
 
 
-def demographic_gaps(long: DataFrame, pairs=spec.MARKER_PAIRS) -> DataFrame:
-    """Gap between paired slices of one label (female - male, richest - poorest, ...) per economy and year.
+def label_values(
+    staged: DataFrame, years: tuple[int, ...] = spec.SURVEY_YEARS, year_columns: tuple[str, ...] = spec.YEAR_COLUMNS
+) -> DataFrame:
+    """Value per (country_code, series_name, year): among lines with a value, the largest line_no wins."""
+    best = [F.max(F.when(F.col(c).isNotNull(), F.struct("line_no", F.col(c).alias("value")))).alias(c) for c in year_columns]
+    wide = staged.filter(F.col("series_name").isNotNull()).groupBy("country_code", "series_name").agg(*best)
+    cells = [F.struct(F.lit(y).cast("int").alias("year"), F.col(c)["value"].alias("value")) for y, c in zip(years, year_columns)]
+    return wide.select("country_code", "series_name", F.inline(F.array(*cells))).filter(F.col("value").isNotNull())
 
-    Every label yields its candidate pairs in one pass (one array entry per
-    marker pair it contains); one join then finds the partner slices.
+
+def paired_slices(values: DataFrame, pairs=spec.MARKER_PAIRS) -> DataFrame:
+    """Both slices of every label that holds the first marker of a pair and whose counterpart has a value too.
+
+    ``values`` comes from ``label_values``. Every label yields its candidate pairs in one
+    pass (one array entry per marker pair it contains); one join then finds the
+    counterparts. ``base_label`` is the label without the marker.
     """
-    best = F.max(F.struct("line_no", "value")).alias("_b")
-    cells = (
-        long.filter(F.col("value").isNotNull())
-        .groupBy("country_code", "series_name", "year")
-        .agg(best)
-        .select("country_code", "series_name", "year", F.col("_b.value").alias("value"))
-    )
     label = F.col("series_name")
     options = F.array(
         *[
@@ -264,19 +269,35 @@ def demographic_gaps(long: DataFrame, pairs=spec.MARKER_PAIRS) -> DataFrame:
         ]
     )
     sides = (
-        cells.select("country_code", "year", F.col("value").alias("value_a"), F.explode(options).alias("_o"))
+        values.select("country_code", "year", label.alias("slice_label"), F.col("value").alias("value_a"), F.explode(options).alias("_o"))
         .filter(F.col("_o").isNotNull())
-        .select("country_code", "year", "_o.facet", "_o.base_label", "_o._partner", "value_a")
-    )
-    partners = cells.select(
-        "country_code", "year", F.col("series_name").alias("_partner"), F.col("value").alias("value_b")
+        .select("country_code", "year", "slice_label", "_o.facet", "_o.base_label", "_o._partner", "value_a")
     )
-    joined = sides.join(partners, ["country_code", "year", "_partner"])
-    return joined.select(
+    partners = values.select("country_code", "year", label.alias("_partner"), F.col("value").alias("value_b"))
+    return sides.join(partners, ["country_code", "year", "_partner"]).drop("_partner")
+
+
+def demographic_gaps(values: DataFrame, pairs=spec.MARKER_PAIRS) -> DataFrame:
+    """Gap between paired slices of one label (female - male, richest - poorest, ...) per economy and year."""
+    return paired_slices(values, pairs).select(
         "country_code", "year", "facet", "base_label", "value_a", "value_b", (F.col("value_a") - F.col("value_b")).alias("gap")
     )
 
 
+def totals_outside_slices(values: DataFrame, pairs=spec.MARKER_PAIRS) -> DataFrame:
+    """Percentages of a whole population below or above both of its complementary slices, and by how much."""
+    slices = paired_slices(values, pairs).filter(parse_measurement("slice_label").startswith("%"))
+    totals = values.select("country_code", "year", F.col("series_name").alias("base_label"), F.col("value").alias("total_value"))
+    low, high, total = F.least("value_a", "value_b"), F.greatest("value_a", "value_b"), F.col("total_value")
+    excess = F.when(total < low, low - total).when(total > high, total - high)
+    return (
+        slices.join(totals, ["country_code", "year", "base_label"])
+        .withColumn("excess", excess)
+        .filter(F.col("excess").isNotNull())
+        .select("country_code", "year", "facet", "slice_label", F.col("base_label").alias("total_label"), "value_a", "value_b", "total_value", "excess")
+    )
+
+
 def wave_correlation(cv: DataFrame, economies: DataFrame, first: int = 2017, second: int = 2022, min_pairs: int = 3) -> DataFrame:
     """Pearson correlation across member economies of each series' values in two waves."""
     pairs = change_between(member_economies(cv, economies), first, second)

@@ -151,6 +151,21 @@ def merge_current_values(delivered: DataFrame, latest: DataFrame, current: DataF
     )
 
 
+def value_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Cells whose value differs between two sets of current values; a NULL value counts as absent."""
+    before, after = (
+        df.filter(F.col("value").isNotNull()).select(*CELL, F.col("value").alias(name))
+        for df, name in ((old, "old_value"), (new, "new_value"))
+    )
+    change = (
+        F.when(F.col("old_value").isNull(), F.lit("added"))
+        .when(F.col("new_value").isNull(), F.lit("withdrawn"))
+        .otherwise(F.lit("changed"))
+    )
+    differing = before.join(after, list(CELL), "full_outer").filter(~F.col("old_value").eqNullSafe(F.col("new_value")))
+    return differing.select(*CELL, change.alias("change"), "old_value", "new_value")
+
+
 def overrides_by_source(feed: DataFrame) -> DataFrame:
     """Per source: its corrections, those followed by another of the same cell, and the median days until then.
 

@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 
 from seriesmart import spec
 from seriesmart.functions.cells import parse_number
-from seriesmart.sources.files import select_reader
+from seriesmart.sources.files import extension_of, reader_format
 
 
 def supported_deliveries(deliveries: DataFrame, readers=spec.READER_BY_EXTENSION) -> DataFrame:
     """Deliveries whose file format has a reader, with the reader's format."""
-    chosen = select_reader(deliveries, readers).filter("supported")
-    return deliveries.join(chosen.select("delivery_id", "file_format"), "delivery_id")
+    with_format = deliveries.withColumn("file_format", reader_format(extension_of("file_name"), readers))
+    return with_format.filter(F.col("file_format").isNotNull())
 
 
 def current_deliveries(deliveries: DataFrame, readers=spec.READER_BY_EXTENSION) -> DataFrame:
@@ -64,8 +64,8 @@ def first_lines_per_file(
         .filter(F.col("_rank") <= n + 1)
         .select(group, "line_no", "_rank")
     )
-    large = head.filter(F.col("_rank") == n + 1).select(group).distinct()
-    return head.filter(F.col("_rank") <= n).select(group, "line_no").distinct().join(large, group, "left_semi")
+    last = head.withColumn("_last", F.max("_rank").over(Window.partitionBy(group)))
+    return last.filter((F.col("_rank") <= n) & (F.col("_last") == n + 1)).select(group, "line_no").distinct()
 
 
 def label_order() -> list[Column]:
@@ -169,6 +169,7 @@ def current_lines(staged: DataFrame, current: DataFrame) -> DataFrame:
     return staged.join(pointer, ["country_code", "delivery_id"], "left_semi").select(*staged.columns)
 
 
-def upsert_current(staged: DataFrame, deliveries: DataFrame, readers=spec.READER_BY_EXTENSION) -> DataFrame:
-    """Current staging: per economy only the lines of its newest supported export."""
-    return current_lines(staged, current_deliveries(deliveries, readers))
+def stage_current_lines(series_wide: DataFrame, deliveries: DataFrame, current: DataFrame) -> DataFrame:
+    """Staging rows of the ``current`` deliveries only; lines of other files are dropped before any other step."""
+    pointer = current.select("country_code", "delivery_id")
+    return stage_lines(series_wide, deliveries.join(pointer, ["country_code", "delivery_id"], "left_semi"))

@@ -8,6 +8,7 @@ from seriesmart.operators import analysis as ops
 from seriesmart.plans.revisions import current_values
 from seriesmart.plans.staging import current_staging, staged_lines, store_for
 from seriesmart.plans.star import parse_long_observations
+from seriesmart.sources.store import MartStore
 from seriesmart.sources.tables import Tables
 
 
@@ -96,9 +97,20 @@ def facet_cube_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.facet_cube(parse_long_observations(spark, source_dir))
 
 
-def demographic_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+def _label_values(spark: SparkSession, source_dir: str, store: MartStore | None) -> DataFrame:
+    """Current values by label, written once because the slice reports join them to themselves."""
+    store = store or store_for(spark, source_dir)
+    return store.write(ops.label_values(current_staging(spark, source_dir)), "stg", "label_values")
+
+
+def demographic_gaps(spark: SparkSession, source_dir: str, store: MartStore | None = None) -> DataFrame:
     """Gaps between paired demographic slices of the same label."""
-    return ops.demographic_gaps(parse_long_observations(spark, source_dir))
+    return ops.demographic_gaps(_label_values(spark, source_dir, store))
+
+
+def totals_outside_slices(spark: SparkSession, source_dir: str, store: MartStore | None = None) -> DataFrame:
+    """Percentages of a whole population that lie outside the values of its two complementary slices."""
+    return ops.totals_outside_slices(_label_values(spark, source_dir, store))
 
 
 def wave_to_wave_correlation(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from seriesmart.operators import history
 from seriesmart.operators.graph import connected_components
 from seriesmart.operators.staging import current_deliveries
 from seriesmart.plans.staging import staged_lines, store_for
+from seriesmart.session import checkpoint_dir
 from seriesmart.sources.store import MartStore
 from seriesmart.sources.tables import Tables
 
@@ -37,9 +38,11 @@ def series_identity_components(spark: SparkSession, source_dir: str) -> DataFram
     t = Tables(spark, source_dir)
     cat = t.series_catalog.select("series_code", "series_name")
     wide = t.series_wide.select("series_code", "series_name")
-    both = cat.unionByName(wide).filter(F.col("series_code").isNotNull())
+    checkpoint_dir(spark)
+    # Every round joins the links; the raw lines are read for them only here.
+    both = cat.unionByName(wide).filter(F.col("series_code").isNotNull()).distinct().checkpoint()
     nodes = both.select("series_code").distinct()
-    links = both.filter(F.col("series_name").isNotNull()).distinct()
+    links = both.filter(F.col("series_name").isNotNull())
     return connected_components(nodes, links)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seriesmart import spec
 from seriesmart.functions.labels import label_attribute_columns
@@ -61,9 +62,8 @@ def current_values(spark: SparkSession, source_dir: str) -> DataFrame:
     merge does not need.
     """
     t = Tables(spark, source_dir)
-    staged = staging_ops.stage_lines(t.series_wide, t.deliveries)
     current = staging_ops.current_deliveries(t.deliveries)
-    lines = staging_ops.current_lines(staged, current)
+    lines = staging_ops.stage_current_lines(t.series_wide, t.deliveries, current)
     delivered = ops.delivered_cells_from_lines(lines, spec.SURVEY_YEARS, spec.YEAR_COLUMNS)
     latest = ops.latest_per_cell(ops.dedupe_feed(t.series_revisions))
     return ops.merge_current_values(delivered, latest, current)
@@ -77,6 +77,36 @@ def merge_revisions_into_current_values(
     return store.write(current_values(spark, source_dir), "mart", "current_values")
 
 
+def release_change_report(
+    spark: SparkSession,
+    source_dir: str,
+    before: datetime = datetime(2025, 1, 1, tzinfo=timezone.utc),
+    after: datetime = datetime(2025, 7, 1, tzinfo=timezone.utc),
+    store: MartStore | None = None,
+) -> DataFrame:
+    """Release notes: every current value added, changed or withdrawn between two moments.
+
+    Only what had arrived by a moment counts for its values. Lines that either release
+    needs are staged and written once.
+    """
+    store = store or store_for(spark, source_dir)
+    t = Tables(spark, source_dir)
+    feed = deduped_feed(spark, source_dir)
+    arrived = lambda df, moment: df.filter(F.col("received_at") <= F.lit(moment).cast("timestamp"))
+    current = [staging_ops.current_deliveries(arrived(t.deliveries, moment)) for moment in (before, after)]
+    staged = staging_ops.stage_current_lines(t.series_wide, t.deliveries, current[0].union(current[1]))
+    lines = store.write(staged, "stg", "release_lines")
+    releases = [
+        ops.merge_current_values(
+            ops.delivered_cells_from_lines(staging_ops.current_lines(lines, files), spec.SURVEY_YEARS, spec.YEAR_COLUMNS),
+            ops.latest_per_cell(arrived(feed, moment)),
+            files,
+        )
+        for moment, files in zip((before, after), current)
+    ]
+    return ops.value_changes(*releases)
+
+
 def revision_overrides_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per source, how often its corrections are overridden by a later one of the same cell, and how soon."""
     return ops.overrides_by_source(deduped_feed(spark, source_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,12 @@ from seriesmart import spec
 from seriesmart.functions.cells import is_missing_text, normalize_code, parse_number
 from seriesmart.operators import staging as ops
 from seriesmart.session import mart_root
-from seriesmart.sources.files import select_reader
+from seriesmart.sources.files import load_deliveries, select_reader
 from seriesmart.sources.store import MartStore
 from seriesmart.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 # Current lines and current deliveries of each merge, kept side by side by version.
 CURRENT_LINES = ("stg", "current_lines")
 CURRENT_DELIVERY = ("stg", "current_delivery")
@@ -180,11 +183,25 @@ def upsert_current_staging(spark: SparkSession, source_dir: str, store: MartStor
     """Merge all supported deliveries into the current staging table; newest export per economy wins."""
     store = store or store_for(spark, source_dir)
     t = Tables(spark, source_dir)
-    staged = ops.stage_lines(t.series_wide, t.deliveries)
-    return merge_current_staging(store, staged, ops.current_deliveries(t.deliveries))
+    current = ops.current_deliveries(t.deliveries)
+    return merge_current_staging(store, ops.stage_current_lines(t.series_wide, t.deliveries, current), current)
 
 
 def current_staging(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current staging computed lazily from the input tables (nothing written)."""
     t = Tables(spark, source_dir)
-    return ops.upsert_current(ops.stage_lines(t.series_wide, t.deliveries), t.deliveries)
+    return ops.stage_current_lines(t.series_wide, t.deliveries, ops.current_deliveries(t.deliveries))
+
+
+def ingest_files(
+    spark: SparkSession, folder: str, deliveries: DataFrame, store: MartStore, years: tuple[int, ...] = spec.SURVEY_YEARS
+) -> DataFrame:
+    """Load the delivered files under ``folder`` into a staging table that holds the chosen survey years.
+
+    A file of an unsupported format stops the job before anything is written.
+    """
+    columns = tuple(spec.year_column(y) for y in years)
+    staged = ops.stage_lines(load_deliveries(spark, folder), deliveries, year_columns=columns)
+    written = store.write(staged, "stg", "file_lines_" + "_".join(map(str, years)))
+    log.info("staged %d rows of %d columns from %s", written.count(), len(written.columns), folder)
+    return written

@@ -49,6 +49,12 @@ class UnsupportedFormat(ValueError):
     pass
 
 
+# Quotes are doubled and quoted text may hold line breaks, as spreadsheets write them. A cell
+# without any text is NULL and "" is empty text, which Spark tells apart only if the text that
+# stands for NULL is not itself empty.
+CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "nullValue": "\0"}
+
+
 def load_file(
     spark: SparkSession,
     path: str,
@@ -65,10 +71,34 @@ def load_file(
     fmt = file_format or format_for_path(path)
     if fmt == "csv":
         return spark.read.csv(
-            path, schema=schema, header=True, mode="PERMISSIVE", enforceSchema=not enforce_header
+            path, schema=schema, mode="PERMISSIVE", enforceSchema=not enforce_header, **CSV_OPTIONS
         )
     if fmt == "json":
         return spark.read.schema(schema).json(path)
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     raise UnsupportedFormat(f"no reader for {path!r}")
+
+
+def load_deliveries(
+    spark: SparkSession, folder: str, schema: T.StructType = spec.SERIES_WIDE_SCHEMA, readers: dict[str, str] = spec.READER_BY_EXTENSION
+) -> DataFrame:
+    """Lines of all delivered files under ``folder``, where ``delivery_id=<id>`` subfolders hold each delivery's files.
+
+    Every file is read by the reader of its extension, all files of one format together.
+    ``UnsupportedFormat`` is raised if any file has no reader.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).select("path")
+    extension = extension_of(F.substring_index("path", "/", -1))
+    unknown = files.filter(reader_format(extension, readers).isNull()).first()
+    if unknown is not None:
+        raise UnsupportedFormat(f"no reader for {unknown.path!r}")
+    found = {row[0] for row in files.select(extension).distinct().collect()}
+    lines = spark.createDataFrame([], schema)
+    for ending in sorted(found):
+        any_case = "*." + "".join(f"[{c.lower()}{c.upper()}]" for c in ending[1:])
+        reader = spark.read.schema(schema).option("pathGlobFilter", any_case)
+        if readers[ending] == "csv":
+            reader = reader.options(**CSV_OPTIONS)
+        lines = lines.unionByName(reader.format(readers[ending]).load(folder))
+    return lines

@@ -5,8 +5,11 @@ import os
 import pytest
 from pyspark.sql import types as T
 
+from seriesmart import spec
 from seriesmart.operators.staging import sort_by_label
+from seriesmart.plans.staging import ingest_files
 from seriesmart.sources.files import UnsupportedFormat, format_for_path, load_file
+from seriesmart.sources.store import MartStore
 
 SCHEMA = T.StructType(
     [
@@ -59,3 +62,29 @@ def test_unsupported_formats(spark):
 def test_sort_by_label_nulls_first(spark):
     df = spark.createDataFrame([(1, 2, "b"), (1, 3, None), (1, 4, "a")], "delivery_id BIGINT, line_no INT, series_name STRING")
     assert [r["line_no"] for r in sort_by_label(df).collect()] == [3, 4, 2]
+
+
+def test_delivered_files_of_any_format_give_the_same_rows(spark, scratch_dir):
+    # made-up labels with everything that a text format could lose
+    labels = ['a, "quoted" (%)', "two\nlines (%)", "trailing  ", "", "back\\slash", " leading"]
+    rows = [(n, None, "XX", None, None, *[None] * 5) for n in range(1, 6)]
+    rows += [(n, "", None, label, None if n % 2 else "", "1", "..", f" {n}", None, "") for n, label in enumerate(labels, 6)]
+    schema = T.StructType([f for f in spec.SERIES_WIDE_SCHEMA if f.name != "delivery_id"])
+    lines = spark.createDataFrame(rows, schema).coalesce(1)
+    keep = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    lines.write.options(header=True, escape='"', extension="CSV", **keep).csv(f"{scratch_dir}/in/delivery_id=1")
+    lines.write.json(f"{scratch_dir}/in/delivery_id=2")
+    lines.write.parquet(f"{scratch_dir}/in/delivery_id=3")
+    names = [(1, "x.CSV"), (2, "x.json"), (3, "x.parquet")]
+    deliveries = spark.createDataFrame([(i, name, f"C{i}", None, None, None) for i, name in names], spec.DELIVERIES_SCHEMA)
+    store = MartStore(spark, f"{scratch_dir}/mart", register=False)
+    got = ingest_files(spark, f"{scratch_dir}/in", deliveries, store, (2017, 2022)).collect()
+    for i, _ in names:
+        mine = sorted(tuple(r)[1:] for r in got if r.delivery_id == i)
+        assert mine == [(n, f"C{i}", label, None if n % 2 else "", float(n), None) for n, label in enumerate(labels, 6)]
+
+    os.makedirs(f"{scratch_dir}/in/delivery_id=4")
+    with open(f"{scratch_dir}/in/delivery_id=4/x.xlsx", "w") as f:
+        f.write("not read")
+    with pytest.raises(UnsupportedFormat):
+        ingest_files(spark, f"{scratch_dir}/in", deliveries, store)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seriesmart import spec
-from seriesmart.models import anomalies, forecast, text
+from seriesmart.models import anomalies, forecast, profiles, text
 from seriesmart.plans import models
 from seriesmart.sources.tables import Tables
 
@@ -61,3 +61,47 @@ def test_clusters_cover_member_economies(spark, data_root):
     got = models.cluster_economies_by_profile(spark, os.path.join(data_root, "sf0.001")).toPandas()
     assert got.country_code.is_unique
     assert got.cluster.between(0, 4).all()
+
+
+def test_imputation_beats_the_column_mean(spark):
+    # made-up economies: every value is the economy's level times the series' weight
+    level = {f"E{i:02d}": 10.0 + 3 * i for i in range(20)}
+    hidden = {(f"E{i:02d}", f"S{i % 12}") for i in range(20)}
+    rows = [(e, f"S{s}", 2017, None if (e, f"S{s}") in hidden else x * (1 + s / 10)) for e, x in level.items() for s in range(12)]
+    rows += [("E00", "S0", 2021, None), ("E00", "none", 2021, None), ("new", "S1", 2017, None)]
+    cv = spark.createDataFrame(rows, "country_code STRING, series_code STRING, year INT, value DOUBLE")
+    economies = spark.createDataFrame([(e, e, None, None, False, 1) for e in [*level, "new"]], spec.ECONOMIES_SCHEMA)
+    got = {(r.country_code, r.series_code, r.year): r for r in profiles.impute_missing(cv, economies).collect()}
+    mean = sum(level.values()) / len(level)
+    wrong = sum(abs(got[e, s, 2017].value - level[e] * (1 + int(s[1:]) / 10)) for e, s in hidden)
+    assert wrong < 0.5 * sum(abs(mean - level[e]) * (1 + int(s[1:]) / 10) for e, s in hidden)
+    assert {k: got[k].method for k in got if k[:2] not in hidden or k[2] != 2017} == {
+        ("E00", "S0", 2021): "series_mean", ("new", "S1", 2017): "column_mean"
+    }
+
+
+def test_numbers_do_not_depend_on_row_order(spark):
+    rows = spark.range(5000).select(F.concat(F.lit("c"), "id").alias("c"))
+    one = profiles.numbered(rows, ["c"], "i")
+    other = profiles.numbered(rows.repartition(7).orderBy(F.desc("c")), ["c"], "i")
+    assert one.exceptAll(other).isEmpty()
+    assert one.agg(F.min("i"), F.max("i"), F.count_distinct("i")).first()[:] == (0, 4999, 5000)
+
+
+def test_near_duplicates_equal_all_pairs(spark, data_root):
+    catalog = Tables(spark, os.path.join(data_root, "sf0.001")).series_catalog.select("series_code", "series_name")
+    catalog = catalog.union(spark.createDataFrame([("s1", "ab"), ("s2", ""), ("s3", "AB ")], catalog.schema))
+    labels = {normal for (normal,) in catalog.filter("series_name is not null").select(text.normalize_name("series_name")).collect()}
+    runs = {x: {x.ljust(3)[i : i + 3] for i in range(max(len(x), 3) - 2)} for x in labels}
+    near = {(a, b) for a in labels for b in labels if a < b and len(runs[a] & runs[b]) >= 0.8 * len(runs[a] | runs[b])}
+    got = {(r.label_a, r.label_b) for r in text.near_duplicate_labels(catalog).collect()}
+    assert got <= near
+    assert len(got) >= 0.99 * len(near)
+
+
+def test_topics_are_predicted_for_rows_without_one(spark, data_root):
+    catalog = Tables(spark, os.path.join(data_root, "sf0.001")).series_catalog
+    topics = {r.topic for r in catalog.select("topic").distinct().collect()}
+    got = models.predict_series_topic(spark, os.path.join(data_root, "sf0.001")).collect()
+    assert len(got) == catalog.filter("topic is null").count()
+    assert {r.predicted_topic for r in got} <= topics - {None}

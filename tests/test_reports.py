@@ -3,7 +3,9 @@
 import datetime as dt
 
 from seriesmart import spec
-from seriesmart.operators import catalog, history, revisions
+from seriesmart.operators import analysis, catalog, history, revisions
+from seriesmart.plans.revisions import release_change_report
+from seriesmart.sources.store import MartStore
 from seriesmart.streaming.revision_counts import daily_counts
 
 DAY = dt.timedelta(days=1)
@@ -59,3 +61,48 @@ def test_counts_use_utc_days_in_any_session(spark):
         assert daily_counts(marked).first().day == dt.date(2025, 1, 2)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_value_changes(spark):
+    schema = "country_code string, series_code string, year int, value double, origin string"
+    nan = float("nan")
+    old = [("A", "same", 2017, 1.0, "delivery"), ("A", "nan", 2017, nan, "delivery"), ("A", "gone", 2017, 2.0, "delivery"),
+           ("A", "moved", 2017, 3.0, "delivery"), ("A", "new", 2017, None, "delivery")]
+    new = [("A", "same", 2017, 1.0, "revision"), ("A", "nan", 2017, nan, "delivery"), ("A", "gone", 2017, None, "revision"),
+           ("A", "moved", 2017, 3.5, "delivery"), ("A", "new", 2017, 4.0, "delivery"), ("A", "empty", 2017, None, "delivery")]
+    got = revisions.value_changes(spark.createDataFrame(old, schema), spark.createDataFrame(new, schema)).collect()
+    assert sorted((r.series_code, r.change, r.old_value, r.new_value) for r in got) == [
+        ("gone", "withdrawn", 2.0, None), ("moved", "changed", 3.0, 3.5), ("new", "added", None, 4.0)
+    ]
+
+
+def test_totals_outside_slices(spark):
+    unit = " (% age 15+)"
+    lines = [
+        (1, 1, "A", "Account" + unit, None, 50.0, 20.0),
+        (1, 2, "A", "Account, female" + unit, None, 40.0, 20.0),
+        (1, 3, "A", "Account, male" + unit, None, 45.0, 30.0),
+        (1, 4, "A", "Adults (number)", None, 9.0, 9.0),
+        (1, 5, "A", "Adults, female (number)", None, 1.0, 1.0),
+        (1, 6, "A", "Adults, male (number)", None, 2.0, 2.0),
+        (1, 7, "A", "Account" + unit, None, None, None),  # a later line without a value does not win
+    ]
+    staged = spark.createDataFrame(lines, "delivery_id bigint, line_no int, country_code string, series_name string, series_code string, y2017 double, y2022 double")
+    values = analysis.label_values(staged, (2017, 2022), ("y2017", "y2022"))
+    got = analysis.totals_outside_slices(values).collect()
+    assert [tuple(r) for r in got] == [
+        ("A", 2017, "gender", "Account, female" + unit, "Account" + unit, 40.0, 45.0, 50.0, 5.0)
+    ]
+
+
+def test_release_report_counts_only_what_had_arrived(spark, scratch_dir):
+    at = lambda month: dt.datetime(2025, month, 1)
+    files = [(1, "a.csv", "AAA", at(1), at(1), None), (2, "b.json", "AAA", at(3), at(3), None), (3, "c.csv", "AAA", at(4), at(9), None)]
+    lines = [(d, n, None, None, f"L{n} (%)" if n > 5 else None, f"S{n}" if n > 5 else None, None, None, v, None, None)
+             for d, value in ((1, "1"), (2, "2"), (3, "3")) for n, v in [*((k, None) for k in range(1, 6)), (6, value), (7, "7")]]
+    fixes = [(1, "aaa", "S7", 2017, None, at(5), at(5), "desk", None), (2, "AAA", "S9", 2021, 9.0, at(5), at(8), "desk", None)]
+    for name, rows in (("deliveries", files), ("series_wide", lines), ("series_revisions", fixes)):
+        spark.createDataFrame(rows, spec.TABLE_SCHEMAS[name]).write.parquet(f"{scratch_dir}/{name}.parquet")
+    utc = lambda month: dt.datetime(2025, month, 1, tzinfo=dt.timezone.utc)
+    got = release_change_report(spark, scratch_dir, utc(2), utc(7), MartStore(spark, f"{scratch_dir}/mart", register=False))
+    assert sorted(map(tuple, got.collect())) == [("AAA", "S6", 2017, "changed", 1.0, 2.0), ("AAA", "S7", 2017, "withdrawn", 7.0, None)]
