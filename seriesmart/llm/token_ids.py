@@ -24,6 +24,11 @@ _SPACE = r"[\s\pZ\x{0b}\x{1c}-\x{1f}\x{85}]"
 _WHOLE = rf"{_SPACE} {_SPACE}*( |\z)|<\|"
 
 
+def _strings(values: pa.Array) -> list[str]:
+    """The values as Python strings; several times as fast as ``to_pylist``."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 class TextEncoder:
     """Encodes Arrow string arrays with the tokenizer file at ``path``, without added special tokens."""
 
@@ -69,7 +74,7 @@ class TextEncoder:
         spaced = int(np.searchsorted(used, len(distinct)))
         names = distinct.take(pa.array(used % max(len(distinct), 1)))
         spaced_names = pc.binary_join_element_wise("", names[:spaced], " ")
-        flat, starts, counts = self._lookup(spaced_names.to_pylist() + names[spaced:].to_pylist())
+        flat, starts, counts = self._lookup(_strings(spaced_names) + _strings(names[spaced:]))
         each = counts[codes]
         ends = np.concatenate(([0], np.cumsum(each)))
         out = flat[np.repeat(starts[codes] - ends[:-1], each) + np.arange(ends[-1])]
