@@ -26,7 +26,7 @@ from seriesmart.llm import (
 from seriesmart.llm.storage import shared_folder
 
 #: Documents of this remainder (of the CRC-32 of the id) are kept out of language training.
-HELD_OUT = F.expr("crc32(cast(doc_id as string)) % 4 = 2")
+HELD_OUT = "crc32(cast(doc_id as string)) % 4 = 2"
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -45,8 +45,8 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted language of every document, by a model that has not seen the held-out ones."""
     docs = _table(spark, source_dir, "documents")
-    model = language.fit_word_chain(language.sample_windows(docs.filter(~HELD_OUT)))
-    return language.predict_languages(docs, model, [F.col("doc_id"), HELD_OUT.alias("held_out")]).select(
+    model = language.fit_word_chain(language.sample_windows(docs.filter(~F.expr(HELD_OUT))))
+    return language.predict_languages(docs, model, [F.col("doc_id"), F.expr(HELD_OUT).alias("held_out")]).select(
         "row.doc_id", "row.held_out", "lang_pred", "score"
     )
 
