@@ -5,10 +5,10 @@ over the distinct documents of a host. Lines above the limit are page furniture
 (menus, licences, notices): they are removed, and a document that loses most of
 its words with them is rejected.
 
-Copies of a document do not make its lines common. The documents of a line are told
-apart by the smallest hash of the three-word windows that start outside the line, which
-near copies nearly always share; a line counts once for each such signature, and it is
-common only if its documents are otherwise mostly different.
+Copies of a document do not make its lines common. A line that many texts hold is common
+only if these texts are otherwise different, and they are told apart by text of their own:
+lines that few texts hold and that are no altered copies of what many hold. Altered copies
+are recognised by min-hashes of a line's three-word windows, of which they share some.
 
 Defined results: a null or empty text has no words and is rejected by the base
 rules; a null host is a host of its own; equal rows get equal verdicts; an empty
@@ -31,10 +31,14 @@ from seriesmart.llm.storage import saved, text_key
 from seriesmart.llm.words import codes_of, row_sums, rows_of, split_words, text_slices
 
 PROFILE = (
-    "row_key bigint, doc_id bigint, host string, n_words bigint, word_chars bigint, "
+    "row_key bigint, doc_id bigint, site bigint, n_words bigint, word_chars bigint, "
     "n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
-    "lines array<struct<line: bigint, signature: bigint, position: int, words: int, first: boolean>>"
+    "lines array<struct<line: bigint, marks: array<int>, position: int, words: int, first: boolean>>"
 )
+#: Min-hashes of a line. An altered copy that keeps most windows misses all of them once in 100,000 times.
+MARKS = 8
+#: Words of its own that tell a text apart; fewer can be a date, a counter or an altered short line.
+OWN_WORDS = 10
 
 
 def _hashes(values: pa.Array) -> np.ndarray:
@@ -50,21 +54,20 @@ def _window_counts(codes: np.ndarray, offsets: np.ndarray, distinct: int) -> tup
     return starts, np.bincount(window, minlength=1)[window] if len(starts) else starts
 
 
-def _signatures(hashes: np.ndarray, starts: np.ndarray, rows: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """For each line (its row, its words) the smallest hash of a window that starts elsewhere in the row."""
+def _marks(hashes: np.ndarray, starts: np.ndarray, words: np.ndarray) -> pa.ListArray:
+    """Min-hashes of the three-word windows inside each line (given by its number of words); none for shorter lines."""
+    line = np.repeat(np.arange(len(words)), words)
+    starts = starts[line[starts] == line[starts + 2]] if len(starts) else starts
     mixed = hashes[starts] * np.uint64(0x9E3779B97F4A7C15) + hashes[starts + 1] * np.uint64(0xC2B2AE3D27D4EB4F)
     mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + hashes[starts + 2]
-    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
-    least = np.full(len(rows) + 1, np.iinfo(np.uint64).max, np.uint64)
-    np.minimum.at(least, np.repeat(np.arange(len(rows)), words)[starts], mixed)
-    order = np.lexsort((least[:-1], rows))
-    begins = np.flatnonzero(np.diff(rows[order], prepend=-1))
-    ahead = np.repeat(begins, np.diff(np.append(begins, len(rows))))  # place of the row's smallest line
-    second = np.where(np.append(rows[order], -1)[begins + 1] == rows[order][begins], np.append(order, len(rows))[begins + 1], len(rows))
-    out = np.empty(len(rows), np.uint64)
-    out[order] = least[order[ahead]]
-    out[order[begins]] = least[second]
-    return out.view(np.int64)
+    begins = np.flatnonzero(np.diff(line[starts], prepend=-1))
+    least = np.empty((len(begins), MARKS), np.uint64)
+    for k in range(MARKS if len(begins) else 0):
+        mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x94D049BB133111EB) + np.uint64(k)
+        least[:, k] = np.minimum.reduceat(mixed, begins)
+    sizes = np.where(words > 2, MARKS, 0)
+    ends = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(least.astype(np.uint32).view(np.int32).ravel()))
 
 
 def _lines(texts: pa.Array, hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
@@ -85,8 +88,8 @@ def _lines(texts: pa.Array, hashes: np.ndarray, starts: np.ndarray) -> tuple[np.
     line = _hashes(plain).view(np.int64)[codes]
     first = ~pd.DataFrame({"row": rows, "line": line}).duplicated().to_numpy()
     structs = pa.StructArray.from_arrays(
-        [pa.array(line), pa.array(_signatures(hashes, starts, rows, words)), pa.array(position.astype(np.int32)), pa.array(words.astype(np.int32)), pa.array(first)],
-        ["line", "signature", "position", "words", "first"],
+        [pa.array(line), _marks(hashes, starts, words), pa.array(position.astype(np.int32)), pa.array(words.astype(np.int32)), pa.array(first)],
+        ["line", "marks", "position", "words", "first"],
     )
     ends = np.concatenate(([0], np.cumsum(np.bincount(rows, minlength=len(lists))))).astype(np.int32)
     return repeats, pa.ListArray.from_arrays(pa.array(ends), structs)
@@ -108,51 +111,74 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [
                 batch.column("row_key"),
                 batch.column("doc_id"),
-                batch.column("host"),
+                batch.column("site"),
                 *(
                     pa.array(np.asarray(x, np.int64))
                     for x in (np.diff(offsets), row_sums(chars, offsets), row_sums(symbols, offsets), dup_lines, row_sums(repeated, offsets))
                 ),
                 lines,
             ],
-            ["row_key", "doc_id", "host", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines"],
+            ["row_key", "doc_id", "site", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines"],
         )
 
 
-def line_quality(
-    docs: DataFrame, max_documents: int = 20, min_variety: float = 0.5, max_loss: float = 0.5, host: str = "source"
-) -> DataFrame:
+def _common_lines(profile: DataFrame, max_documents: int) -> DataFrame:
+    """Lines (``site``, ``line``) that more than ``max_documents`` different documents of a site hold."""
+    one_each = profile.groupBy("row_key").agg(F.min("row").alias("row"))
+    texts = saved(profile.select("row", "site", "lines").join(one_each, "row", "left_semi"))
+    lines = texts.select("row", "site", F.inline("lines")).filter("first")
+    wide = saved(lines.groupBy("site", "line").agg(F.count(F.lit(1)).alias("texts")).filter(F.col("texts") > max_documents).drop("texts"))
+    familiar = (
+        texts.select("site", F.explode(F.array_distinct(F.flatten("lines.marks"))).alias("mark"))
+        .groupBy("site", "mark")
+        .agg(F.count(F.lit(1)).alias("texts"))
+        .filter(2 * F.col("texts") > max_documents)
+    )
+    rare = lines.filter(F.size("marks") > 0).join(wide, ["site", "line"], "left_anti")
+    altered = rare.select("row", "site", "line", F.explode("marks").alias("mark")).join(familiar, ["site", "mark"], "left_semi")
+    own = (
+        rare.join(altered.select("row", "line"), ["row", "line"], "left_anti")
+        .groupBy("row")
+        .agg(F.sum("words").alias("own_words"), F.min(F.col("marks")[0]).alias("signature"))
+        .filter(F.col("own_words") >= OWN_WORDS)
+    )
+    return (
+        lines.select("row", "site", "line")
+        .join(wide, ["site", "line"])
+        .join(own, "row")
+        .groupBy("site", "line", "signature")
+        .agg(F.count(F.lit(1)).alias("texts"))
+        .groupBy("site", "line")
+        .agg(F.count(F.lit(1)).alias("different"))
+        .filter(F.col("different") > max_documents)
+        .select("site", "line")
+    )
+
+
+def line_quality(docs: DataFrame, max_documents: int = 20, max_loss: float = 0.5, host: str = "source") -> DataFrame:
     """Word and line statistics of every document, and whether it is kept.
 
-    A line is removed if more than ``max_documents`` distinct documents of its host hold it
-    and these are at least ``min_variety`` of all its documents there. A document is rejected
-    if it has under 50 words, if over half of its words repeat, or if more than ``max_loss`` of
-    its words stand on removed lines. ``removed_lines`` lists the positions of those lines.
+    A line is removed if more than ``max_documents`` different documents of its host hold it,
+    however many copies there are besides. A document is rejected if it has under 50 words, if
+    over half of its words repeat, or if more than ``max_loss`` of its words stand on removed
+    lines. ``removed_lines`` lists the positions of those lines.
     """
     profile = saved(
-        docs.select(text_key(host, "text").alias("row_key"), F.col("doc_id").cast("bigint"), F.col(host).alias("host"), "text")
+        docs.select(text_key(host, "text").alias("row_key"), F.col("doc_id").cast("bigint"), text_key(host).alias("site"), "text")
         .mapInArrow(_profiles, PROFILE)
         .withColumn("row", F.monotonically_increasing_id())
     )
-    lines = profile.select("row", "host", F.inline("lines"))
-    common = (
-        lines.filter("first")
-        .groupBy("host", "line", "signature")
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .groupBy("host", "line")
-        .agg(F.count(F.lit(1)).alias("different"), F.sum("copies").alias("documents"))
-        .filter((F.col("different") > max_documents) & (F.col("different") >= min_variety * F.col("documents")))
-        .select(F.col("host").alias("common_host"), F.col("line").alias("common_line"))
-    )
     removed = (
-        lines.join(common, (F.col("line") == F.col("common_line")) & F.col("host").eqNullSafe(F.col("common_host")))
+        profile.select("row", "site", F.inline("lines"))
+        .select("row", "site", "line", "words", "position")
+        .join(_common_lines(profile, max_documents), ["site", "line"])
         .groupBy("row")
         .agg(F.sum("words").alias("removed_words"), F.array_sort(F.collect_list("position")).alias("removed_lines"))
     )
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     removed_words = F.coalesce("removed_words", F.lit(0).cast("bigint"))
     return (
-        profile.drop("lines", "host")
+        profile.drop("lines", "site")
         .join(removed, "row", "left")
         .select(
             "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

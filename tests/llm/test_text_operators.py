@@ -27,6 +27,22 @@ def test_common_lines_go_and_documents_made_of_them_are_rejected(make_docs):
     assert clean[3] == words(3, 100) and clean[270] == texts[270] and 240 not in clean
 
 
+def test_lines_are_common_by_different_documents_whatever_else_repeats(make_docs):
+    menu = [words(f"part{i}", 30) for i in range(4)]
+    texts = ["\n".join([*menu, words(i, 80)]) for i in range(300)]  # most words stand on common lines
+    notice = words("notice", 12)
+    texts += [f"{notice}\n{words(1000 + i, 90)}" for i in range(50)] + [f"{notice}\n{words('copied', 90)}"] * 100
+    page = [words(f"page{i}", 30).split() for i in range(6)]
+    for i in range(300):  # near copies, one word changed somewhere
+        own = [list(line) for line in page]
+        own[i % 6][i // 6 % 30] = f"new{i}"
+        texts.append("\n".join(map(" ".join, own)))
+    got = {r.doc_id: r for r in line_quality.line_quality(make_docs(texts)).collect()}
+    assert all(got[i].removed_words == 120 and not got[i].kept for i in range(300))
+    assert all(got[i].removed_words == 12 and got[i].kept for i in range(300, 450))
+    assert all(got[i].removed_words == 0 and got[i].kept for i in range(450, 750))
+
+
 def test_word_statistics_equal_a_plain_count(make_docs, odd_texts):
     texts = [*odd_texts, "a b c a b c d\nline\nline\n\n\n#$ x", "a a a a"]
     for row in line_quality.line_quality(make_docs(texts)).collect():
