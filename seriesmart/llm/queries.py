@@ -7,7 +7,10 @@ returns one result row for each document, piece, page or query.
 from __future__ import annotations
 
 import os
+import zlib
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,8 +70,20 @@ def near_copy_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document's token pieces with their places in training sequences."""
-    return sequence_packing.pack_documents(_table(spark, source_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+    """Every document's token pieces, by checksum of their ids, with their places in training sequences."""
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            own, ends = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_numpy()
+            found = [zlib.crc32(own[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, pa.int64())], [*batch.schema.names[:-1], "ids_crc32"])
+
+    packed = sequence_packing.pack_documents(_table(spark, source_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+    names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset"]
+    kinds = ", ".join(f"{c} {packed.schema[c].dataType.simpleString()}" for c in names)
+    summed = packed.select(*names, "ids").mapInArrow(sums, f"{kinds}, ids_crc32 bigint")
+    return summed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ often as their rounded-down share says, and the few pieces left over are packed
 first-fit. Only the length histogram, whose size is fixed, reaches the driver.
 
 Pieces of one length are ranked by document, and a rank falls into one pattern's
-range, which names its sequence.
+range, which names its sequence. The token ids stay aside while places are found.
 
 Defined results: a null or empty text is the end id alone; repeated rows are packed
 as often as they occur; an empty table gives an empty result.
@@ -17,7 +17,6 @@ as often as they occur; an empty table gives an empty result.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -123,30 +122,29 @@ def cutting_patterns(demand: np.ndarray, gap: float = 1e-3) -> list[tuple[np.nda
 
 
 def document_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
-    """Token pieces of every text: full sequences, then the rest with the end id."""
+    """Token pieces of every text with their ids: full sequences, then the rest with the end id."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer_path)
         for batch in text_slices(batches):
             offsets, ids = encoder.encode(batch.column("text"))
-            rows, starts, lengths, sums, totals = [], [], [], [], []
-            for row in range(batch.num_rows):
-                own = np.append(ids[offsets[row] : offsets[row + 1]], np.uint32(end_id)).astype("<u4")
-                for start in range(0, len(own), capacity):
-                    piece = own[start : start + capacity]
-                    rows.append(row)
-                    starts.append(start)
-                    lengths.append(len(piece))
-                    sums.append(zlib.crc32(piece.tobytes()))
-                    totals.append(len(own))
-            numbers = [pa.array(x, pa.int64()) for x in (starts, lengths, sums, totals)]
+            offsets = np.asarray(offsets, np.int64)
+            ended = np.insert(ids[offsets[0] : offsets[-1]].astype(np.int32), offsets[1:] - offsets[0], end_id)
+            totals = np.diff(offsets) + 1
+            pieces = -(-totals // capacity)
+            rows = np.repeat(np.arange(batch.num_rows), pieces)
+            starts = (np.arange(len(rows)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * capacity
+            lengths = np.minimum(totals[rows] - starts, capacity)
+            ends = np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)
+            numbers = [pa.array(x, pa.int64()) for x in (starts, lengths, totals[rows])]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(rows)), *numbers], ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+                [batch.column("doc_id").take(pa.array(rows)), *numbers, pa.ListArray.from_arrays(pa.array(ends), pa.array(ended))],
+                ["doc_id", "start", "length", "doc_tokens", "ids"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
+        run, f"doc_id {kind}, start bigint, length bigint, doc_tokens bigint, ids array<int>"
     )
 
 
@@ -166,11 +164,12 @@ def _seats(plan: list[tuple[np.ndarray, int]]) -> tuple[np.ndarray, ...]:
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity: int = 2048, step: int = 8) -> DataFrame:
-    """One row for each piece: where it lies in its document and in which sequence, at which offset."""
+    """One row for each piece: its token ids, where it lies in its document and in which sequence, at which offset."""
     spread = F.pmod(F.xxhash64("doc_id", "start"), F.lit(SPREAD)).cast("int")
     size = F.ceil(F.col("length") / step).cast("int")
     pieces = saved(
-        document_pieces(docs, tokenizer_path, end_id, capacity).withColumn("size", size).withColumn("part", spread)
+        document_pieces(docs, tokenizer_path, end_id, capacity)
+        .withColumns({"size": size, "part": spread, "ids_key": F.xxhash64("ids"), "piece": F.monotonically_increasing_id()})
     )
     parts = pieces.groupBy("size", "part").agg(F.count(F.lit(1)).alias("n"))
     demand = np.zeros(capacity // step, np.int64)
@@ -189,13 +188,14 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capaci
 
     before = Window.partitionBy("size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     earlier = parts.select("size", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
-    own = F.row_number().over(Window.partitionBy("size", "part").orderBy("doc_id", "start", "ids_crc32")) - 1
-    ranked = pieces.withColumn("own", own).join(earlier, ["size", "part"])
-    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+    own = F.row_number().over(Window.partitionBy("size", "part").orderBy("doc_id", "start", "ids_key")) - 1
+    ranked = pieces.drop("ids").withColumn("own", own).join(earlier, ["size", "part"])
+    columns = ["doc_id", "start", "length", "doc_tokens", "piece"]
     ranked = ranked.select(*columns, (F.shiftleft(F.col("size").cast("bigint"), 48) + F.col("earlier") + F.col("own")).alias("rank"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     seated = ranked.mapInArrow(
-        seat, f"doc_id {kind}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint"
+        seat, f"doc_id {kind}, start bigint, length bigint, doc_tokens bigint, piece bigint, sequence_id bigint"
     )
     ahead = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "start").rowsBetween(Window.unboundedPreceding, -1)
-    return seated.withColumn("offset", F.coalesce(F.sum("length").over(ahead), F.lit(0)).cast("bigint"))
+    placed = seated.withColumn("offset", F.coalesce(F.sum("length").over(ahead), F.lit(0)).cast("bigint"))
+    return placed.join(pieces.select("piece", "ids"), "piece").drop("piece")

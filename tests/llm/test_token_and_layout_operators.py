@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from seriesmart.llm import hash_ring, merge_automaton, sequence_packing, storage, token_files, vector_search
+from seriesmart.llm import hash_ring, merge_automaton, queries, sequence_packing, storage, token_files, vector_search
 from seriesmart.llm.token_ids import TextEncoder
 
 PIECES = ["Mot,", "don't", "aaaaaa", "====", "B ", "  ", "\n", "\t", " \n ", "é", "12", "!?", " ", "<|endoftext|>", "ñ", "日本", "  y", "😀", "the"]
@@ -66,9 +66,22 @@ def test_packed_pieces_fill_sequences_without_gaps(make_docs, odd_texts, tokeniz
     for _, part in rows.sort_values("offset").groupby("sequence_id"):
         assert (part.offset == part.length.cumsum() - part.length).all() and part.length.sum() <= 2048
     assert (rows.groupby("doc_id").length.sum() == rows.groupby("doc_id").doc_tokens.first()).all()
+    plain = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    for doc_id, part in rows.sort_values("start").groupby("doc_id"):
+        text = (odd_texts * 5)[doc_id] or ""
+        assert np.concatenate(part.ids.tolist()).tolist() == plain.encode(text, add_special_tokens=False).ids + [1]
     assert sequence_packing.pack_documents(make_docs([]), tokenizer("byte_bpe_50k.json")).count() == 0
 
 
+def test_packed_pieces_are_listed_by_checksum(spark, make_docs, odd_texts, tokenizer, tmp_path, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", tokenizer(""))
+    make_docs(odd_texts).write.parquet(f"{tmp_path}/documents.parquet")
+    plain = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    for row in queries.packed_sequences(spark, str(tmp_path)).collect():
+        ids = plain.encode(odd_texts[row.doc_id] or "", add_special_tokens=False).ids + [1]
+        assert row.ids_crc32 == zlib.crc32(np.array(ids[row.start : row.start + row.length], "<u4").tobytes())
+
+
 def test_shards_are_level_and_move_little(make_docs, odd_texts):
     docs = make_docs(odd_texts * 40)
     found = hash_ring.shard_documents(docs, 7).toPandas()
