@@ -207,24 +207,31 @@ def near_fingerprints(prints: DataFrame, distance: int = 4) -> DataFrame:
     )
 
 
-def near_copy_groups(docs: DataFrame, distance: int = 4, shingle_words: int = 4) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (hex), ``component_id`` (smallest id of the group) and ``row_key`` of every row."""
+def _rooted(docs: DataFrame, distance: int, shingle_words: int) -> DataFrame:
+    """``doc_id``, ``row_key``, ``bits``, ``root`` (a fingerprint that names the group) and ``component_id`` of every row."""
     prints = saved(fingerprints(docs, shingle_words))
     distinct = saved(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")))
     stars = star_links(near_fingerprints(distinct.select("bits"), distance))
     rooted = distinct.join(stars.withColumnRenamed("node", "bits"), "bits", "left").withColumn("root", F.coalesce("low", "bits"))
     first = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(first, "root").select("bits", "component_id")
-    return prints.join(named, "bits").select(
+    return prints.join(rooted.join(first, "root").select("bits", "root", "component_id"), "bits")
+
+
+def near_copy_groups(docs: DataFrame, distance: int = 4, shingle_words: int = 4) -> DataFrame:
+    """``doc_id``, ``fingerprint`` (hex), ``component_id`` (smallest id of the group) and ``row_key`` of every row."""
+    return _rooted(docs, distance, shingle_words).select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id", "row_key"
     )
 
 
 def first_of_groups(docs: DataFrame, distance: int = 4, shingle_words: int = 4) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id, with all its columns."""
-    groups = near_copy_groups(docs, distance, shingle_words)
+    """One document of each group of near copies, the one with the smallest id, with all its columns.
+
+    Groups are told apart by fingerprint, so null and repeated ids lose no document.
+    """
+    groups = _rooted(docs, distance, shingle_words)
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
-    first = groups.groupBy("component_id").agg(F.min(place).alias("first")).select("first.doc_id", "first.row_key")
+    first = groups.groupBy("root").agg(F.min(place).alias("first")).select("first.doc_id", "first.row_key")
     first = first.select(F.col("doc_id").alias("_id"), F.col("row_key").alias("_key"))
     kept = docs.withColumn("_text_key", text_key("text")).join(
         first, (F.col("_text_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id"))

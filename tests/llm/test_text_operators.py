@@ -86,6 +86,13 @@ def test_near_fingerprints_equal_brute_force(spark, make_docs, odd_texts):
     assert sorted(r.doc_id for r in kept) == sorted(set(group.values()))
 
 
+def test_documents_without_an_id_of_their_own_stay(spark):
+    texts = [words(i, 60) for i in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (1, texts[2]), (1, texts[3]), (2, texts[3]), (2, texts[4]), (3, texts[5])]
+    kept = simhash_groups.first_of_groups(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(r.text for r in kept) == sorted(texts)
+
+
 def test_thresholds_cover_the_distance():
     both = np.full((64, 64), 25.0)
     np.fill_diagonal(both, 50.0)
