@@ -2,9 +2,11 @@
 
 Direct identifiers (e-mail addresses, IP addresses, card and phone numbers) are found
 by pattern and check digit. Each identifier is a protected entity. Words that keep
-appearing near one entity and hardly anywhere else reveal it: how strongly is measured
-as the pointwise mutual information of word and entity over the whole corpus, as a share
-of the entity's own information (1: the word appears only with that entity). Words above
+appearing in the texts of one entity and hardly anywhere else reveal it: how strongly is
+measured as the pointwise mutual information of word and entity over the whole corpus, as a
+share of the entity's own information (1: the word appears only with that entity). The first
+text that holds both is no evidence, since any rare word is in some text; so an entity needs
+two different texts before anything can be told to reveal it. Words above
 the lower threshold are generalised to a label in the texts that hold the entity; above
 the upper one they are removed.
 
@@ -12,7 +14,7 @@ Everything is a DataFrame expression: a text is split at a pattern, and the leng
 parts and matches give the positions, in code points.
 
 Defined results: a null or empty text has no spans; repeated rows get equal results;
-terms need several different surroundings, so copies of one text reveal nothing.
+copies of one text count once, so they reveal nothing.
 """
 
 from __future__ import annotations
@@ -33,11 +35,12 @@ PATTERNS = {
 HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 KINDS = [*PATTERNS, "term"]
 BYTE = "0*(?:[0-9]|[1-9][0-9]|1[0-9][0-9]|2[0-4][0-9]|25[0-5])"
-NEARBY = 100
+WORD_GAP = r"[^\p{L}]+"
+SIGNATURES = 6
 
 
 def _matches(text: Column, kind: str, pattern: Column, hint: str = "") -> Column:
-    """For each match in order: what was skipped before it, its text, and the edges of the skipped part."""
+    """For each match in order: how much was skipped before it, and its text."""
     found = F.regexp_extract_all(text, pattern, F.lit(0))
     parts = F.transform(
         F.arrays_zip(F.split(text, pattern, -1), found),
@@ -45,8 +48,6 @@ def _matches(text: Column, kind: str, pattern: Column, hint: str = "") -> Column
             F.lit(kind).alias("kind"),
             F.length(x["0"]).alias("skipped"),
             x["1"].alias("value"),
-            F.substring(x["0"], 1, NEARBY).alias("head"),
-            F.right(x["0"], F.lit(NEARBY)).alias("tail"),
         ),
     )
     return F.when(F.contains(text, F.lit(hint)) & (F.size(found) > 0), parts)
@@ -69,45 +70,57 @@ def _valid() -> Column:
 
 
 def _placed(found: DataFrame) -> DataFrame:
-    """Start and end of every match in ``found`` (row, matches), with the text around it."""
+    """Start and end of every match in ``found`` (row, matches)."""
     in_order = Window.partitionBy("row", "kind").orderBy("i")
     rows = found.select("row", F.posexplode("matches").alias("i", "m")).select("row", "i", "m.*")
     ends = F.sum(F.col("skipped") + F.coalesce(F.length("value"), F.lit(0))).over(in_order)
     return (
-        rows.select("row", "kind", "value", "tail", ends.alias("end"), F.lead("head").over(in_order).alias("after"))
+        rows.select("row", "kind", "value", ends.alias("end"))
         .filter(F.col("value").isNotNull())
-        .select("row", "kind", "value", (F.col("end") - F.length("value")).alias("start"), "end", F.col("tail").alias("before"), "after")
+        .select("row", "kind", "value", (F.col("end") - F.length("value")).alias("start"), "end")
     )
 
 
-def revealing_terms(
-    docs: DataFrame, identifiers: DataFrame, count: int, threshold: float = 0.8, surroundings: int = 3
-) -> DataFrame:
+def _signatures(text: Column) -> Column:
+    """Smallest hashes, by several functions, of three words in a row; near copies share nearly all."""
+    words = F.split(F.lower(text), WORD_GAP)
+    windows = F.arrays_zip(words, F.slice(words, 2, F.size(words)), F.slice(words, 3, F.size(words)))
+    return F.array(*[F.array_min(F.transform(windows, lambda w, k=k: F.xxhash64(w, F.lit(k)))) for k in range(SIGNATURES)])
+
+
+def revealing_terms(docs: DataFrame, held: DataFrame, count: int, threshold: float = 0.8) -> DataFrame:
     """Terms (``entity``, ``term``, ``disclosure``) that reveal an entity at least as strongly as ``threshold``.
 
-    ``identifiers`` holds ``row``, ``value``, ``before`` and ``after`` of every identifier in ``docs``.
+    ``held`` has a row for each entity in each of the ``count`` texts of ``docs``, with ``row_key``
+    (equal for copies), ``signatures`` (nearly all equal for near copies) and the text's ``terms``.
     """
-    near = F.split(F.lower(F.concat_ws(" ", "before", "after")), r"[^\p{L}]+")
-    edge = F.xxhash64(F.right("before", F.lit(12)), F.substring("after", 1, 12))
-    seen = identifiers.select("row", F.lower("value").alias("entity"), edge.alias("edge"), F.array_distinct(near).alias("terms"))
-    entities = seen.groupBy("entity").agg(F.count_distinct("row").alias("entity_texts"), F.count_distinct("edge").alias("edges"))
-    known = entities.filter(F.col("edges") >= surroundings).drop("edges")
+    texts, different = F.count_distinct("row_key"), F.count_distinct("signature")
+    # A passage that all texts of an entity share can hide their differences from some functions: the best one counts.
+    entities = (
+        held.select("entity", "row_key", F.posexplode("signatures").alias("function", "signature"))
+        .groupBy("entity", "function")
+        .agg(texts.alias("entity_texts"), different.alias("different"))
+        .groupBy("entity")
+        .agg(F.max("entity_texts").alias("entity_texts"), F.max(F.struct("different", "function")).alias("best"))
+        .filter("best.different > 1")
+    )
     pairs = saved(
-        seen.join(known, "entity")
-        .select("row", "entity", "entity_texts", "edge", F.explode("terms").alias("term"))
+        held.join(entities, "entity")
+        .select("row_key", F.get("signatures", F.col("best.function")).alias("signature"), "entity", "entity_texts", F.explode("terms").alias("term"))
         .filter(F.length("term") >= 3)
-        .groupBy("entity", "term")
-        .agg(F.first("entity_texts").alias("entity_texts"), F.count_distinct("row").alias("together"), F.count_distinct("edge").alias("edges"))
-        .filter(F.col("edges") >= surroundings)
+        .groupBy("entity", "entity_texts", "term")
+        .agg(F.count(F.lit(1)).alias("rows"), texts.alias("together"), different.alias("different"))
+        .filter("different > 1")
     )
-    words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")))
+    words = F.explode(F.array_distinct(F.split(F.lower("text"), WORD_GAP)))
     spread = docs.select(words.alias("term")).join(pairs.select("term").distinct(), "term", "left_semi")
     frequency = spread.groupBy("term").agg(F.count(F.lit(1)).alias("texts"))
-    total = F.lit(float(count))
-    shared = F.log2(total * F.col("together") / (F.col("texts") * F.col("entity_texts")))
+    usual = F.least(F.col("entity_texts") / F.lit(float(count)), F.lit(0.5))
+    # Chance of the entity in a further text with the term, drawn towards its usual chance by one text's weight.
+    chance = (F.col("different") - 1 + usual) / (F.col("texts") - F.col("rows") + F.col("together"))
     return (
         pairs.join(frequency, "term")
-        .select("entity", "term", (shared / F.log2(total / F.col("entity_texts"))).alias("disclosure"))
+        .select("entity", "term", (F.log2(chance / usual) / -F.log2(usual)).alias("disclosure"))
         .filter(F.col("disclosure") >= threshold)
     )
 
@@ -115,13 +128,16 @@ def revealing_terms(
 def personal_spans(docs: DataFrame, threshold: float = 0.8, removal: float = 0.95) -> tuple[DataFrame, DataFrame]:
     """All rows (``row``, ``doc_id``, ``row_key``), and their spans (``row``, ``kind``, ``start``, ``end``, ``removed``)."""
     text = F.coalesce("text", F.lit(""))
+    words = F.array_distinct(F.split(F.lower(text), WORD_GAP))
     base = F.array(*[_matches(text, kind, F.lit(p), HINTS[kind]) for kind, p in PATTERNS.items()])
     found = saved(
-        docs.select("doc_id", text_key("text").alias("row_key"), F.flatten(F.filter(base, lambda x: x.isNotNull())).alias("matches"))
+        docs.select("doc_id", "text", text_key("text").alias("row_key"), F.flatten(F.filter(base, lambda x: x.isNotNull())).alias("matches"))
+        .select("doc_id", "row_key", "matches", F.when(F.size("matches") > 0, words).alias("terms"), F.when(F.size("matches") > 0, _signatures(text)).alias("signatures"))
         .withColumn("row", F.monotonically_increasing_id())
     )
     identifiers = saved(_placed(found.filter(F.size("matches") > 0)).filter(_valid()))
-    terms = revealing_terms(docs, identifiers, max(found.count(), 2), threshold)
+    held = identifiers.select("row", F.lower("value").alias("entity")).distinct().join(found.select("row", "row_key", "signatures", "terms"), "row")
+    terms = revealing_terms(docs, held, max(found.count(), 2), threshold)
     wanted = saved(
         identifiers.select("row", F.lower("value").alias("entity"))
         .join(terms, "entity")

@@ -118,6 +118,16 @@ def test_personal_data_and_revealing_names(make_docs, odd_texts):
     assert [clean[i] for i in range(n)] == odd_texts
 
 
+def test_a_name_far_from_a_rare_address_is_found(make_docs):
+    # invented names and addresses
+    texts = [f"Nowicka {words(i, 60)} write to b.n@post.example.com" for i in range(2)]
+    texts += [f"Zielinski {words('copied', 60)} write to z@post.example.com"] * 5
+    texts += [f"write to {words(i, 60)}" for i in range(100, 300)]
+    clean = {r.doc_id: r.text for r in disclosure.without_personal_data(make_docs(texts)).collect()}
+    assert [clean[i] for i in range(2)] == [f"[TERM] {words(i, 60)} write to [EMAIL]" for i in range(2)]
+    assert clean[2] == f"Zielinski {words('copied', 60)} write to [EMAIL]"  # one text tells nothing about its words
+
+
 def test_main_text_of_a_page(spark):
     story = [words(i, 40).capitalize() + "." for i in range(4)]
     page = (
