@@ -128,6 +128,11 @@ def test_a_name_far_from_a_rare_address_is_found(make_docs):
     assert clean[2] == f"Zielinski {words('copied', 60)} write to [EMAIL]"  # one text tells nothing about its words
 
 
+def test_text_after_an_icon_is_read():
+    for icon in ('<svg class="i"/>', "<svg><g/><path d='M0'/></svg>", "<svg><svg/>unseen</svg>"):
+        assert [b.text for b in page_text.page_blocks(f"<p>a {icon} rest</p><p>next</p>")] == ["a", "rest", "next"]
+
+
 def test_main_text_of_a_page(spark):
     story = [words(i, 40).capitalize() + "." for i in range(4)]
     page = (
