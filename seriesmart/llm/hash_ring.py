@@ -8,7 +8,7 @@ so loads stay balanced while most documents keep their shard when shards are add
 Only the documents in each cell are counted on the driver (a table of fixed size); a
 document's rank within its cell then says which part of the cell's plan it falls into.
 
-Defined results: a null text has no bytes; a null id has a place of its own on the ring;
+Defined results: a null text counts as an empty one; a null id has a place of its own on the ring;
 repeated rows take a slot each; an empty table gives an empty result.
 """
 
@@ -62,19 +62,17 @@ def ring_plan(counts: dict[int, int], nodes: list[tuple[int, int]], room: list[i
 
 
 def shard_documents(docs: DataFrame, shards: int = 24, points: int = 128, slack: float = 0.0) -> DataFrame:
-    """``doc_id``, ``size`` (bytes and 8), ``text_crc32``, ``shard`` and ``slot`` of every row."""
+    """Every row of ``docs`` with all its columns, its ``shard`` and its ``slot`` there."""
     text = F.coalesce("text", F.lit(""))
     cell = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - CELL_BITS).cast("int")
     counts = {r.cell: r.n for r in docs.groupBy(cell.alias("cell")).agg(F.count(F.lit(1)).alias("n")).collect()}
     plan = ring_plan(counts, ring_nodes(shards, points), bounds(sum(counts.values()), shards, slack))
-    ranges = docs.sparkSession.createDataFrame(plan, "cell int, first bigint, last bigint, shard int, first_slot bigint")
-    rank = F.row_number().over(Window.partitionBy("cell").orderBy("doc_id", "text_crc32", "size")) - 1
-    rows = docs.select(
-        "doc_id", (F.octet_length(text) + 8).cast("bigint").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), cell.alias("cell")
-    )
+    ranges = docs.sparkSession.createDataFrame(plan, "_cell int, _first bigint, _last bigint, shard int, _slot bigint")
+    in_order = Window.partitionBy("_cell").orderBy("doc_id", F.crc32(text.cast("binary")), F.octet_length(text))
     return (
-        rows.withColumn("rank", rank)
-        .join(ranges, "cell")
-        .filter((F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("last")))
-        .select("doc_id", "size", "text_crc32", "shard", (F.col("first_slot") + F.col("rank") - F.col("first")).alias("slot"))
+        docs.withColumn("_cell", cell)
+        .withColumn("_rank", F.row_number().over(in_order) - 1)
+        .join(ranges, "_cell")
+        .filter((F.col("_rank") >= F.col("_first")) & (F.col("_rank") < F.col("_last")))
+        .select(*[docs[c] for c in docs.columns], "shard", (F.col("_slot") + F.col("_rank") - F.col("_first")).alias("slot"))
     )

@@ -89,7 +89,16 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shard and slot of every document; shards differ by one document at most."""
     shards = hash_ring.shard_documents(_table(spark, source_dir, "documents"))
-    return shards.withColumn("law", F.lit("rows")).withColumn("grown_shard", F.lit(None).cast("int"))
+    text = F.coalesce("text", F.lit(""))
+    return shards.select(
+        "doc_id",
+        (F.octet_length(text) + 8).cast("bigint").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        "shard",
+        "slot",
+        F.lit("rows").alias("law"),
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
 
 
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -92,6 +92,13 @@ def test_shards_are_level_and_move_little(make_docs, odd_texts):
     assert hash_ring.shard_documents(make_docs([])).count() == 0
 
 
+def test_shards_hold_whole_documents(spark):
+    rows = [(None, "a", "x"), (None, "b", "y"), (1, "c", None), (1, None, "z"), (1, "c", None)]
+    found = hash_ring.shard_documents(spark.createDataFrame(rows, "doc_id bigint, text string, source string"), 2).collect()
+    assert sorted(map(str, rows)) == sorted(str((r.doc_id, r.text, r.source)) for r in found)
+    assert len({(r.shard, r.slot) for r in found}) == 5
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(0)
     centres = rng.standard_normal((8, 16)) * 2
