@@ -7,6 +7,8 @@ light of the entire page, and says which blocks belong to the main text.
 
 The network is trained on page layouts composed here: menus, adverts, notices, forms, footers,
 reader comments and articles in the usual markup, filled with text of a bounded sample of pages.
+Parts around the article get text that stands in such parts of the sample, now and then in plain
+markup, so that words alone tell what a block is.
 
 Defined results: a null or empty page has an empty text; repeated rows get equal results; a page
 of any length is read whole.
@@ -18,6 +20,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -32,7 +35,7 @@ INLINE = frozenset(
 )
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("script style template noscript svg iframe object".split())
-PATH_SLOTS, NEAR_SLOTS, WORD_SLOTS = 192, 96, 16
+PATH_SLOTS, NEAR_SLOTS, WORD_SLOTS = 192, 96, 512
 INPUTS = PATH_SLOTS + NEAR_SLOTS + WORD_SLOTS + 5
 HIDDEN = 24
 
@@ -53,6 +56,22 @@ WRAPPERS = "div div.wrapper div.container div.page div#page div.row div.col div.
 INSIDE_MAIN = """aside/p nav/ul/li div.ad div.ad/p section.comments/p div.comments/p div.comments/div.comment/p div.share/ul/li div.related/ul/li
 form/label form/p div.newsletter/p footer/p div.tags/ul/li div.notice/p div.sidebar/p""".split()
 
+PLAIN_PARTS = "p div div/p div/div section/p".split()
+#: Names that tell what kind of text an element outside the main text holds.
+KINDS = {
+    name: kind
+    for kind, names in {
+        "menu": "nav menu breadcrumb breadcrumbs pagination toolbar",
+        "footer": "footer copyright legal disclaimer",
+        "form": "form login newsletter subscribe search",
+        "advert": "ad ads advert advertisement banner sponsored promo",
+        "notice": "cookie consent notice alert popup modal",
+        "comment": "comments comment replies",
+        "aside": "aside sidebar widget related share social tags",
+    }.items()
+    for name in names.split()
+}
+
 
 @dataclass
 class Block:
@@ -128,6 +147,12 @@ def page_blocks(html: str | None) -> list[Block]:
     return reader.blocks
 
 
+def part_kind(path: tuple[str, ...]) -> str | None:
+    """Kind of the innermost element with a telling name, if there is one."""
+    return next((KINDS[n] for element in reversed(path) for n in element.split() if n in KINDS), None)
+
+
+@lru_cache(1 << 16)
 def _slot(name: str, slots: int) -> int:
     return zlib.crc32(name.encode()) % slots
 
@@ -141,9 +166,9 @@ def block_vectors(blocks: list[Block]) -> np.ndarray:
             near = " ".join(block.path[-2:]).split()
             known[block.path] = [_slot(n, PATH_SLOTS) for e in block.path for n in e.split()] + [PATH_SLOTS + _slot(n, NEAR_SLOTS) for n in near]
         out[row, known[block.path]] = 1
-        words = block.text.split(" ", 12)[:12]
-        for word in words:
-            out[row, PATH_SLOTS + NEAR_SLOTS + _slot(word.lower(), WORD_SLOTS)] += 0.1
+        words = block.text.lower().split(" ")
+        counts = np.bincount([_slot(word, WORD_SLOTS) for word in words], minlength=WORD_SLOTS)
+        out[row, PATH_SLOTS + NEAR_SLOTS : -5] = counts / np.sqrt(len(words))
         size = len(block.text)
         out[row, -5:] = np.log1p(size) / 8, block.linked / size, block.text[-1] in ".!?", len(words) > 8, 1
     return out
@@ -216,31 +241,37 @@ def _chances(model: Labeller, inputs: np.ndarray, there: np.ndarray) -> tuple[np
     return _sigmoid(both @ model.out), both, [trace, back_trace]
 
 
-def compose_page(rng: np.random.Generator, texts: list[str]) -> tuple[list[Block], list[bool]]:
-    """A layout with its labels: other parts around, and now and then inside, the main text."""
+def compose_page(rng: np.random.Generator, texts: list[str], others: dict[str, list[str]]) -> tuple[list[Block], list[bool]]:
+    """A layout with its labels: other parts around, and now and then inside, the main text.
+
+    ``others`` holds texts by kind of part; a kind without any is filled with ``texts``.
+    """
     pick = lambda options: options[rng.integers(len(options))]
     names = lambda path: tuple(re.sub(r"[.#-]", " ", e) for e in path.split("/"))
     outer = ("html", "body", *(e for _ in range(rng.integers(3)) for e in names(pick(WRAPPERS))))
 
-    def text(longest: int) -> str:
-        words = pick(texts).split(" ")
+    def text(longest: int, kind: str | None = None) -> str:
+        words = pick(others.get(kind) or texts).split(" ")
         start = rng.integers(len(words))
         return " ".join(words[start : start + 1 + int(longest ** rng.random())])
 
     blocks, labels = [], []
 
     def add(path: tuple[str, ...], longest: int, main: bool) -> None:
+        kind = None if main else part_kind(path)
+        if others.get(kind) and rng.random() < 0.1:
+            path = (root if rng.random() < 0.5 else outer) + names(pick(PLAIN_PARTS))
         for _ in range(1 if main else 1 + rng.integers(5)):
-            own = text(longest)
+            own = text(longest, kind)
             blocks.append(Block(path, own, len(own) if not main and rng.random() < 0.5 else 0))
             labels.append(main)
 
     if rng.random() < 0.8:
         blocks.append(Block(("html", "head", "title"), text(12)))
         labels.append(False)
+    root = outer + names(pick(MAIN_ROOTS))
     for _ in range(rng.integers(5)):
         add(outer + names(pick(OTHER_PARTS)), pick([6, 40]), False)
-    root = outer + names(pick(MAIN_ROOTS))
     for _ in range(1 + int(30 ** rng.random())):
         add(root + names(pick(MAIN_PARTS)), pick([10, 150]), True)
         if rng.random() < 0.05:
@@ -252,19 +283,19 @@ def compose_page(rng: np.random.Generator, texts: list[str]) -> tuple[list[Block
     return blocks, labels
 
 
-def fit_labeller(texts: list[str], pages: int = 2400, seed: int = 3) -> Labeller:
-    """Train on composed layouts filled with ``texts``."""
+def fit_labeller(texts: list[str], others: dict[str, list[str]] | None = None, pages: int = 2400, seed: int = 3) -> Labeller:
+    """Train on composed layouts filled with ``texts``, and with ``others`` by kind of part."""
     rng = np.random.default_rng(seed)
-    scale = (INPUTS + HIDDEN) ** -0.5
+    scale = (INPUTS - WORD_SLOTS + HIDDEN) ** -0.5
     model = Labeller([(rng.standard_normal((INPUTS + HIDDEN, 4 * HIDDEN)) * scale).astype(np.float32) for _ in range(2)])
     model.out = model.out.astype(np.float32)
     weights = [*model.gates, model.out]
     speed, size = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
-    made = [compose_page(rng, texts or ["text"]) for _ in range(pages)]
-    made = sorted(((block_vectors(b), np.array(y, np.float32)) for b, y in made), key=lambda x: len(x[1]))
+    made = [compose_page(rng, texts or ["text"], others or {}) for _ in range(pages)]
+    made = sorted(((block_vectors(b).astype(np.float16), np.array(y, np.float32)) for b, y in made), key=lambda x: len(x[1]))
     batches = [made[i : i + 48] for i in range(0, pages, 48)]
     step = 0
-    for _ in range(5):
+    for epoch in range(8):
         for k in rng.permutation(len(batches)):
             inputs, there = _side_by_side([x for x, _ in batches[k]])
             truth = np.zeros_like(there)
@@ -282,7 +313,7 @@ def fit_labeller(texts: list[str], pages: int = 2400, seed: int = 3) -> Labeller
             for w, g, v, s in zip(weights, gradients, speed, size, strict=True):
                 v += 0.1 * (g - v)
                 s += 0.01 * (g * g - s)
-                w -= 0.01 * (v / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-7)
+                w -= 0.01 * (1 - epoch / 8) * (v / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-7)
     return model
 
 
@@ -303,10 +334,18 @@ def main_blocks(model: Labeller, pages: list[list[Block]]) -> list[list[str]]:
     return out
 
 
-def sample_texts(pages: DataFrame, most: int = 200) -> list[str]:
-    """Longer block texts of at most ``most`` pages, chosen by hash."""
+def sample_texts(pages: DataFrame, most: int = 200) -> tuple[list[str], dict[str, list[str]]]:
+    """Longer block texts of at most ``most`` pages, chosen by hash, and the texts of their other parts by kind."""
     picked = pages.select("html").filter(F.length("html") > 0).orderBy(F.xxhash64("html"), "html").limit(most).collect()
-    return [b.text for row in picked for b in page_blocks(row.html) if len(b.text) > 100][: 20 * most]
+    texts: list[str] = []
+    others: dict[str, list[str]] = {}
+    for block in (b for row in picked for b in page_blocks(row.html)):
+        kind = part_kind(block.path)
+        if kind:
+            others.setdefault(kind, []).append(block.text)
+        elif len(block.text) > 100:
+            texts.append(block.text)
+    return texts[: 20 * most], {kind: found[: 20 * most] for kind, found in others.items()}
 
 
 def main_texts(pages: DataFrame, model: Labeller) -> DataFrame:

@@ -116,7 +116,7 @@ def token_file_checksums(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Main text of every web page."""
     pages = _table(spark, source_dir, "pages")
-    return page_text.main_texts(pages, page_text.fit_labeller(page_text.sample_texts(pages)))
+    return page_text.main_texts(pages, page_text.fit_labeller(*page_text.sample_texts(pages)))
 
 
 def token_round_trips(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -133,6 +133,18 @@ def test_text_after_an_icon_is_read():
         assert [b.text for b in page_text.page_blocks(f"<p>a {icon} rest</p><p>next</p>")] == ["a", "rest", "next"]
 
 
+def test_words_tell_a_notice_in_plain_markup(spark):
+    rng = random.Random(5)
+    say = lambda letters, n: " ".join("".join(rng.choices(letters, k=2)) for _ in range(n)).capitalize() + "."  # made-up words
+    page = lambda i, part: f"<body><article>{''.join(f'<p>{say("abcd", 40)}</p>' for _ in range(5))}</article>{part}</body>"
+    rows = [(i, "u", page(i, f"<div class=cookie-notice><p>{say('wxyz', 40)}</p></div>")) for i in range(40)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    model = page_text.fit_labeller(*page_text.sample_texts(pages))
+    story, notice = [say("abcd", 40) for _ in range(6)], say("wxyz", 40)
+    plain = "<body><div>" + "".join(f"<p>{text}</p>" for text in [*story[:3], notice, *story[3:]]) + "</div></body>"
+    assert page_text.main_blocks(model, [page_text.page_blocks(plain)]) == [story]
+
+
 def test_main_text_of_a_page(spark):
     story = [words(i, 40).capitalize() + "." for i in range(4)]
     page = (
