@@ -16,7 +16,7 @@ equal texts get equal answers; if no labelled document exists every text is ``un
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,15 +24,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from seriesmart.llm.words import codes_of, rows_of, split_words, text_slices
+from seriesmart.llm.words import FEATURES, codes_of, letters_of, rows_of, split_words, text_slices, word_features
 
-TABLE = 1 << 17
-ORDERS = 5
 WINDOW_WORDS = 64
-#: A text is read as chains of so many words, so that long texts do not hold up short ones.
+#: A text is read as chains of so many words, so that long texts do not hold up short ones,
+#: and each chain reads so many words of its neighbours as well.
 CHAIN_WORDS = 256
+SHARED_WORDS = 32
 
 
 @dataclass
@@ -44,31 +43,6 @@ class WordChain:
     moves: np.ndarray
 
 
-def _features(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Feature numbers of lower-cased letter words with the word that each belongs to: n-grams by length, then whole words."""
-    edged = pc.binary_join_element_wise("^", words, "$", "").cast(pa.binary())
-    lengths = pc.binary_length(edged).to_numpy(zero_copy_only=False).astype(np.int64)
-    data = np.frombuffer(pc.binary_join(pa.ListArray.from_arrays([0, len(edged)], edged), b"")[0].as_py(), np.uint8)
-    starts = np.cumsum(lengths) - lengths
-    owner = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
-    number = lambda mixed: (mixed * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(47)).astype(np.int32)
-    rolling = np.zeros(len(data), np.uint64)
-    for order in range(1, ORDERS + 1):
-        rolling = rolling[: len(data) - order + 1] * np.uint64(0x100000001B3) + data[order - 1 :] + np.uint64(order)
-        fits = owner[: len(rolling)] == owner[order - 1 :]
-        yield number(rolling[fits]), owner[: len(rolling)][fits]
-    if len(words):
-        position = np.arange(len(data), dtype=np.uint64) - np.repeat(starts, lengths).astype(np.uint64)
-        salted = (data + np.uint64(1)) * ((position + np.uint64(3)) * np.uint64(0x9E3779B97F4A7C15) | np.uint64(1))
-        salted ^= salted >> np.uint64(31)
-        yield number(np.add.reduceat(salted * np.uint64(0xBF58476D1CE4E5B9), starts)), np.arange(len(words), dtype=np.int32)
-
-
-def _plain(words: pa.Array) -> pa.Array:
-    """Words in lower case, reduced to their letters."""
-    return pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL]+", "")
-
-
 def _emissions(model: WordChain, features: Iterable[tuple[np.ndarray, np.ndarray]], words: int) -> np.ndarray:
     """Score of every word for every language."""
     scores = np.zeros((words, len(model.languages)))
@@ -115,7 +89,7 @@ def fit_word_chain(windows: list[tuple[str, list[str]]], rounds: int = 40, seed:
     """Learn from (language, words) windows, spliced into sequences that switch language."""
     languages = sorted({lang for lang, _ in windows})
     kinds = len(languages)
-    model = WordChain(languages, np.zeros((TABLE, kinds)), np.zeros((kinds, kinds)))
+    model = WordChain(languages, np.zeros((FEATURES, kinds)), np.zeros((kinds, kinds)))
     rng = np.random.default_rng(seed)
     words, labels, lengths = [], [], []
     order = rng.permutation(len(windows))
@@ -128,8 +102,8 @@ def fit_word_chain(windows: list[tuple[str, list[str]]], rounds: int = 40, seed:
         lengths.append(len(spliced))
     if not words:
         return model
-    codes, distinct = codes_of(_plain(pa.array(words)))
-    features, owners = (np.concatenate(x) for x in zip(*_features(distinct), strict=True))
+    codes, distinct = codes_of(letters_of(pa.array(words)))
+    features, owners = (np.concatenate(x) for x in zip(*word_features(distinct), strict=True))
     truth = np.eye(kinds)[np.array(labels)]
     sizes = np.array([n for n in lengths if n])
     inner = np.ones(len(words), bool)
@@ -143,7 +117,7 @@ def fit_word_chain(windows: list[tuple[str, list[str]]], rounds: int = 40, seed:
         shares, expected = _marginals(scores, sizes, model.moves)
         error = truth - shares
         by_word = np.stack([np.bincount(codes, e, minlength=len(distinct)) for e in error.T], axis=1)
-        slope = np.stack([np.bincount(features, e[owners], minlength=TABLE) for e in by_word.T], axis=1)
+        slope = np.stack([np.bincount(features, e[owners], minlength=FEATURES) for e in by_word.T], axis=1)
         for weights, g, total, at in (
             (model.words, slope - 0.1 * model.words, totals[0], used),
             (model.moves, seen_moves - expected - model.moves, totals[1], slice(None)),
@@ -169,44 +143,48 @@ def sample_windows(docs: DataFrame, lang: str = "lang", per_language: int = 200)
     return sorted((r.language, r.words) for r in picked.collect())
 
 
-def _label(model: WordChain, text_of: Callable[[pa.RecordBatch], pa.Array]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, text_of):
-            offsets, words = split_words(text_of(batch))
-            codes, distinct = codes_of(words)
-            plain = _plain(distinct)
-            lettered = pc.greater(pc.binary_length(plain), 0).to_numpy(zero_copy_only=False)
-            names, scores = ["und"] * batch.num_rows, np.zeros(batch.num_rows)
-            rows = rows_of(offsets)
-            keep = lettered[codes]
-            rows, codes = rows[keep], codes[keep]
-            if model.languages and len(rows):
-                sizes = np.bincount(rows, minlength=batch.num_rows)
-                place = np.arange(len(rows)) - (np.cumsum(sizes) - sizes)[rows]
-                chains = np.diff(np.append(np.flatnonzero(place % CHAIN_WORDS == 0), len(rows)))
-                marginals, _ = _marginals(_emissions(model, _features(plain), len(plain))[codes], chains, model.moves)
-                votes = np.stack([np.bincount(rows, m, minlength=batch.num_rows) for m in marginals.T], axis=1)
-                best = votes.argmax(axis=1)
-                scores = np.clip(votes.max(axis=1) / np.maximum(sizes, 1), 0, 1)
-                names = [model.languages[k] if n else "und" for k, n in zip(best, sizes, strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array(names, pa.string()), pa.array(scores)], ["row", "lang_pred", "score"]
-            )
-
-    return run
-
-
-def predict_languages(docs: DataFrame, model: WordChain, columns: list[Column]) -> DataFrame:
-    """``row`` (a struct of ``columns``), ``lang_pred`` and ``score`` for every text."""
-    row = F.struct(*columns).alias("row")
-    inside = "text" in docs.select(row).schema["row"].dataType.names  # then the text is not sent twice
-    named = docs.select(row) if inside else docs.select(row, "text")
-    text_of = (lambda batch: batch.column("row").field("text")) if inside else (lambda batch: batch.column("text"))
-    fields = StructType([named.schema["row"], StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    return named.mapInArrow(_label(model, text_of), fields)
+def _chains(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words of the chains that texts of these sizes are read as, how long each chain is, and which words are its own.
+
+    A chain also reads the words around its own, so that what lies beyond the cut has its say.
+    """
+    each = -(-sizes // CHAIN_WORDS)
+    text = np.repeat(np.arange(len(sizes)), each)
+    start = CHAIN_WORDS * (np.arange(len(text)) - np.repeat(np.cumsum(each) - each, each))
+    begin, end = np.maximum(start - SHARED_WORDS, 0), np.minimum(start + CHAIN_WORDS + SHARED_WORDS, sizes[text])
+    lengths = end - begin
+    place = np.arange(lengths.sum()) + np.repeat(begin - start - (np.cumsum(lengths) - lengths), lengths)
+    word = place + np.repeat((np.cumsum(sizes) - sizes)[text] + start, lengths)
+    return word, lengths, (place >= 0) & (place < CHAIN_WORDS)
+
+
+def language_of(model: WordChain, text: str = "text") -> Column:
+    """A struct of ``lang_pred`` and ``score`` for the text. Only the text leaves the JVM."""
+
+    def read(texts: pa.Array) -> tuple[list[str], np.ndarray]:
+        offsets, words = split_words(texts)
+        codes, distinct = codes_of(words)
+        plain = letters_of(distinct)
+        keep = pc.greater(pc.binary_length(plain), 0).to_numpy(zero_copy_only=False)[codes]
+        rows, codes = rows_of(offsets)[keep], codes[keep]
+        if not model.languages or not len(rows):
+            return ["und"] * len(texts), np.zeros(len(texts))
+        sizes = np.bincount(rows, minlength=len(texts))
+        at, lengths, own = _chains(sizes)
+        marginals, _ = _marginals(_emissions(model, word_features(plain), len(plain))[codes[at]], lengths, model.moves)
+        votes = np.stack([np.bincount(rows, m, minlength=len(texts)) for m in marginals[own].T], axis=1)
+        scores = np.clip(votes.max(axis=1) / np.maximum(sizes, 1), 0, 1)
+        return [model.languages[k] if n else "und" for k, n in zip(votes.argmax(axis=1), sizes, strict=True)], scores
+
+    def label(texts: pa.Array) -> pa.Array:
+        parts = [read(part.column("text")) for part in text_slices([pa.record_batch([texts], ["text"])])]
+        names = pa.array([name for names, _ in parts for name in names], pa.string())
+        return pa.StructArray.from_arrays([names, pa.array(np.concatenate([np.zeros(0), *(s for _, s in parts)]))], ["lang_pred", "score"])
+
+    return F.arrow_udf(label, "lang_pred string, score double")(text)
 
 
 def in_known_language(docs: DataFrame, model: WordChain, min_score: float = 0.4) -> DataFrame:
     """The documents with letters that are largely in one learned language, with their columns."""
-    found = predict_languages(docs, model, [F.col(c) for c in docs.columns])
-    return found.filter((F.col("lang_pred") != "und") & (F.col("score") >= min_score)).select("row.*")
+    found = language_of(model)
+    return docs.filter((found["lang_pred"] != "und") & (found["score"] >= min_score))

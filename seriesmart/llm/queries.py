@@ -6,6 +6,7 @@ returns one result row for each document, piece, page or query.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 from collections.abc import Iterator
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from seriesmart.llm import (
     disclosure,
+    hard_negatives,
     hash_ring,
     language,
     line_quality,
@@ -23,12 +25,14 @@ from seriesmart.llm import (
     page_text,
     sequence_packing,
     simhash_groups,
+    token_alignment,
     token_files,
+    toxicity,
     vector_search,
 )
 from seriesmart.llm.storage import shared_folder
 
-#: Documents of this remainder (of the CRC-32 of the id) are kept out of language training.
+#: Documents of this remainder (of the CRC-32 of the id) are kept out of training.
 HELD_OUT = "crc32(cast(doc_id as string)) % 4 = 2"
 
 
@@ -49,9 +53,8 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted language of every document, by a model that has not seen the held-out ones."""
     docs = _table(spark, source_dir, "documents")
     model = language.fit_word_chain(language.sample_windows(docs.filter(~F.expr(HELD_OUT))))
-    return language.predict_languages(docs, model, [F.col("doc_id"), F.expr(HELD_OUT).alias("held_out")]).select(
-        "row.doc_id", "row.held_out", "lang_pred", "score"
-    )
+    found = docs.select("doc_id", F.expr(HELD_OUT).alias("held_out"), language.language_of(model).alias("found"))
+    return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
 
 
 def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -122,3 +125,24 @@ def page_main_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 def token_round_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     return merge_automaton.token_digests(_table(spark, source_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of every document, by a model that has not seen the labels of the held-out ones."""
+    docs, labels = _table(spark, source_dir, "documents"), _table(spark, source_dir, "labels")
+    net = toxicity.fit_toxicity(*toxicity.sample_labelled(docs, labels.filter(~F.expr(HELD_OUT))))
+    found = docs.select("doc_id", F.expr(HELD_OUT).alias("held_out"), toxicity.toxicity_of(net).alias("found"))
+    return found.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.3).cast("int").alias("predicted"))
+
+
+def training_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, with every seventh label moved on by one."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(_table(spark, source_dir, "embeddings"), F.col("vec_id") % 100 == 0, label)
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, with a digest of the groups."""
+    paths = _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model")
+    found = token_alignment.align_documents(_table(spark, source_dir, "documents"), *paths, lambda groups: hashlib.sha256(groups).hexdigest())
+    return found.withColumnRenamed("groups", "groups_sha256")

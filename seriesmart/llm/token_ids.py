@@ -32,6 +32,9 @@ def _strings(values: pa.Array) -> list[str]:
 class TextEncoder:
     """Encodes Arrow string arrays with the tokenizer file at ``path``, without added special tokens."""
 
+    #: Texts in which this pattern occurs are encoded whole.
+    whole = _WHOLE
+
     def __init__(self, path: str):
         self._open(path)
         self.known: dict[str, int] = {}
@@ -64,7 +67,7 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Row offsets and the flat ids; null is an empty text."""
         texts = texts.fill_null("")
-        whole = pc.match_substring_regex(texts, _WHOLE).to_numpy(zero_copy_only=False)
+        whole = pc.match_substring_regex(texts, self.whole).to_numpy(zero_copy_only=False)
         lists = pc.split_pattern(pc.if_else(pa.array(whole), "", texts), " ")
         offsets = lists.offsets.to_numpy(zero_copy_only=False).astype(np.int64)
         offsets -= offsets[0]

@@ -9,6 +9,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
+#: Features of words are numbered below this.
+FEATURES = 1 << 17
+NGRAM_BYTES = 5
 
 
 def text_slices(
@@ -54,3 +57,28 @@ def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def rows_of(offsets: np.ndarray) -> np.ndarray:
     """Row number of each flat element."""
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+
+
+def word_features(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Feature numbers of lower-cased letter words with the word that each belongs to: n-grams by length, then whole words."""
+    edged = pc.binary_join_element_wise("^", words, "$", "").cast(pa.binary())
+    lengths = pc.binary_length(edged).to_numpy(zero_copy_only=False).astype(np.int64)
+    data = np.frombuffer(pc.binary_join(pa.ListArray.from_arrays([0, len(edged)], edged), b"")[0].as_py(), np.uint8)
+    starts = np.cumsum(lengths) - lengths
+    owner = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
+    number = lambda mixed: (mixed * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(47)).astype(np.int32)
+    rolling = np.zeros(len(data), np.uint64)
+    for order in range(1, NGRAM_BYTES + 1):
+        rolling = rolling[: len(data) - order + 1] * np.uint64(0x100000001B3) + data[order - 1 :] + np.uint64(order)
+        fits = owner[: len(rolling)] == owner[order - 1 :]
+        yield number(rolling[fits]), owner[: len(rolling)][fits]
+    if len(words):
+        position = np.arange(len(data), dtype=np.uint64) - np.repeat(starts, lengths).astype(np.uint64)
+        salted = (data + np.uint64(1)) * ((position + np.uint64(3)) * np.uint64(0x9E3779B97F4A7C15) | np.uint64(1))
+        salted ^= salted >> np.uint64(31)
+        yield number(np.add.reduceat(salted * np.uint64(0xBF58476D1CE4E5B9), starts)), np.arange(len(words), dtype=np.int32)
+
+
+def letters_of(words: pa.Array) -> pa.Array:
+    """Words in lower case, reduced to their letters."""
+    return pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL]+", "")

@@ -63,12 +63,25 @@ def test_languages_are_told_apart_on_unseen_texts(spark, make_docs, odd_texts):
     docs = spark.createDataFrame([(i, speak(ends[k], 80), k) for i in range(60) for k in ends], "doc_id int, text string, lang string")
     model = language.fit_word_chain(language.sample_windows(docs))
     texts = [*odd_texts, speak(ends["aa"], 700), speak(ends["bb"], 40), speak(ends["aa"], 30) + " " + speak(ends["bb"], 90)]
-    got = {r.row.doc_id: r for r in language.predict_languages(make_docs(texts), model, [F.col("doc_id")]).collect()}
+    label = lambda docs: docs.select("doc_id", language.language_of(model).alias("found")).select("doc_id", "found.*")
+    got = {r.doc_id: r for r in label(make_docs(texts)).collect()}
     n = len(odd_texts)
     assert [got[n + i].lang_pred for i in range(3)] == ["aa", "bb", "bb"]
     assert abs(got[n + 2].score - 0.75) < 0.1
     assert all(got[i].lang_pred == "und" and got[i].score == 0 for i in range(3))
-    assert language.predict_languages(make_docs([]), model, [F.col("doc_id")]).count() == 0
+    assert label(make_docs([])).count() == 0
+    kept = language.in_known_language(make_docs(texts).withColumn("lang_pred", F.lit(1)), model)
+    assert kept.columns[-1] == "lang_pred" and {r.doc_id for r in kept.collect()} == {i for i, r in got.items() if r.lang_pred != "und" and r.score >= 0.4}
+
+
+def test_long_texts_are_read_as_one_chain():
+    rng = np.random.default_rng(0)
+    sizes = np.array([700, 1, 0, 256, 289, 2000])
+    scores, moves = rng.standard_normal((sizes.sum(), 3)), np.eye(3) * 2
+    whole, _ = language._marginals(scores, sizes, moves)
+    at, lengths, own = language._chains(sizes)
+    cut, _ = language._marginals(scores[at], lengths, moves)
+    assert np.abs(cut[own] - whole).max() < 1e-4
 
 
 def test_near_fingerprints_equal_brute_force(spark, make_docs, odd_texts):

@@ -87,7 +87,7 @@ def test_shards_are_level_and_move_little(make_docs, odd_texts):
     found = hash_ring.shard_documents(docs, 7).toPandas()
     sizes = found.groupby("shard").slot.agg(["count", "max"])
     assert sizes["count"].max() - sizes["count"].min() <= 1 and (sizes["max"] + 1 == sizes["count"]).all()
-    before, after = (hash_ring.shard_documents(docs, n, slack=0.25).toPandas().set_index("doc_id").shard for n in (7, 8))
+    before, after = (hash_ring.shard_documents(docs, n, slack=0.25).toPandas().set_index("doc_id").shard.sort_index() for n in (7, 8))
     assert (before == after).mean() > 0.6 and after.value_counts().max() <= np.ceil(1.25 * len(before) / 8)
     assert hash_ring.shard_documents(make_docs([])).count() == 0
 
