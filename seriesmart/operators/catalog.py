@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -111,3 +112,72 @@ def grammar_violations(series_catalog: DataFrame, markers=spec.MARKERS) -> DataF
 
 def _is_text(text: str):
     return lambda found: F.lower(found) == text
+
+
+def recovered_codes(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """For each staged line without a code: how many catalog series carry its label, case and white space aside, and the code if one does."""
+    named = catalog.groupBy(normalize_name("series_name").alias("_form")).agg(F.count(F.lit(1)).alias("_n"), F.min("series_code").alias("_code"))
+    open_lines = lines.filter(F.col("series_code").isNull()).select("delivery_id", "line_no", "series_name", normalize_name("series_name").alias("_form"))
+    return open_lines.join(named, "_form", "left").select(
+        "delivery_id",
+        "line_no",
+        "series_name",
+        F.coalesce("_n", F.lit(0)).cast("bigint").alias("candidates"),
+        F.when(F.col("_n") == 1, F.col("_code")).alias("series_code"),
+    )
+
+
+def line_problems(lines: DataFrame, catalog: DataFrame, year_columns=spec.YEAR_COLUMNS) -> DataFrame:
+    """What is wrong with staged lines: no code, a code that the catalog lacks or that a later line repeats, shares outside 0 to 100."""
+    known = catalog.select("series_code", F.lit(True).alias("_known")).distinct()
+    last = lines.groupBy("delivery_id", "series_code").agg(F.max("line_no").alias("_last"))
+    outside = F.exists(F.array(*year_columns), lambda x: (x < 0) | (x > 100)) & parse_measurement("series_name").startswith("%")
+    coded = F.col("series_code").isNotNull()
+    tests = {
+        "no_code": ~coded,
+        "unknown_code": coded & F.col("_known").isNull(),
+        "repeated_code": F.col("line_no") < F.col("_last"),
+        "out_of_range": outside,
+    }
+    told = F.array_compact(F.array(*[F.when(test, F.lit(name)) for name, test in tests.items()]))
+    joined = lines.join(known, "series_code", "left").join(last, ["delivery_id", "series_code"], "left")
+    return joined.select("country_code", "delivery_id", "line_no", F.explode(told).alias("problem"), "series_code")
+
+
+def frequent_keywords(catalog: DataFrame, least_share: float) -> DataFrame:
+    """Sets of two or more keywords that at least ``least_share`` of all series carry together, by frequent-pattern trees."""
+    lists = catalog.select(F.array_distinct(F.array_compact(F.coalesce("keywords", F.array().cast("array<string>")))).alias("items")).cache()
+    found = FPGrowth(itemsCol="items", minSupport=least_share, numPartitions=lists.rdd.getNumPartitions()).fit(lists).freqItemsets
+    return found.filter(F.size("items") >= 2).crossJoin(F.broadcast(lists.agg(F.count(F.lit(1)).alias("_all")))).select(
+        F.array_sort("items").alias("keywords"), F.col("freq").alias("support"), (F.col("freq") / F.col("_all")).alias("share")
+    )
+
+
+# Runs of letters and decimal digits of any script.
+WORD = r"([\p{L}\p{Nd}]+)"
+
+
+def word_postings(catalog: DataFrame) -> DataFrame:
+    """Search index of the catalog: how often each word occurs in a series' label and definition, and how many words these hold."""
+    text = F.concat_ws(" ", "series_name", "definition")
+    words = catalog.select("series_code", F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(1)), F.lower).alias("words"))
+    each = words.select("series_code", F.size("words").alias("length"), F.explode("words").alias("word"))
+    return each.groupBy("word", "series_code", "length").agg(F.count(F.lit(1)).alias("times"))
+
+
+def search(postings: DataFrame, totals: DataFrame, phrases: list[str], best: int = 10) -> DataFrame:
+    """The ``best`` series for each phrase, ranked by BM25 (k1 1.2, b 0.75). ``totals`` has one row: series, mean_length.
+
+    Only the postings of the phrases' words are read.
+    """
+    asked = postings.sparkSession.createDataFrame([(p,) for p in phrases], "phrase string")
+    words = F.array_distinct(F.transform(F.regexp_extract_all("phrase", F.lit(WORD), F.lit(1)), F.lower))
+    asked = asked.select("phrase", F.explode(words).alias("word"))
+    met = postings.filter(F.col("word").isin([r.word for r in asked.select("word").distinct().collect()]))
+    rare = met.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    length = 1.2 * (0.25 + 0.75 * F.col("length") / F.col("mean_length"))
+    weight = F.log(1 + (F.col("series") - F.col("n") + 0.5) / (F.col("n") + 0.5)) * 2.2 * F.col("times") / (F.col("times") + length)
+    scored = met.join(F.broadcast(rare), "word").join(F.broadcast(asked), "word").crossJoin(F.broadcast(totals))
+    scored = scored.groupBy("phrase", "series_code").agg(F.round(F.sum(weight), 6).alias("score"))
+    place = F.row_number().over(Window.partitionBy("phrase").orderBy(F.desc("score"), "series_code"))
+    return scored.withColumn("position", place).filter(F.col("position") <= best).select("phrase", "position", "series_code", "score")

@@ -59,10 +59,14 @@ def value_history(staged: DataFrame, deliveries: DataFrame, years=spec.SURVEY_YE
     A version starts at the first export containing the cell and at every later
     export whose value differs (NULL equals NULL).
     """
-    rows = series_rows_per_delivery(staged, year_columns)
     exported = deliveries.select("delivery_id", "exported_at")
+    return cell_versions(series_rows_per_delivery(staged, year_columns).join(exported, "delivery_id"), years, year_columns)
+
+
+def cell_versions(rows: DataFrame, years=spec.SURVEY_YEARS, year_columns=spec.YEAR_COLUMNS) -> DataFrame:
+    """Versions of every cell, from one row for each delivery and series with the delivery's export time."""
     cells = unpivot_periods(
-        rows.join(exported, "delivery_id"),
+        rows,
         ["country_code", "series_code", "delivery_id", "exported_at"],
         years,
         year_columns,
@@ -116,3 +120,26 @@ def stale_economies(current: DataFrame, moment: datetime, limit_days: float) ->
     """Economies whose current export (country_code, delivery_id, exported_at) is older than the limit at ``moment``."""
     age = (F.unix_micros(F.lit(moment).cast("timestamp")) - F.unix_micros("exported_at")) / F.lit(86_400_000_000.0)
     return current.select("country_code", "delivery_id", "exported_at", age.alias("age_days")).filter(F.col("age_days") > limit_days)
+
+
+def series_sketches(staged: DataFrame, deliveries: DataFrame, precision: int = 14) -> DataFrame:
+    """For each delivery with coded lines, a mergeable sketch of its distinct series (standard error about 0.8 % at 14)."""
+    sketch = F.hll_sketch_agg("series_code", precision).alias("series")
+    each = staged.filter(F.col("series_code").isNotNull()).groupBy("country_code", "delivery_id").agg(sketch)
+    return each.join(deliveries.select("delivery_id", "exported_at"), "delivery_id")
+
+
+def rolling_distinct_series(sketches: DataFrame, months: int = 12) -> DataFrame:
+    """Per economy and month with a delivery: deliveries and about how many distinct series in the ``months`` up to it.
+
+    Each delivery's sketch is merged once into its month, and each month's into the months whose span holds it.
+    """
+    month = F.trunc("exported_at", "month").alias("month")
+    by_month = sketches.groupBy("country_code", month).agg(F.count(F.lit(1)).alias("deliveries"), F.hll_union_agg("series").alias("series"))
+    spans = by_month.select(
+        "country_code", F.explode(F.transform(F.sequence(F.lit(0), F.lit(months - 1)), lambda k: F.add_months("month", k))).alias("month"), "deliveries", "series"
+    )
+    found = spans.groupBy("country_code", "month").agg(
+        F.sum("deliveries").alias("deliveries"), F.hll_sketch_estimate(F.hll_union_agg("series")).cast("double").alias("approx_series")
+    )
+    return found.join(by_month.select("country_code", "month"), ["country_code", "month"], "left_semi")

@@ -181,3 +181,48 @@ def overrides_by_source(feed: DataFrame) -> DataFrame:
         (overridden / F.count(F.lit(1))).alias("overridden_share"),
         F.median("_days").alias("median_days"),
     )
+
+
+def undone_corrections(latest: DataFrame, current: DataFrame, values: DataFrame) -> DataFrame:
+    """Latest corrections that an export made since overrides with another value.
+
+    ``current`` is one row per economy (country_code, delivery_id, exported_at), ``values`` the current value of each cell.
+    """
+    over = latest.join(current, "country_code").filter(F.col("exported_at") >= F.col("revised_at"))
+    now = values.select(*CELL, F.col("value").alias("current_value"), F.lit(True).alias("in_export"))
+    return over.join(now, list(CELL), "left").filter(~F.col("value").eqNullSafe(F.col("current_value"))).select(
+        *CELL,
+        "revision_id",
+        "revised_at",
+        F.col("value").alias("corrected_value"),
+        "delivery_id",
+        F.coalesce("in_export", F.lit(False)).alias("in_export"),
+        "current_value",
+    )
+
+
+def bursts(feed: DataFrame, gap_hours: int) -> DataFrame:
+    """Per source and economy, runs of corrections with at most ``gap_hours`` between neighbours. ``feed`` must be deduplicated.
+
+    Corrections are first merged into sessions by day, in which a busy source is spread over
+    many tasks; only days are then put in order.
+    """
+    group, gap = ["source", "country_code"], gap_hours * 3_600_000_000
+    coded = with_cell_key(feed).withColumn("_day", F.to_date("revised_at"))
+    return _runs(_runs(coded, [*group, "_day"], gap, first=True), group, gap, first=False)
+
+
+def _runs(rows: DataFrame, group: list[str], gap: int, first: bool) -> DataFrame:
+    start, end = ("revised_at", "revised_at") if first else ("started_at", "ended_at")
+    cell = F.struct("series_code", "year")
+    order = Window.partitionBy(*group).orderBy(start, end)
+    breaks = F.unix_micros(start) - F.unix_micros(F.lag(end).over(order)) > gap
+    numbered = rows.withColumn("_new", F.coalesce(breaks, F.lit(True)).cast("int")).withColumn("_run", F.sum("_new").over(order))
+    cells = F.collect_set(cell) if first else F.array_distinct(F.flatten(F.collect_list("_cells")))
+    found = numbered.groupBy(*group, "_run").agg(
+        F.min(start).alias("started_at"),
+        F.max(end).alias("ended_at"),
+        (F.count(F.lit(1)) if first else F.sum("revisions")).alias("revisions"),
+        cells.alias("_cells"),
+    )
+    return found if first else found.select(*group, "started_at", "ended_at", "revisions", F.size("_cells").cast("bigint").alias("cells"))

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmart.operators import catalog as ops
-from seriesmart.operators import history
+from seriesmart.operators import history, upkeep
 from seriesmart.operators.graph import connected_components
-from seriesmart.operators.staging import current_deliveries
-from seriesmart.plans.staging import staged_lines, store_for
+from seriesmart.operators.staging import current_deliveries, stage_lines
+from seriesmart.plans.staging import bad_lines, current_staging, load_report, staged_lines, store_for
 from seriesmart.session import checkpoint_dir
 from seriesmart.sources.store import MartStore
 from seriesmart.sources.tables import Tables
@@ -62,10 +62,11 @@ def delivery_freshness_by_economy(spark: SparkSession, source_dir: str) -> DataF
 
 
 def scd2_series_history(spark: SparkSession, source_dir: str, store: MartStore | None = None) -> DataFrame:
-    """Write the version history of every delivered value across exports and return it."""
+    """Merge new deliveries into the stored version history of every delivered value, and return the history."""
     store = store or store_for(spark, source_dir)
     t = Tables(spark, source_dir)
-    return store.write(history.value_history(staged_lines(spark, source_dir), t.deliveries), "mart", "series_value_history")
+    upkeep.merge_history(store, t.series_wide, t.deliveries)
+    return upkeep.history_tables(store).rows(upkeep.VERSIONS)
 
 
 def delivery_diff_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -84,3 +85,54 @@ def stale_staging_economies(
 def label_grammar_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Catalog labels that break the label grammar, with the rule broken."""
     return ops.grammar_violations(Tables(spark, source_dir).series_catalog)
+
+
+def recover_missing_series_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The catalog code, where there is just one, of each current line that was delivered without a code."""
+    return ops.recovered_codes(current_staging(spark, source_dir), Tables(spark, source_dir).series_catalog)
+
+
+def sender_feedback_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Everything wrong with each economy's current export, in one list to send back to its sender."""
+    t = Tables(spark, source_dir)
+    current = current_deliveries(t.deliveries)
+    files = t.deliveries.join(current.select("delivery_id"), "delivery_id", "left_semi")
+    checkpoint_dir(spark)
+    staged = stage_lines(t.series_wide, files).checkpoint()
+    key = ["country_code", "delivery_id"]
+    counted = load_report(t.series_wide, files, staged).filter("count_mismatch").join(current.select(*key), "delivery_id")
+    counted = counted.select(*key, F.lit(None).cast("int").alias("line_no"), F.lit("line_count").alias("problem"), F.lit(None).cast("string").alias("series_code"))
+    codes = t.series_wide.select("delivery_id", "line_no", "series_code").distinct()
+    unusable = bad_lines(t.series_wide, files).join(codes, ["delivery_id", "line_no"]).join(current.select(*key), "delivery_id")
+    unusable = unusable.select(*key, "line_no", F.col("reason").alias("problem"), "series_code")
+    return counted.union(unusable).union(ops.line_problems(staged, t.series_catalog))
+
+
+def frequent_keyword_sets(spark: SparkSession, source_dir: str, least_share: float = 0.005) -> DataFrame:
+    """Keywords that the catalog often uses together, for building its search filters."""
+    return ops.frequent_keywords(Tables(spark, source_dir).series_catalog, least_share)
+
+
+PHRASES = ("mobile money account", "Emergency funds from family", "school fees in cash")
+
+
+def search_series_catalog(
+    spark: SparkSession, source_dir: str, phrases: tuple[str, ...] = PHRASES, store: MartStore | None = None
+) -> DataFrame:
+    """Index the catalog's words, and return the ten series that best match each phrase by label and definition.
+
+    The stored index is sorted by word, so a search reads only the file parts that may hold its words.
+    """
+    store = store or store_for(spark, source_dir)
+    catalog = Tables(spark, source_dir).series_catalog
+    index = store.write(ops.word_postings(catalog).repartitionByRange("word", "series_code").sortWithinPartitions("word"), "idx", "catalog_words")
+    words = index.agg(F.sum("times").alias("words"))
+    totals = catalog.agg(F.count(F.lit(1)).alias("series")).crossJoin(words).select("series", (F.col("words") / F.col("series")).alias("mean_length"))
+    return ops.search(index, totals, list(phrases))
+
+
+def series_delivered_per_rolling_year(spark: SparkSession, source_dir: str, store: MartStore | None = None) -> DataFrame:
+    """Store a sketch of each delivery's series, and estimate from these how many each economy delivered in the year up to each month."""
+    store = store or store_for(spark, source_dir)
+    sketches = history.series_sketches(staged_lines(spark, source_dir), Tables(spark, source_dir).deliveries)
+    return history.rolling_distinct_series(store.write(sketches, "hist", "series_sketches"))

@@ -11,7 +11,9 @@ from seriesmart import spec
 from seriesmart.functions.labels import label_attribute_columns
 from seriesmart.operators import revisions as ops
 from seriesmart.operators import staging as staging_ops
-from seriesmart.plans.staging import store_for
+from seriesmart.operators.history import value_history
+from seriesmart.operators.upkeep import values_in_force
+from seriesmart.plans.staging import staged_lines, store_for
 from seriesmart.sources.store import MartStore
 from seriesmart.sources.tables import Tables
 
@@ -125,3 +127,27 @@ def publish_corrected_indicators(spark: SparkSession, source_dir: str, store: Ma
         "indicator", "response_type", *spec.FACETS, "measurement_description", "year", "value", "origin",
     )
     return store.write(flat, "mart", "corrected_indicators")
+
+
+def correction_audit_trail(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every correction, the delivered value in force when it was made, and the size of the change."""
+    t = Tables(spark, source_dir)
+    history = value_history(staged_lines(spark, source_dir), t.deliveries)
+    feed = ops.with_cell_key(deduped_feed(spark, source_dir)).select("revision_id", *ops.CELL, "revised_at", "value")
+    found = values_in_force(feed, "revised_at", history, ops.CELL)
+    old, new = F.col("in_force.value"), F.col("value")
+    return found.select(
+        "revision_id", *ops.CELL, "revised_at", "in_force.delivery_id", old.alias("delivered_value"), new.alias("new_value"), (new - old).alias("change")
+    )
+
+
+def corrections_undone_by_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Corrections that a newer export has silently undone, for asking the sender to adopt them."""
+    latest = ops.latest_per_cell(deduped_feed(spark, source_dir))
+    current = staging_ops.current_deliveries(Tables(spark, source_dir).deliveries)
+    return ops.undone_corrections(latest, current, current_values(spark, source_dir))
+
+
+def correction_bursts(spark: SparkSession, source_dir: str, gap_hours: int = 24) -> DataFrame:
+    """Unbroken runs in which one source corrects one economy, with at most ``gap_hours`` between two corrections."""
+    return ops.bursts(deduped_feed(spark, source_dir), gap_hours)

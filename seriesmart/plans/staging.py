@@ -3,35 +3,25 @@
 from __future__ import annotations
 
 import logging
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from seriesmart import spec
 from seriesmart.functions.cells import is_missing_text, normalize_code, parse_number
 from seriesmart.operators import staging as ops
 from seriesmart.session import mart_root
+from seriesmart.sources.economy_tables import EconomyTables
 from seriesmart.sources.files import load_deliveries, select_reader
 from seriesmart.sources.store import MartStore
 from seriesmart.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
-# Current lines and current deliveries of each merge, kept side by side by version.
+# Current lines, and the delivery of each economy that they belong to.
 CURRENT_LINES = ("stg", "current_lines")
 CURRENT_DELIVERY = ("stg", "current_delivery")
 
-POINTER_SCHEMA = T.StructType(
-    [
-        T.StructField("country_code", T.StringType()),
-        T.StructField("delivery_id", T.LongType()),
-        T.StructField("exported_at", T.TimestampType()),
-        T.StructField("version", T.StringType()),
-    ]
-)
-
 
 def store_for(spark: SparkSession, source_dir: str) -> MartStore:
     return MartStore(spark, mart_root(spark, source_dir))
@@ -139,52 +129,45 @@ def quarantine_bad_lines(spark: SparkSession, source_dir: str, store: MartStore
     return store.write(bad_lines(t.series_wide, t.deliveries), "stg", "quarantined_lines")
 
 
-def read_pointer(store: MartStore) -> DataFrame:
-    """Per economy its current delivery over all merges, and the version that holds its newest lines."""
-    merges = store.read_versions(*CURRENT_DELIVERY, store.versions(*CURRENT_DELIVERY), POINTER_SCHEMA)
-    best = F.max(F.struct("exported_at", "delivery_id", "version")).alias("best")
-    return merges.groupBy("country_code").agg(best).select("country_code", "best.delivery_id", "best.exported_at", "best.version")
+def current_tables(store: MartStore) -> EconomyTables:
+    """Current staging: the lines of each economy's current delivery."""
+    return EconomyTables(store, CURRENT_DELIVERY, "delivery_id bigint, exported_at timestamp", {CURRENT_LINES: spec.STAGING_SCHEMA})
 
 
 def read_current_staging(store: MartStore) -> DataFrame:
-    """Current staging: the newest lines of each economy's current delivery.
+    """Current staging as merged last. Later merges do not change the result."""
+    return current_tables(store).rows(CURRENT_LINES)
 
-    Only versions that some economy still needs are read. Later merges do not change the result.
-    """
-    pointer = read_pointer(store)
-    used = sorted(r.version for r in pointer.select("version").distinct().collect())
-    parts = [
-        ops.current_lines(
-            store.read_versions(*CURRENT_LINES, [version], spec.STAGING_SCHEMA), pointer.filter(F.col("version") == version)
-        )
-        for version in used
-    ]
-    return reduce(DataFrame.unionAll, parts) if parts else store.spark.createDataFrame([], spec.STAGING_SCHEMA)
-
-
-def merge_current_staging(store: MartStore, staged_batch: DataFrame, batch_current: DataFrame) -> DataFrame:
+
+def merge_current_staging(
+    store: MartStore, staged_batch: DataFrame, batch_current: DataFrame, all_economies: bool = False
+) -> DataFrame:
     """Merge staged lines of a batch of deliveries into the current staging table.
 
     ``batch_current`` holds the batch's best supported delivery per economy
     (country_code, delivery_id, exported_at). The rows of every economy in the batch are
     replaced, also if its delivery is known already and only its lines were corrected; a
-    late, older export changes nothing. A merge adds its lines first and then names its
-    deliveries, so one that fails midway changes nothing and can be run again.
+    late, older export changes nothing. With ``all_economies`` the batch is the whole input:
+    what was merged before counts no more, so deliveries that were deleted or corrected since
+    leave no trace. A merge that fails midway changes nothing and can be run again.
     """
-    version = store.new_version()
-    rows = ops.current_lines(staged_batch, batch_current).select(*spec.STAGING_COLUMNS)
-    store.add_version(rows, *CURRENT_LINES, version)
+    tables, version = current_tables(store), store.new_version()
     named = batch_current.select("country_code", "delivery_id", "exported_at", F.lit(version).alias("version"))
-    store.add_version(named, *CURRENT_DELIVERY, version)
+    if not all_economies:
+        tables.compact()
+        best = F.max(F.struct("exported_at", "delivery_id", "version")).alias("best")
+        named = tables.state().unionByName(named).groupBy("country_code").agg(best).select("country_code", "best.*")
+    tables.add(ops.current_lines(staged_batch, named.filter(F.col("version") == version)), CURRENT_LINES, version)
+    tables.publish(named, version)
     return read_current_staging(store)
 
 
 def upsert_current_staging(spark: SparkSession, source_dir: str, store: MartStore | None = None) -> DataFrame:
-    """Merge all supported deliveries into the current staging table; newest export per economy wins."""
+    """Bring the current staging table in line with the input; newest supported export per economy wins."""
     store = store or store_for(spark, source_dir)
     t = Tables(spark, source_dir)
     current = ops.current_deliveries(t.deliveries)
-    return merge_current_staging(store, ops.stage_current_lines(t.series_wide, t.deliveries, current), current)
+    return merge_current_staging(store, ops.stage_current_lines(t.series_wide, t.deliveries, current), current, all_economies=True)
 
 
 def current_staging(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -506,6 +506,69 @@ SELECT CAST(revised_at AS DATE) AS day, source,
 FROM marked GROUP BY 1, 2"""
 
 
+CODE = "upper(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'))"
+
+UNIQUE_REVISIONS = f"""revisions AS (
+  SELECT DISTINCT ON (revision_id) * REPLACE ({CODE.format(c='country_code')} AS country_code) FROM series_revisions ORDER BY revision_id
+)"""
+
+CORRECTION_AUDIT_TRAIL = f"""WITH history AS ({SCD2_SERIES_HISTORY}), {UNIQUE_REVISIONS}
+SELECT r.revision_id, r.country_code, r.series_code, r.year, r.revised_at, h.delivery_id, h.value AS delivered_value,
+       r.value AS new_value, r.value - h.value AS change
+FROM revisions r LEFT JOIN history h ON h.country_code = r.country_code AND h.series_code = r.series_code AND h.year = r.year
+ AND h.valid_from <= r.revised_at AND (h.valid_to > r.revised_at OR h.valid_to IS NULL)"""
+
+CORRECTIONS_UNDONE_BY_EXPORTS = f"""WITH latest AS ({LATEST_REVISION_PER_CELL}), now AS ({MERGE_REVISIONS_INTO_CURRENT_VALUES}), {CURRENT}
+SELECT l.country_code, l.series_code, l.year, l.revision_id, l.revised_at, l.value AS corrected_value, c.delivery_id,
+       n.country_code IS NOT NULL AS in_export, n.value AS current_value
+FROM latest l JOIN current_delivery c ON c.country_code = l.country_code AND c.exported_at >= l.revised_at
+LEFT JOIN now n ON n.country_code = l.country_code AND n.series_code = l.series_code AND n.year = l.year
+WHERE n.value IS DISTINCT FROM l.value"""
+
+CORRECTION_BURSTS = f"""WITH {UNIQUE_REVISIONS},
+marked AS (
+  SELECT *, coalesce(revised_at - lag(revised_at) OVER w > INTERVAL 24 HOUR, true) AS starts
+  FROM revisions WINDOW w AS (PARTITION BY source, country_code ORDER BY revised_at, revision_id)),
+numbered AS (SELECT *, sum(starts::INT) OVER (PARTITION BY source, country_code ORDER BY revised_at, revision_id) AS burst FROM marked)
+SELECT source, country_code, min(revised_at) AS started_at, max(revised_at) AS ended_at, count(*) AS revisions, count(DISTINCT (series_code, year)) AS cells
+FROM numbered GROUP BY source, country_code, burst"""
+
+RECOVER_MISSING_SERIES_CODES = f"""WITH {CURRENT},
+named AS (SELECT {NAME_NORMAL.format(c='series_name')} AS form, count(*) AS n, min(series_code) AS code FROM series_catalog GROUP BY 1)
+SELECT s.delivery_id, s.line_no, s.series_name, coalesce(n.n, 0) AS candidates, CASE WHEN n.n = 1 THEN n.code END AS series_code
+FROM current_staged s LEFT JOIN named n ON n.form = {NAME_NORMAL.format(c='s.series_name')} WHERE s.series_code IS NULL"""
+
+SENDER_FEEDBACK_REPORT = f"""WITH loaded AS ({DELIVERY_LOAD_REPORT}), bad AS ({QUARANTINE_BAD_LINES}), {CURRENT},
+sent AS (SELECT *, max(line_no) OVER (PARTITION BY delivery_id, series_code) AS last_line, {MEASUREMENT.format(l='series_name')} AS unit FROM current_staged),
+found AS (
+  SELECT c.country_code, delivery_id, NULL AS line_no, 'line_count' AS problem, NULL AS series_code
+  FROM loaded JOIN current_delivery c USING (delivery_id) WHERE count_mismatch
+  UNION ALL SELECT DISTINCT c.country_code, b.delivery_id, b.line_no, b.reason, w.series_code
+  FROM bad b JOIN current_delivery c USING (delivery_id) JOIN series_wide w ON w.delivery_id = b.delivery_id AND w.line_no = b.line_no
+  UNION ALL SELECT country_code, delivery_id, line_no, 'no_code', series_code FROM sent WHERE series_code IS NULL
+  UNION ALL SELECT country_code, delivery_id, line_no, 'unknown_code', series_code FROM sent
+  WHERE series_code IS NOT NULL AND series_code NOT IN (SELECT series_code FROM series_catalog)
+  UNION ALL SELECT country_code, delivery_id, line_no, 'repeated_code', series_code FROM sent WHERE series_code IS NOT NULL AND line_no < last_line
+  UNION ALL SELECT country_code, delivery_id, line_no, 'out_of_range', series_code FROM sent
+  WHERE starts_with(unit, '%') AND (least({', '.join(f'y{y}' for y in YEARS)}) < 0 OR greatest({', '.join(f'y{y}' for y in YEARS)}) > 100))
+SELECT * FROM found"""
+
+SEARCH_SERIES_CATALOG = """WITH phrases AS (SELECT unnest(['mobile money account', 'Emergency funds from family', 'school fees in cash']) AS phrase),
+asked AS (SELECT DISTINCT phrase, lower(unnest(regexp_extract_all(phrase, '[\\p{L}\\p{Nd}]+'))) AS word FROM phrases),
+texts AS (SELECT series_code, list_transform(regexp_extract_all(series_name || ' ' || coalesce(definition, ''), '[\\p{L}\\p{Nd}]+'), lambda w: lower(w)) AS words
+          FROM series_catalog),
+totals AS (SELECT count(*) AS series, avg(len(words)) AS mean_length FROM texts),
+each AS (SELECT series_code, len(words) AS length, unnest(words) AS word FROM texts),
+found AS (SELECT word, series_code, length, count(*) AS f FROM each GROUP BY word, series_code, length),
+counted AS (SELECT *, count(*) OVER (PARTITION BY word) AS n FROM found),
+scored AS (
+  SELECT phrase, series_code,
+         round(sum(ln(1 + (series - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * length / mean_length))), 6) AS score
+  FROM asked JOIN counted USING (word), totals GROUP BY phrase, series_code)
+SELECT phrase, row_number() OVER (PARTITION BY phrase ORDER BY score DESC, series_code) AS position, series_code, score FROM scored
+QUALIFY position <= 10"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL stating its result."""
     return {
@@ -561,4 +624,10 @@ def reference_queries() -> dict[str, str]:
         "delivery_freshness_by_economy": DELIVERY_FRESHNESS_BY_ECONOMY,
         "scd2_series_history": SCD2_SERIES_HISTORY,
         "delivery_diff_report": DELIVERY_DIFF_REPORT,
+        "correction_audit_trail": CORRECTION_AUDIT_TRAIL,
+        "corrections_undone_by_exports": CORRECTIONS_UNDONE_BY_EXPORTS,
+        "correction_bursts": CORRECTION_BURSTS,
+        "recover_missing_series_codes": RECOVER_MISSING_SERIES_CODES,
+        "sender_feedback_report": SENDER_FEEDBACK_REPORT,
+        "search_series_catalog": SEARCH_SERIES_CATALOG,
     }

@@ -63,6 +63,12 @@ JOBS = {
     "delivery_freshness_by_economy": catalog.delivery_freshness_by_economy,
     "scd2_series_history": catalog.scd2_series_history,
     "delivery_diff_report": catalog.delivery_diff_report,
+    "correction_audit_trail": revisions.correction_audit_trail,
+    "corrections_undone_by_exports": revisions.corrections_undone_by_exports,
+    "correction_bursts": revisions.correction_bursts,
+    "recover_missing_series_codes": catalog.recover_missing_series_codes,
+    "sender_feedback_report": catalog.sender_feedback_report,
+    "search_series_catalog": catalog.search_series_catalog,
 }
 
 SOURCES = ("sf0.01", "odd")
