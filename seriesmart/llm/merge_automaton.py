@@ -33,6 +33,9 @@ from seriesmart.llm.words import text_slices
 #: The byte-level vocabulary's rule for cutting a text into words.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: So many words of one length advance together; fewer go one by one.
+FEW_WORDS = 64
+
 
 def byte_letters() -> dict[str, int]:
     """The byte that each printable character of a byte-level vocabulary stands for."""
@@ -119,6 +122,9 @@ class AutomatonEncoder(TextEncoder):
         self.label_sizes = np.array([len(x) for x in labels], np.int64)
         self.label_bytes = np.frombuffer(b"".join(labels), np.uint8)
         self.label_starts = np.cumsum(self.label_sizes) - self.label_sizes
+        self.sizes = self.label_sizes.tolist()
+        tables = (self.automaton.state, self.automaton.arc, self.row, self.token, self.step, self.automaton.open)
+        self.plain = [memoryview(np.ascontiguousarray(table)) for table in tables]
         self.words = regex.compile(WORDS)
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
@@ -171,15 +177,40 @@ class AutomatonEncoder(TextEncoder):
         order = np.argsort(rows, kind="stable")
         return np.bincount(rows, minlength=count), np.concatenate([*found[::-1], np.zeros(0, np.int64)])[order]
 
+    def _follow_one(self, letters: bytes) -> list[int]:
+        """Tokens of one word, the same way step by step: faster where few words share a length, as long ones do."""
+        state, arc, row, token, step, is_open = self.plain
+        last = [-1] * (len(letters) + 1)
+        for start in range(len(letters)):
+            if start and last[start] < 0:
+                continue
+            at, node = (state[last[start]] if start else 0), 1
+            for end in range(start, len(letters)):
+                node = step[row[node], letters[end]]
+                if not node:
+                    break
+                found = token[node]
+                if found >= 0 and is_open[arc[found], at >> 3] >> (at & 7) & 1:
+                    last[end + 1] = found
+        tokens, end = [], len(letters)
+        while end:
+            tokens.append(last[end])
+            end -= self.sizes[last[end]]
+        return tokens[::-1]
+
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         data = [w.encode() for w in words]
         sizes = np.fromiter(map(len, data), np.int64, len(data))
         letters, starts = np.frombuffer(b"".join(data), np.uint8), np.cumsum(sizes) - sizes
         counts, parts, order = np.zeros(len(data), np.int64), [], np.argsort(sizes, kind="stable")
         for group in np.split(order, np.flatnonzero(np.diff(sizes[order])) + 1):
-            if len(group):
+            if len(group) >= FEW_WORDS:
                 counts[group], flat = self._follow(letters[starts[group][:, None] + np.arange(sizes[group[0]])])
                 parts.append(flat)
+            elif len(group):
+                found = [self._follow_one(data[i]) for i in group]
+                counts[group] = list(map(len, found))
+                parts += [np.array(tokens, np.int64) for tokens in found]
         flat = np.concatenate([*parts, np.zeros(0, np.int64)])
         begin = np.zeros(len(data), np.int64)
         begin[order] = np.cumsum(counts[order]) - counts[order]

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmart.llm.storage import saved
+from seriesmart.llm.merge_automaton import AutomatonEncoder
 from seriesmart.llm.token_ids import text_encoder
 from seriesmart.llm.words import text_slices
 
@@ -125,7 +126,7 @@ def document_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     """Token pieces of every text with their ids: full sequences, then the rest with the end id."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer_path)
+        encoder = text_encoder(tokenizer_path, AutomatonEncoder)
         for batch in text_slices(batches):
             offsets, ids = encoder.encode(batch.column("text"))
             offsets = np.asarray(offsets, np.int64)

@@ -36,12 +36,16 @@ from seriesmart.llm.words import row_sums, text_slices
 
 #: A pair of ids as one number: the first side's id above so many bits, the second side's below.
 SIDE_BITS = 20
+#: Pieces that each side remembers; a task holds both sides.
+KEPT_PIECES = 200_000
 _CODEC = pa.Codec("zstd", compression_level=1)
 
 
 class LiteralEncoder(TextEncoder):
     """Byte-level ids in which the names of special tokens are ordinary text, with the bytes of every id."""
 
+    kept_pieces = KEPT_PIECES
+
     def _open(self, path: str) -> None:
         super()._open(path)
         self.tokenizer.encode_special_tokens = True
@@ -53,6 +57,7 @@ class LiteralEncoder(TextEncoder):
 class PieceEncoder(TextEncoder):
     """Ids of a sentence-piece model for texts that start with the space which the model adds itself."""
 
+    kept_pieces = KEPT_PIECES
     whole = r"[ ▁][ ▁]|[ ▁]\z"
 
     def _open(self, path: str) -> None:

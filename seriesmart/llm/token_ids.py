@@ -34,6 +34,7 @@ class TextEncoder:
 
     #: Texts in which this pattern occurs are encoded whole.
     whole = _WHOLE
+    kept_pieces = KEPT_PIECES
 
     def __init__(self, path: str):
         self._open(path)
@@ -59,7 +60,7 @@ class TextEncoder:
         counts, flat = self._encode_pieces([pieces[i] for i in new])
         place[new] = len(self.counts) + np.arange(len(new))
         counts, flat = np.concatenate((self.counts, counts)), np.concatenate((self.flat, flat))
-        if len(self.known) < KEPT_PIECES:
+        if len(self.known) < self.kept_pieces:
             self.known.update(zip([pieces[i] for i in new], place[new].tolist(), strict=True))
             self.counts, self.flat = counts, flat
         return flat, (np.cumsum(counts) - counts)[place], counts[place]

@@ -1,6 +1,7 @@
 """Token ids, token files, packing, sharding and vector search."""
 
 import random
+import time
 import zlib
 
 import numpy as np
@@ -31,6 +32,15 @@ def test_ids_equal_the_tokenizer(kind, name, tokenizer, odd_texts):
             assert encoder.decode(ids[a:b]).decode() == (text or "")
 
 
+def test_very_long_words_take_seconds(tokenizer):
+    plain, encoder = Tokenizer.from_file(tokenizer("byte_bpe_50k.json")), merge_automaton.AutomatonEncoder(tokenizer("byte_bpe_50k.json"))
+    texts, start = ["=" * 20_001, "x" * 300_000, "ab" * 5_000, "é" * 3_000], time.monotonic()
+    offsets, ids = encoder.encode(pa.array(texts))
+    assert time.monotonic() - start < 30
+    for text, a, b in zip(texts, offsets[:-1], offsets[1:], strict=True):
+        assert ids[a:b].tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_coded_blocks_round_trip():
     rng = np.random.default_rng(0)
     blocks = np.vstack([rng.integers(0, 65536, (5, 700)), np.zeros((2, 700)), np.tile(np.arange(4), (3, 175)), np.full((1, 700), 65535)])
