@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -336,3 +338,36 @@ def linear_trend(cv: DataFrame, at_year: int = 2017) -> DataFrame:
     level = F.col("_my") + F.col("slope") * (F.lit(at_year) - F.col("_mx"))
     # Current values hold one cell per (economy, series, year), so points are distinct years.
     return fit.filter(F.col("points") >= 2).select(*PAIR, "points", "slope", level.alias(f"level_{at_year}"))
+
+
+def undominated(rows: DataFrame, group: str, measures: list[str], blocks: int = 64) -> DataFrame:
+    """Rows that no other row of their group beats: as high in all ``measures`` and higher in one.
+
+    Each block of a group first drops what is beaten inside it, so that only few rows of each
+    block meet in the end. Rows that are equal in all measures stay or go together.
+    """
+
+    def keep(part: pd.DataFrame) -> pd.DataFrame:
+        values = part[measures].to_numpy(float)
+        best, kept = np.zeros((0, len(measures))), []
+        for i in np.lexsort(-values.T[::-1]):  # a row can only be beaten by one that comes before it
+            ahead = best[(best >= values[i]).all(axis=1)]
+            if not (ahead > values[i]).any():
+                kept.append(i)
+                best = np.vstack([best, values[i]])
+        return part.iloc[kept]
+
+    block = F.pmod(F.xxhash64(*rows.columns), F.lit(blocks))
+    local = rows.withColumn("_block", block).groupBy(group, "_block").applyInPandas(keep, rows.withColumn("_block", block).schema)
+    return local.drop("_block").groupBy(group).applyInPandas(keep, rows.schema)
+
+
+def improvement_candidates(values: DataFrame, catalog: DataFrame, economies: DataFrame, before: int, after: int) -> DataFrame:
+    """Level, gain and population of each economy's percentage series with values from 0 to 100 in both years."""
+    series = catalog.filter(F.col("unit").startswith("%")).select("series_code", "topic")
+    people = economies.filter(~F.col("is_aggregate") & (F.col("adult_population") > 0)).select("country_code", F.col("adult_population").alias("population"))
+    in_year = lambda year: F.max(F.when(F.col("year") == year, F.col("value")))
+    both = values.filter(F.col("year").isin(before, after) & F.col("value").between(0, 100)).groupBy("country_code", "series_code")
+    both = both.agg(in_year(before).alias("_old"), in_year(after).alias("level")).filter(F.col("_old").isNotNull() & F.col("level").isNotNull())
+    found = both.join(series, "series_code").join(people, "country_code")
+    return found.select("topic", "country_code", "series_code", "level", (F.col("level") - F.col("_old")).alias("gain"), "population")

@@ -121,3 +121,10 @@ def wave_to_wave_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
 def linear_trend_per_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """Least-squares trend per economy and series, with the fitted 2017 level."""
     return ops.linear_trend(current_values(spark, source_dir))
+
+
+def standout_improvements_by_topic(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per topic, the economies' series that no other beats in level, gain since 2017 and people covered together."""
+    t = Tables(spark, source_dir)
+    candidates = ops.improvement_candidates(current_values(spark, source_dir), t.series_catalog, t.economies, 2017, 2022)
+    return ops.undominated(candidates, "topic", ["level", "gain", "population"])

@@ -569,6 +569,17 @@ SELECT phrase, row_number() OVER (PARTITION BY phrase ORDER BY score DESC, serie
 QUALIFY position <= 10"""
 
 
+STANDOUT_IMPROVEMENTS_BY_TOPIC = f"""WITH {CURRENT_VALUES},
+pairs AS (
+  SELECT s.topic, b.country_code, b.series_code, b.value AS level, b.value - a.value AS gain, e.adult_population AS population
+  FROM cv a JOIN cv b USING (country_code, series_code) JOIN series_catalog s USING (series_code) JOIN economies e USING (country_code)
+  WHERE a.year = 2017 AND b.year = 2022 AND a.value BETWEEN 0 AND 100 AND b.value BETWEEN 0 AND 100
+    AND starts_with(s.unit, '%') AND NOT e.is_aggregate AND e.adult_population > 0)
+SELECT * FROM pairs p WHERE NOT EXISTS (
+  SELECT 1 FROM pairs q WHERE q.topic IS NOT DISTINCT FROM p.topic AND q.level >= p.level AND q.gain >= p.gain AND q.population >= p.population
+    AND (q.level > p.level OR q.gain > p.gain OR q.population > p.population))"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL stating its result."""
     return {
@@ -624,6 +635,7 @@ def reference_queries() -> dict[str, str]:
         "delivery_freshness_by_economy": DELIVERY_FRESHNESS_BY_ECONOMY,
         "scd2_series_history": SCD2_SERIES_HISTORY,
         "delivery_diff_report": DELIVERY_DIFF_REPORT,
+        "standout_improvements_by_topic": STANDOUT_IMPROVEMENTS_BY_TOPIC,
         "correction_audit_trail": CORRECTION_AUDIT_TRAIL,
         "corrections_undone_by_exports": CORRECTIONS_UNDONE_BY_EXPORTS,
         "correction_bursts": CORRECTION_BURSTS,

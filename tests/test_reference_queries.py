@@ -63,6 +63,7 @@ JOBS = {
     "delivery_freshness_by_economy": catalog.delivery_freshness_by_economy,
     "scd2_series_history": catalog.scd2_series_history,
     "delivery_diff_report": catalog.delivery_diff_report,
+    "standout_improvements_by_topic": analysis.standout_improvements_by_topic,
     "correction_audit_trail": revisions.correction_audit_trail,
     "corrections_undone_by_exports": revisions.corrections_undone_by_exports,
     "correction_bursts": revisions.correction_bursts,
