@@ -8,7 +8,7 @@ so loads stay balanced while most documents keep their shard when shards are add
 Only the documents in each cell are counted on the driver (a table of fixed size); a
 document's rank within its cell then says which part of the cell's plan it falls into.
 
-Defined results: a null text counts as an empty one; a null id has a place of its own on the ring;
+Defined results: a null text counts as an empty one; a row without an id is placed by its text;
 repeated rows take a slot each; an empty table gives an empty result.
 """
 
@@ -62,17 +62,25 @@ def ring_plan(counts: dict[int, int], nodes: list[tuple[int, int]], room: list[i
 
 
 def shard_documents(docs: DataFrame, shards: int = 24, points: int = 128, slack: float = 0.0) -> DataFrame:
-    """Every row of ``docs`` with all its columns, its ``shard`` and its ``slot`` there."""
-    text = F.coalesce("text", F.lit(""))
-    cell = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - CELL_BITS).cast("int")
-    counts = {r.cell: r.n for r in docs.groupBy(cell.alias("cell")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    """Every row of ``docs`` with all its columns, its ``shard`` and its ``slot`` there.
+
+    Columns of ``docs`` that are called ``shard`` or ``slot`` themselves are replaced.
+    """
+    own = {name: f"_own{i}" for i, name in enumerate(docs.columns)}  # no column of docs can clash with those made here
+    doc_id, text = F.col(own["doc_id"]), F.coalesce(own["text"], F.lit(""))
+    place = F.when(doc_id.isNull(), F.xxhash64(text)).otherwise(F.xxhash64(doc_id))
+    rows = docs.toDF(*own.values()).withColumn("_cell", F.shiftrightunsigned(place, 64 - CELL_BITS).cast("int"))
+    counts = {r._cell: r.n for r in rows.groupBy("_cell").agg(F.count(F.lit(1)).alias("n")).collect()}
     plan = ring_plan(counts, ring_nodes(shards, points), bounds(sum(counts.values()), shards, slack))
     ranges = docs.sparkSession.createDataFrame(plan, "_cell int, _first bigint, _last bigint, shard int, _slot bigint")
-    in_order = Window.partitionBy("_cell").orderBy("doc_id", F.crc32(text.cast("binary")), F.octet_length(text))
+    in_order = Window.partitionBy("_cell").orderBy(doc_id, F.crc32(text.cast("binary")), F.octet_length(text))
     return (
-        docs.withColumn("_cell", cell)
-        .withColumn("_rank", F.row_number().over(in_order) - 1)
+        rows.withColumn("_rank", F.row_number().over(in_order) - 1)
         .join(ranges, "_cell")
         .filter((F.col("_rank") >= F.col("_first")) & (F.col("_rank") < F.col("_last")))
-        .select(*[docs[c] for c in docs.columns], "shard", (F.col("_slot") + F.col("_rank") - F.col("_first")).alias("slot"))
+        .select(
+            *[F.col(column).alias(name) for name, column in own.items() if name.lower() not in ("shard", "slot")],
+            "shard",
+            (F.col("_slot") + F.col("_rank") - F.col("_first")).alias("slot"),
+        )
     )

@@ -38,6 +38,8 @@ UNSEEN = frozenset("script style template noscript svg iframe object".split())
 PATH_SLOTS, NEAR_SLOTS, WORD_SLOTS = 192, 96, 512
 INPUTS = PATH_SLOTS + NEAR_SLOTS + WORD_SLOTS + 5
 HIDDEN = 24
+#: Blocks of a page that are described at a time.
+PIECE = 2048
 
 # Usual names of page parts, for composed layouts. A part is a path of elements, written tag.class.
 OTHER_PARTS = """nav/ul/li nav.menu/ul/li nav/div header header/div.logo header/nav/ul/li div.header/p div.nav/ul/li div.menu/ul/li
@@ -73,7 +75,7 @@ KINDS = {
 }
 
 
-@dataclass
+@dataclass(slots=True)
 class Block:
     """A run of text between block tags, with the names of the elements around it."""
 
@@ -93,12 +95,14 @@ class _Reader(HTMLParser):
         self.blocks: list[Block] = []
         self.open: list[tuple[str, str]] = []
         self.parts: list[str] = []
+        self.paths: dict[tuple[str, ...], tuple[str, ...]] = {}  # blocks of one path share it
         self.linked = self.unseen = self.links = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append(Block(tuple(names for tag, names in self.open if tag not in INLINE), text, min(self.linked, len(text))))
+            path = tuple(names for tag, names in self.open if tag not in INLINE)
+            self.blocks.append(Block(self.paths.setdefault(path, path), text, min(self.linked, len(text))))
         self.parts, self.linked = [], 0
 
     def close_to(self, place: int) -> None:
@@ -161,16 +165,21 @@ def block_vectors(blocks: list[Block]) -> np.ndarray:
     """Inputs of the network, one row a block."""
     out = np.zeros((len(blocks), INPUTS), np.float32)
     known: dict[tuple[str, ...], list[int]] = {}
+    slots: list[int] = []
+    counts = np.zeros(len(blocks), np.int64)
     for row, block in enumerate(blocks):
         if block.path not in known:
             near = " ".join(block.path[-2:]).split()
             known[block.path] = [_slot(n, PATH_SLOTS) for e in block.path for n in e.split()] + [PATH_SLOTS + _slot(n, NEAR_SLOTS) for n in near]
         out[row, known[block.path]] = 1
         words = block.text.lower().split(" ")
-        counts = np.bincount([_slot(word, WORD_SLOTS) for word in words], minlength=WORD_SLOTS)
-        out[row, PATH_SLOTS + NEAR_SLOTS : -5] = counts / np.sqrt(len(words))
-        size = len(block.text)
-        out[row, -5:] = np.log1p(size) / 8, block.linked / size, block.text[-1] in ".!?", len(words) > 8, 1
+        slots += [_slot(word, WORD_SLOTS) for word in words]
+        counts[row], size = len(words), len(block.text)
+        out[row, -5:] = size, block.linked / size, block.text[-1] in ".!?", len(words) > 8, 1
+    places = np.repeat(np.arange(len(blocks)) * WORD_SLOTS, counts) + np.array(slots, np.int64)
+    held = np.bincount(places, minlength=len(blocks) * WORD_SLOTS).reshape(-1, WORD_SLOTS)
+    out[:, PATH_SLOTS + NEAR_SLOTS : -5] = held / np.sqrt((held * held).sum(axis=1, keepdims=True))
+    out[:, -5] = np.log1p(out[:, -5]) / 8
     return out
 
 
@@ -241,6 +250,43 @@ def _chances(model: Labeller, inputs: np.ndarray, there: np.ndarray) -> tuple[np
     return _sigmoid(both @ model.out), both, [trace, back_trace]
 
 
+def page_chances(model: Labeller, pages: list[list[Block]]) -> list[np.ndarray]:
+    """Chance of every block of each page to be main text.
+
+    Both directions advance together, one from each end of a page. Blocks are described a piece
+    at a time and only one number a block is kept, so a page of any length fits in memory.
+    """
+    weights, out = np.stack(model.gates), model.out[:-1].reshape(2, 1, HIDDEN)
+    weights[..., : 3 * HIDDEN] /= 2  # a sigmoid is a tanh of half the input, so one tanh serves all gates
+    from_inputs, from_state = weights[:, :INPUTS], weights[:, INPUTS:].copy()
+    longest = max(map(len, pages))
+    scores = [np.full(len(page), model.out[-1]) for page in pages]
+    state = memory = np.zeros((2, len(pages), HIDDEN), np.float32)
+    for start in range(0, longest, PIECE):
+        steps = min(PIECE, longest - start)
+        driven = np.zeros((steps, 2, len(pages), 4 * HIDDEN), np.float32)
+        for k, page in enumerate(pages):
+            ahead, left = page[start : start + steps], max(len(page) - start, 0)
+            vectors = block_vectors(ahead)
+            driven[: len(ahead), 0, k] = vectors @ from_inputs[0]
+            if len(page) > steps:
+                vectors = block_vectors(page[max(left - steps, 0) : left])
+            driven[: len(ahead), 1, k] = (vectors @ from_inputs[1])[::-1]
+        states = np.empty((steps, 2, len(pages), HIDDEN), np.float32)
+        for t in range(steps):
+            bent = np.tanh(driven[t] + state @ from_state)
+            gates = bent[..., : 3 * HIDDEN] / 2 + 0.5
+            memory = gates[..., HIDDEN : 2 * HIDDEN] * memory + gates[..., :HIDDEN] * bent[..., 3 * HIDDEN :]
+            states[t] = state = gates[..., 2 * HIDDEN :] * np.tanh(memory)
+        said = (states * out).sum(axis=3)
+        for k, score in enumerate(scores):
+            left = max(len(score) - start, 0)
+            count = min(left, steps)
+            score[start : start + count] += said[:count, 0, k]
+            score[left - count : left] += said[:count, 1, k][::-1]
+    return [_sigmoid(score) for score in scores]
+
+
 def compose_page(rng: np.random.Generator, texts: list[str], others: dict[str, list[str]]) -> tuple[list[Block], list[bool]]:
     """A layout with its labels: other parts around, and now and then inside, the main text.
 
@@ -252,14 +298,19 @@ def compose_page(rng: np.random.Generator, texts: list[str], others: dict[str, l
 
     def text(longest: int, kind: str | None = None) -> str:
         words = pick(others.get(kind) or texts).split(" ")
-        start = rng.integers(len(words))
-        return " ".join(words[start : start + 1 + int(longest ** rng.random())])
+        start, count = rng.integers(len(words)), 1 + int(longest ** rng.random())
+        own = words[start : start + count]
+        if rng.random() < 0.15:  # some texts say the same again and again
+            own = (own[: 1 + rng.integers(12)] * count)[: 4 * count]
+        return " ".join(own)
 
     blocks, labels = [], []
 
     def add(path: tuple[str, ...], longest: int, main: bool) -> None:
         kind = None if main else part_kind(path)
-        if others.get(kind) and rng.random() < 0.1:
+        if main and named and others and rng.random() < 0.04:  # words of a menu can stand in a named article too
+            kind = pick(sorted(others))
+        elif others.get(kind) and rng.random() < 0.2:
             path = (root if rng.random() < 0.5 else outer) + names(pick(PLAIN_PARTS))
         for _ in range(1 if main else 1 + rng.integers(5)):
             own = text(longest, kind)
@@ -270,10 +321,16 @@ def compose_page(rng: np.random.Generator, texts: list[str], others: dict[str, l
         blocks.append(Block(("html", "head", "title"), text(12)))
         labels.append(False)
     root = outer + names(pick(MAIN_ROOTS))
+    named = any(element.split()[0] in ("article", "main") for element in root)
     for _ in range(rng.integers(5)):
         add(outer + names(pick(OTHER_PARTS)), pick([6, 40]), False)
-    for _ in range(1 + int(30 ** rng.random())):
+    refrain = rng.random() < 0.15  # some articles repeat whole blocks
+    for _ in range(1 + int((200 if rng.random() < 0.05 else 30) ** rng.random())):
         add(root + names(pick(MAIN_PARTS)), pick([10, 150]), True)
+        if refrain:
+            again = 1 + int(8 ** rng.random())
+            blocks += [blocks[-1]] * again
+            labels += [True] * again
         if rng.random() < 0.05:
             add(root + names(pick(INSIDE_MAIN)), pick([6, 60]), False)
     if rng.random() < 0.3:
@@ -327,16 +384,18 @@ def main_blocks(model: Labeller, pages: list[list[Block]]) -> list[list[str]]:
         while stop < len(order) and (stop + 1 - start) * len(pages[order[stop]]) <= 8000:
             stop += 1
         group = order[start:stop]
-        chances, _, _ = _chances(model, *_side_by_side([block_vectors(pages[k]) for k in group]))
-        for column, k in enumerate(group):
-            out[k] = [b.text for b, c in zip(pages[k], chances[:, column]) if c > 0.5]
+        for k, chances in zip(group, page_chances(model, [pages[k] for k in group]), strict=True):
+            out[k] = [b.text for b, c in zip(pages[k], chances, strict=True) if c > 0.5]
         start = stop
     return out
 
 
 def sample_texts(pages: DataFrame, most: int = 200) -> tuple[list[str], dict[str, list[str]]]:
     """Longer block texts of at most ``most`` pages, chosen by hash, and the texts of their other parts by kind."""
-    picked = pages.select("html").filter(F.length("html") > 0).orderBy(F.xxhash64("html"), "html").limit(most).collect()
+    hashed = pages.filter(F.length("html") > 0).select("html", F.xxhash64("html").alias("key"))
+    # Only keys are ranked, so that no more than the chosen pages reach the driver.
+    keys = [r.key for r in hashed.select("key").distinct().orderBy("key").limit(most).collect()]
+    picked = hashed.filter(F.col("key").isin(keys)).groupBy("key").agg(F.min("html").alias("html")).orderBy("key").collect()
     texts: list[str] = []
     others: dict[str, list[str]] = {}
     for block in (b for row in picked for b in page_blocks(row.html)):

@@ -158,6 +158,20 @@ def test_words_tell_a_notice_in_plain_markup(spark):
     assert page_text.main_blocks(model, [page_text.page_blocks(plain)]) == [story]
 
 
+def test_long_and_repetitive_articles_stay_whole(monkeypatch):
+    story = [words(i, 40).capitalize() + "." for i in range(30)]
+    model = page_text.fit_labeller(story)
+    menu = "<nav><ul>" + "<li><a href=/>Home</a></li>" * 5 + "</ul></nav>"
+    page = lambda parts: page_text.page_blocks(f"<body>{menu}<article>{''.join(f'<p>{x}</p>' for x in parts)}</article><footer>(c)</footer></body>")
+    articles = [story * 40, story[:1] * 300, [(words(1, 1) + " ") * 60] * 4, story[:1]]
+    pages = [page(parts) for parts in articles]
+    assert page_text.main_blocks(model, pages) == [[x.strip() for x in parts] for parts in articles]
+    whole = page_text.page_chances(model, pages)
+    monkeypatch.setattr(page_text, "PIECE", 7)
+    for one, other in zip(whole, page_text.page_chances(model, pages), strict=True):
+        assert np.allclose(one, other, atol=1e-5)
+
+
 def test_main_text_of_a_page(spark):
     story = [words(i, 40).capitalize() + "." for i in range(4)]
     page = (

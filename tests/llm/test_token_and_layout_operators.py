@@ -109,6 +109,37 @@ def test_shards_hold_whole_documents(spark):
     assert len({(r.shard, r.slot) for r in found}) == 5
 
 
+def test_shards_of_a_table_with_clashing_columns(spark):
+    rows = [(i if i % 3 else None, f"text {i}", i, -i, i, "x") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, Shard int, slot int, _cell int, `a.b` string")
+    found = hash_ring.shard_documents(docs, 7)
+    assert found.columns == ["doc_id", "text", "_cell", "a.b", "shard", "slot"]
+    placed = found.toPandas()
+    assert sorted(placed._cell) == list(range(300)) and (placed.text == "text " + placed._cell.astype(str)).all()
+    for _, slots in placed.groupby("shard").slot:
+        assert sorted(slots) == list(range(len(slots))) and len(slots) in (42, 43)
+
+
+def test_ring_places_rows_as_one_by_one():
+    rng = np.random.default_rng(2)
+    cells, shards = np.sort(rng.integers(0, 1 << hash_ring.CELL_BITS, 2000)), 5
+    nodes, room = hash_ring.ring_nodes(shards, 8), hash_ring.bounds(2000, shards, 0.1)
+    counts = {int(c): int(n) for c, n in zip(*np.unique(cells, return_counts=True), strict=True)}
+    plan = hash_ring.ring_plan(counts, nodes, room)
+    got = sorted((cell, shard) for cell, first, end, shard, _ in plan for _ in range(first, end))
+    left, expected, over = list(room), [], []
+    owner = lambda cell: next((k for k, (place, _) in enumerate(nodes) if place >= cell), 0)
+    for cell in cells.tolist():  # own shard first, then clockwise for those that found it full
+        shard = nodes[owner(cell)][1]
+        (expected if left[shard] else over).append((cell, shard))
+        left[shard] -= left[shard] > 0
+    for cell, _ in over:
+        at = next(k % len(nodes) for k in range(owner(cell), owner(cell) + len(nodes)) if left[nodes[k % len(nodes)][1]])
+        expected.append((cell, nodes[at][1]))
+        left[nodes[at][1]] -= 1
+    assert got == sorted(expected)
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(0)
     centres = rng.standard_normal((8, 16)) * 2
