@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seriesmart.operators import analysis as ops
+from seriesmart.operators.peers import closest_peers
+from seriesmart.operators.reconcile import reconcile_slices
 from seriesmart.plans.revisions import current_values
 from seriesmart.plans.staging import current_staging, staged_lines, store_for
 from seriesmart.plans.star import parse_long_observations
@@ -113,6 +115,17 @@ def totals_outside_slices(spark: SparkSession, source_dir: str, store: MartStore
     return ops.totals_outside_slices(_label_values(spark, source_dir, store))
 
 
+def reconcile_slices_with_totals(spark: SparkSession, source_dir: str, store: MartStore | None = None) -> DataFrame:
+    """Slices adjusted so that they agree with the published percentage of the whole, and totals that contradict them."""
+    return reconcile_slices(_label_values(spark, source_dir, store))
+
+
+def closest_peer_economies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each economy, the five others whose values are most like its own."""
+    t = Tables(spark, source_dir)
+    return closest_peers(current_values(spark, source_dir), t.economies, t.series_catalog)
+
+
 def wave_to_wave_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pearson correlation of 2017 and 2022 values across non-aggregate economies per series."""
     return ops.wave_correlation(current_values(spark, source_dir), Tables(spark, source_dir).economies)

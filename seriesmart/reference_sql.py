@@ -580,6 +580,19 @@ SELECT * FROM pairs p WHERE NOT EXISTS (
     AND (q.level > p.level OR q.gain > p.gain OR q.population > p.population))"""
 
 
+CLOSEST_PEER_ECONOMIES = f"""WITH {CURRENT_VALUES},
+cells AS (
+  SELECT country_code, series_code, year, value FROM cv
+  WHERE value BETWEEN 0 AND 100 AND country_code IN (SELECT country_code FROM members)
+    AND series_code IN (SELECT series_code FROM series_catalog WHERE starts_with(unit, '%'))),
+pairs AS (
+  SELECT a.country_code, b.country_code AS peer_code, round(avg(abs(a.value - b.value)), 6) AS distance, count(*) AS shared_cells
+  FROM cells a JOIN cells b ON a.series_code = b.series_code AND a.year = b.year AND a.country_code <> b.country_code
+  GROUP BY ALL HAVING count(*) >= 30)
+SELECT country_code, CAST(row_number() OVER (PARTITION BY country_code ORDER BY distance, peer_code) AS INTEGER) AS position, peer_code, distance, shared_cells
+FROM pairs QUALIFY position <= 5"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL stating its result."""
     return {
@@ -611,6 +624,7 @@ def reference_queries() -> dict[str, str]:
         "most_revised_cells": MOST_REVISED_CELLS,
         "orphan_revision_report": ORPHAN_REVISION_REPORT,
         "merge_revisions_into_current_values": MERGE_REVISIONS_INTO_CURRENT_VALUES,
+        "closest_peer_economies": CLOSEST_PEER_ECONOMIES,
         "change_between_waves": CHANGE_BETWEEN_WAVES,
         "rank_economies_per_series": RANK_ECONOMIES_PER_SERIES,
         "top5_economies_per_series": TOP5_ECONOMIES_PER_SERIES,

@@ -39,6 +39,7 @@ JOBS = {
     "most_revised_cells": revisions.most_revised_cells,
     "orphan_revision_report": revisions.orphan_revision_report,
     "merge_revisions_into_current_values": revisions.merge_revisions_into_current_values,
+    "closest_peer_economies": analysis.closest_peer_economies,
     "change_between_waves": analysis.change_between_waves,
     "rank_economies_per_series": analysis.rank_economies_per_series,
     "top5_economies_per_series": analysis.top5_economies_per_series,
