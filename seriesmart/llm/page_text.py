@@ -178,7 +178,7 @@ def block_vectors(blocks: list[Block]) -> np.ndarray:
         out[row, -5:] = size, block.linked / size, block.text[-1] in ".!?", len(words) > 8, 1
     places = np.repeat(np.arange(len(blocks)) * WORD_SLOTS, counts) + np.array(slots, np.int64)
     held = np.bincount(places, minlength=len(blocks) * WORD_SLOTS).reshape(-1, WORD_SLOTS)
-    out[:, PATH_SLOTS + NEAR_SLOTS : -5] = held / np.sqrt((held * held).sum(axis=1, keepdims=True))
+    out[:, PATH_SLOTS + NEAR_SLOTS : -5] = held / np.sqrt(np.einsum("ij,ij->i", held, held))[:, None]
     out[:, -5] = np.log1p(out[:, -5]) / 8
     return out
 
