@@ -301,16 +301,16 @@ def totals_outside_slices(values: DataFrame, pairs=spec.MARKER_PAIRS) -> DataFra
 
 
 def wave_correlation(cv: DataFrame, economies: DataFrame, first: int = 2017, second: int = 2022, min_pairs: int = 3) -> DataFrame:
-    """Pearson correlation across member economies of each series' values in two waves."""
+    """Pearson correlation across member economies of each series' values in two waves; NULL if one has no variance."""
     pairs = change_between(member_economies(cv, economies), first, second)
     x, y = F.col(f"value_{first}"), F.col(f"value_{second}")
     stats = pairs.groupBy("series_code").agg(
         F.count(F.lit(1)).cast("bigint").alias("pairs"),
-        F.corr(x, y).alias("_r"),
-        F.var_pop(x).alias("_vx"),
-        F.var_pop(y).alias("_vy"),
+        F.covar_pop(x, y).alias("_xy"),
+        F.stddev_pop(x).alias("_x"),
+        F.stddev_pop(y).alias("_y"),
     )
-    r = F.when((F.col("_vx") == 0) | (F.col("_vy") == 0), F.lit(None).cast("double")).otherwise(F.col("_r"))
+    r = F.try_divide("_xy", F.col("_x") * F.col("_y"))  # corr() fails where a wave has no variance
     return stats.filter(F.col("pairs") >= min_pairs).select("series_code", "pairs", r.alias("r"))
 
 

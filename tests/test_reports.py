@@ -106,3 +106,12 @@ def test_release_report_counts_only_what_had_arrived(spark, scratch_dir):
     utc = lambda month: dt.datetime(2025, month, 1, tzinfo=dt.timezone.utc)
     got = release_change_report(spark, scratch_dir, utc(2), utc(7), MartStore(spark, f"{scratch_dir}/mart", register=False))
     assert sorted(map(tuple, got.collect())) == [("AAA", "S6", 2017, "changed", 1.0, 2.0), ("AAA", "S7", 2017, "withdrawn", 7.0, None)]
+
+
+def test_a_wave_without_variance_has_no_correlation(spark):
+    waves = {"flat": [(5.0, 1.0), (5.0, 2.0), (5.0, 4.0)], "rising": [(1.0, 2.0), (2.0, 4.0), (3.0, 6.0)], "two": [(1.0, 2.0), (2.0, 1.0)]}
+    cells = [(f"E{n}", code, year, value) for code, pairs in waves.items() for n, pair in enumerate(pairs) for year, value in zip((2017, 2022), pair)]
+    values = spark.createDataFrame(cells, "country_code string, series_code string, year int, value double")
+    economies = spark.createDataFrame([(f"E{n}", False) for n in range(3)], "country_code string, is_aggregate boolean")
+    found = {r.series_code: (r.pairs, r.r and round(r.r, 12)) for r in analysis.wave_correlation(values, economies).collect()}
+    assert found == {"flat": (3, None), "rising": (3, 1.0)}
