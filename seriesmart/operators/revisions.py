@@ -205,24 +205,27 @@ def bursts(feed: DataFrame, gap_hours: int) -> DataFrame:
     """Per source and economy, runs of corrections with at most ``gap_hours`` between neighbours. ``feed`` must be deduplicated.
 
     Corrections are first merged into sessions by day, in which a busy source is spread over
-    many tasks; only days are then put in order.
+    many tasks; only days are then put in order. A burst's cells are counted as rows, so a burst of years is no single large row.
     """
     group, gap = ["source", "country_code"], gap_hours * 3_600_000_000
+    daily = [*group, "_day"]
     coded = with_cell_key(feed).withColumn("_day", F.to_date("revised_at"))
-    return _runs(_runs(coded, [*group, "_day"], gap, first=True), group, gap, first=False)
+    sessions = _numbered(coded, daily, "revised_at", "revised_at", gap).groupBy(*daily, "_run").agg(
+        F.min("revised_at").alias("started_at"),
+        F.max("revised_at").alias("ended_at"),
+        F.count(F.lit(1)).alias("revisions"),
+        F.collect_set(F.struct("series_code", "year")).alias("_cells"),
+    )
+    runs = _numbered(sessions.drop("_run"), group, "started_at", "ended_at", gap)
+    times = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("revisions").alias("revisions")]
+    cells = runs.select(*group, "_run", "started_at", "ended_at", "revisions", F.posexplode("_cells").alias("_first", "_cell"))
+    once = cells.withColumn("revisions", F.when(F.col("_first") == 0, F.col("revisions")).otherwise(0))
+    each = once.groupBy(*group, "_run", "_cell").agg(*times)
+    return each.groupBy(*group, "_run").agg(*times, F.count(F.lit(1)).alias("cells")).drop("_run")
 
 
-def _runs(rows: DataFrame, group: list[str], gap: int, first: bool) -> DataFrame:
-    start, end = ("revised_at", "revised_at") if first else ("started_at", "ended_at")
-    cell = F.struct("series_code", "year")
+def _numbered(rows: DataFrame, group: list[str], start: str, end: str, gap: int) -> DataFrame:
+    """Rows with ``_run``, which grows by one wherever a row of ``group`` starts more than ``gap`` after the end of the one before."""
     order = Window.partitionBy(*group).orderBy(start, end)
     breaks = F.unix_micros(start) - F.unix_micros(F.lag(end).over(order)) > gap
-    numbered = rows.withColumn("_new", F.coalesce(breaks, F.lit(True)).cast("int")).withColumn("_run", F.sum("_new").over(order))
-    cells = F.collect_set(cell) if first else F.array_distinct(F.flatten(F.collect_list("_cells")))
-    found = numbered.groupBy(*group, "_run").agg(
-        F.min(start).alias("started_at"),
-        F.max(end).alias("ended_at"),
-        (F.count(F.lit(1)) if first else F.sum("revisions")).alias("revisions"),
-        cells.alias("_cells"),
-    )
-    return found if first else found.select(*group, "started_at", "ended_at", "revisions", F.size("_cells").cast("bigint").alias("cells"))
+    return rows.withColumn("_new", F.coalesce(breaks, F.lit(True)).cast("int")).withColumn("_run", F.sum("_new").over(order))

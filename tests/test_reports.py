@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from seriesmart import spec
 from seriesmart.operators import analysis, catalog, history, revisions
 from seriesmart.plans.revisions import release_change_report
@@ -115,3 +117,14 @@ def test_a_wave_without_variance_has_no_correlation(spark):
     economies = spark.createDataFrame([(f"E{n}", False) for n in range(3)], "country_code string, is_aggregate boolean")
     found = {r.series_code: (r.pairs, r.r and round(r.r, 12)) for r in analysis.wave_correlation(values, economies).collect()}
     assert found == {"flat": (3, None), "rising": (3, 1.0)}
+
+
+def test_a_burst_of_very_many_cells(spark):
+    # made-up feed: one source corrects 80,000 cells twice each, without a pause
+    n = F.col("id")
+    at = F.timestamp_seconds(1_700_000_000 + n * 50)
+    feed = spark.range(160_000).select(
+        n.alias("revision_id"), F.lit("AAA").alias("country_code"), F.format_string("S.%d", n % 80_000).alias("series_code"),
+        F.lit(2017).alias("year"), at.alias("revised_at"), F.lit("desk").alias("source"),
+    )
+    assert [(r.revisions, r.cells) for r in revisions.bursts(feed, 24).collect()] == [(160_000, 80_000)]
