@@ -29,6 +29,7 @@ def dim_indicator(spark, source, store):
 # What each job returns for three lines, one for each delivery.
 ROWS = {
     star.check_star_integrity: 10,
+    dim_indicator: 1,
 }
 
 
