@@ -30,6 +30,7 @@ def dim_indicator(spark, source, store):
 ROWS = {
     star.check_star_integrity: 10,
     dim_indicator: 1,
+    star.publish_flat_indicators: 15,
 }
 
 
