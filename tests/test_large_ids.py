@@ -31,6 +31,7 @@ ROWS = {
     star.check_star_integrity: 10,
     dim_indicator: 1,
     star.publish_flat_indicators: 15,
+    star.build_star_schema: 15,
 }
 
 
