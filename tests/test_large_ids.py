@@ -32,6 +32,7 @@ ROWS = {
     dim_indicator: 1,
     star.publish_flat_indicators: 15,
     star.build_star_schema: 15,
+    star.publish_layered_catalog: 7,
 }
 
 
