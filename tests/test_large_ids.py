@@ -33,6 +33,7 @@ ROWS = {
     star.publish_flat_indicators: 15,
     star.build_star_schema: 15,
     star.publish_layered_catalog: 7,
+    refresh_incrementally: 15,
 }
 
 
