@@ -34,6 +34,7 @@ ROWS = {
     star.build_star_schema: 15,
     star.publish_layered_catalog: 7,
     refresh_incrementally: 15,
+    star.refresh_indicator_mart: 15,
 }
 
 
