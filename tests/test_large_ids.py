@@ -35,6 +35,7 @@ ROWS = {
     star.publish_layered_catalog: 7,
     refresh_incrementally: 15,
     star.refresh_indicator_mart: 15,
+    star.write_fact_partitioned_by_year: 3,
 }
 
 
