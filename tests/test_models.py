@@ -88,6 +88,13 @@ def test_numbers_do_not_depend_on_row_order(spark):
     assert one.agg(F.min("i"), F.max("i"), F.count_distinct("i")).first()[:] == (0, 4999, 5000)
 
 
+def test_band_keys_of_labels_are_not_broadcast(spark, capsys):
+    catalog = spark.createDataFrame([("S.1", "Saved money"), ("S.2", "Borrowed money")], "series_code string, series_name string")
+    text.near_duplicate_labels(catalog).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicates_equal_all_pairs(spark, data_root):
     catalog = Tables(spark, os.path.join(data_root, "sf0.001")).series_catalog.select("series_code", "series_name")
     catalog = catalog.union(spark.createDataFrame([("s1", "ab"), ("s2", ""), ("s3", "AB ")], catalog.schema))
