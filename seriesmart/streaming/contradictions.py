@@ -2,13 +2,15 @@
 
 The stream keeps the last correction of each cell in its state, until it is too old for an
 alert. Each new correction is compared with it in order of arrival. Copies of a message come in the
-place of the original or later, so what is not after the last one seen is a copy.
+place of the original or later, so what is not after the last one seen is a copy. Cells are dealt over
+a fixed number of groups, and each group's corrections are compared together, as columns.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,33 +22,40 @@ from seriesmart.operators.revisions import CELL, with_cell_key
 from seriesmart.streaming.revision_counts import start_with_state_partitions
 
 MICROS_PER_DAY = 86_400_000_000
-# Values travel as text, because pandas cannot tell a missing number from NaN.
-LAST_SEEN = "arrived bigint, revision_id bigint, source string, value string"
+# Groups of cells with a common state. A checkpoint holds this many; it can't be changed for a running stream.
+CELL_GROUPS = 1024
+# Years and values travel as text, because pandas cannot tell a missing number from NaN.
+SEEN_COLUMNS = [*CELL, "arrived", "revision_id", "source", "value"]
+LAST_SEEN = ", ".join(f"{c} array<{'bigint' if c in ('arrived', 'revision_id') else 'string'}>" for c in SEEN_COLUMNS)
 ALERT = (
-    "revision_id bigint, country_code string, series_code string, year int, arrived bigint, source string, value string, "
+    "revision_id bigint, country_code string, series_code string, year string, arrived bigint, source string, value string, "
     "previous_revision_id bigint, previous_source string, previous_value string"
 )
-ALERT_COLUMNS = [part.split()[0] for part in ALERT.split(", ")]
 
 
 def _compare(horizon_days: int):
+    horizon = horizon_days * MICROS_PER_DAY
+
     def run(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        last, found = (state.get if state.exists else None), []
-        rows = [row for frame in frames for row in zip(*(frame[c].tolist() for c in ("arrived", "revision_id", "source", "value")), strict=True)]
-        for row in sorted(rows, key=lambda r: r[:2]):
-            if last is not None and row[:2] <= tuple(last[:2]):
-                continue
-            near = last is not None and row[0] - last[0] <= horizon_days * MICROS_PER_DAY
-            if near and row[2] != last[2] and row[3] != last[3]:
-                found.append((row[1], *key, row[0], *row[2:], *last[1:]))
-            last = row
-        state.update(last)
-        state.setTimeoutTimestamp(last[0] // 1000 + (horizon_days + 2) * 86_400_000)
-        if found:
-            yield pd.DataFrame(found, columns=ALERT_COLUMNS)
+        parts = [frame[SEEN_COLUMNS].assign(new=True) for frame in frames]
+        if state.exists:
+            parts.append(pd.DataFrame(dict(zip(SEEN_COLUMNS, state.get, strict=True))).assign(new=False))
+        rows = pd.concat(parts, ignore_index=True)
+        rows["cell"] = rows.groupby(list(CELL), dropna=False, sort=False).ngroup()
+        message = ["cell", "arrived", "revision_id"]
+        rows = rows.sort_values([*message, "new"]).drop_duplicates(message)
+        known = (~rows["new"]).astype(int).groupby(rows["cell"])
+        rows = rows[known.cumsum() == known.transform("sum")]
+
+        cell, arrived = rows["cell"].to_numpy(), rows["arrived"].to_numpy()
+        differs = lambda name: np.diff(pd.factorize(rows[name])[0]) != 0
+        alert = (np.diff(cell) == 0) & (np.diff(arrived) <= horizon) & differs("source") & differs("value")
+        last = rows[np.append(np.diff(cell) != 0, True) & (arrived >= arrived.max() - horizon)]
+        state.update(tuple(last[c].tolist() for c in SEEN_COLUMNS))
+        if alert.any():
+            before, now = rows[np.append(alert, False)], rows[np.insert(alert, 0, False)]
+            before = before[["revision_id", "source", "value"]].add_prefix("previous_").reset_index(drop=True)
+            yield pd.concat([now[["revision_id", *CELL, "arrived", "source", "value"]].reset_index(drop=True), before], axis=1)
 
     return run
 
@@ -56,13 +65,16 @@ def start_contradiction_alerts(
 ) -> StreamingQuery:
     """Start the stream over a folder of arrival files of the correction feed, in order of received_at."""
     feed = spark.readStream.schema(spec.SERIES_REVISIONS_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(arrivals_dir)
-    cells = with_cell_key(feed).withWatermark("received_at", "1 day").select(
-        *CELL, "received_at", F.unix_micros("received_at").alias("arrived"), "revision_id", "source", (F.col("value") + 0.0).cast("string").alias("value")
+    text = lambda name, column: column.cast("string").alias(name)
+    rows = with_cell_key(feed).withWatermark("received_at", "1 day").select(
+        F.pmod(F.hash(*CELL), F.lit(CELL_GROUPS)).alias("cells"), "country_code", "series_code", text("year", F.col("year")),
+        "received_at", F.unix_micros("received_at").alias("arrived"), "revision_id", "source", text("value", F.col("value") + 0.0),
     )
-    alerts = cells.groupBy(*CELL).applyInPandasWithState(_compare(horizon_days), ALERT, LAST_SEEN, "append", GroupStateTimeout.EventTimeTimeout)
-    number = lambda name: F.col(name).cast("double").alias(name)
+    alerts = rows.groupBy("cells").applyInPandasWithState(_compare(horizon_days), ALERT, LAST_SEEN, "append", GroupStateTimeout.EventTimeTimeout)
+    number = lambda name, kind="double": F.col(name).cast(kind).alias(name)
     out = alerts.select(
-        "revision_id", *CELL, F.timestamp_micros("arrived").alias("received_at"), "source", number("value"), "previous_revision_id", "previous_source", number("previous_value")
+        "revision_id", "country_code", "series_code", number("year", "int"), F.timestamp_micros("arrived").alias("received_at"), "source", number("value"),
+        "previous_revision_id", "previous_source", number("previous_value"),
     )
     writer = out.writeStream.format("parquet").option("path", output_dir).option("checkpointLocation", checkpoint).trigger(availableNow=True)
     return start_with_state_partitions(spark, writer)

@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from seriesmart import spec
+from seriesmart.streaming import contradictions as alerts
 from seriesmart.streaming.contradictions import contradictions, start_contradiction_alerts
 from seriesmart.streaming.matching import ARRIVED_LINES, matched_lines, start_matching
 
@@ -37,6 +38,20 @@ def test_alerts_equal_the_batch_form(spark, scratch_dir):
     assert [r[0] for r in found.filter("country_code = 'CCC'").select("revision_id").collect()] == [901]
 
 
+def test_cells_that_share_a_group_keep_their_own_alerts(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(alerts, "CELL_GROUPS", 2)
+    rng, rows = random.Random(5), []
+    for i in range(600):
+        at = DAY + dt.timedelta(days=i // 10)
+        rows.append((2**60 + i, rng.choice(["AAA", "BBB", "CCC"]), f"S.{rng.randrange(9)}", rng.choice([2017, 2022]), rng.choice([None, 1.0, 2.0]), at, at, rng.choice("xyz"), None))
+    for n in range(2):
+        spark.createDataFrame(rows[n * 300 : (n + 1) * 300], spec.SERIES_REVISIONS_SCHEMA).coalesce(1).write.parquet(f"{scratch_dir}/in/{n}")
+        finish(lambda: start_contradiction_alerts(spark, f"{scratch_dir}/in/*", f"{scratch_dir}/out", f"{scratch_dir}/checkpoint"))
+    found, expected = spark.read.parquet(f"{scratch_dir}/out"), contradictions(spark.createDataFrame(rows, spec.SERIES_REVISIONS_SCHEMA))
+    text = lambda df: sorted(map(str, df.select(expected.columns).collect()))
+    assert text(found) == text(expected) and len(text(found)) > 50
+
+
 def test_lines_meet_their_notice_whichever_comes_first(spark, scratch_dir):
     notice = lambda i, day: (i, "a.csv", f"E{i}", DAY, DAY + dt.timedelta(days=day), None)
     line = lambda i, n, day: (i, n, "X", "X", None, "S", "..", None, " 1", None, None, DAY + dt.timedelta(days=day))
