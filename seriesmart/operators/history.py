@@ -1,7 +1,7 @@
 """Delivery history: freshness per economy, value versions across exports (SCD type 2), export diffs.
 
 Windows here are partitioned by economy over its files (one row per file), or
-by cell over the exports containing it; both are bounded by the number of
+by series over the economy's exports containing it; both are bounded by the number of
 files an economy sent, never by the number of lines.
 """
 
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from seriesmart import spec
 from seriesmart.operators.staging import supported_deliveries
-from seriesmart.operators.star import unpivot_periods
 
 
 def freshness(deliveries: DataFrame) -> DataFrame:
@@ -43,10 +42,15 @@ def freshness(deliveries: DataFrame) -> DataFrame:
 
 
 def series_rows_per_delivery(staged: DataFrame, year_columns=spec.YEAR_COLUMNS) -> DataFrame:
-    """Per (delivery, series_code): the year values of its line with the largest line_no."""
+    """Per (delivery, series_code): the year values of its line with the largest line_no. Copies of a line don't matter.
+
+    Lines are dealt by economy and series, so that comparing a series across deliveries needs no other shuffle.
+    """
     best = F.max(F.struct("line_no", *year_columns)).alias("_b")
     return (
         staged.filter(F.col("series_code").isNotNull())
+        .select("delivery_id", "country_code", "series_code", "line_no", *year_columns)
+        .repartition("country_code", "series_code")
         .groupBy("delivery_id", "country_code", "series_code")
         .agg(best)
         .select("delivery_id", "country_code", "series_code", *[F.col(f"_b.{c}").alias(c) for c in year_columns])
@@ -59,33 +63,31 @@ def value_history(staged: DataFrame, deliveries: DataFrame, years=spec.SURVEY_YE
     A version starts at the first export containing the cell and at every later
     export whose value differs (NULL equals NULL).
     """
-    exported = deliveries.select("delivery_id", "exported_at")
+    exported = F.broadcast(deliveries.select("delivery_id", "exported_at"))
     return cell_versions(series_rows_per_delivery(staged, year_columns).join(exported, "delivery_id"), years, year_columns)
 
 
 def cell_versions(rows: DataFrame, years=spec.SURVEY_YEARS, year_columns=spec.YEAR_COLUMNS) -> DataFrame:
-    """Versions of every cell, from one row for each delivery and series with the delivery's export time."""
-    cells = unpivot_periods(
-        rows,
-        ["country_code", "series_code", "delivery_id", "exported_at"],
-        years,
-        year_columns,
-    )
-    cell = ["country_code", "series_code", "year"]
-    order = Window.partitionBy(*cell).orderBy("exported_at", "delivery_id")
-    prev = F.lag(F.struct(F.col("value").alias("v")), 1).over(order)
-    starts = cells.withColumn("_prev", prev).filter(
-        F.col("_prev").isNull() | ~F.col("_prev.v").eqNullSafe(F.col("value"))
-    )
-    versions = Window.partitionBy(*cell).orderBy("exported_at", "delivery_id")
-    nxt = F.lead("exported_at").over(versions)
-    return starts.select(
-        *cell,
-        F.col("exported_at").alias("valid_from"),
-        nxt.alias("valid_to"),
-        "value",
-        "delivery_id",
-        nxt.isNull().alias("is_current"),
+    """Versions of every cell, from one row for each delivery and series with the delivery's export time.
+
+    All years of a row are compared together, and only the versions found become rows of their own.
+    """
+    series = Window.partitionBy("country_code", "series_code")
+    order = series.orderBy("exported_at", "delivery_id")
+    later = series.orderBy(F.desc("exported_at"), F.desc("delivery_id")).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.lag(F.struct(*year_columns)).over(order)
+    starts = lambda c: F.col("_before").isNull() | ~F.col(f"_before.{c}").eqNullSafe(F.col(c))
+    begun = rows.withColumn("_before", before).select(
+        "country_code", "series_code", "delivery_id", "exported_at", *year_columns, *[F.when(starts(c), F.col("exported_at")).alias(f"_from_{c}") for c in year_columns]
+    )
+    ended = begun.select("*", *[F.last(f"_from_{c}", ignorenulls=True).over(later).alias(f"_to_{c}") for c in year_columns])
+    cells = [
+        F.struct(F.lit(y).cast("int").alias("year"), F.col(f"_from_{c}").alias("valid_from"), F.col(f"_to_{c}").alias("valid_to"), F.col(c).alias("value"))
+        for y, c in zip(years, year_columns)
+    ]
+    versions = ended.select("country_code", "series_code", "delivery_id", F.inline(F.array(*cells))).filter(F.col("valid_from").isNotNull())
+    return versions.select(
+        "country_code", "series_code", "year", "valid_from", "valid_to", "value", "delivery_id", F.col("valid_to").isNull().alias("is_current")
     )
 
 

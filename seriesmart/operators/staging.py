@@ -6,11 +6,11 @@ Scale notes
 - The per-file footer is found with ``row_number() <= n`` over each file, which
   Spark plans as a partial ``WindowGroupLimit`` before the exchange: every map
   task forwards at most ``n`` rows per file, so a huge file never lands in one
-  task. The chosen lines (``n`` per file) are removed with an anti join that
-  adaptive execution broadcasts once it sees their size.
-- Deliveries (one row per file) and the current-delivery table (one row per
-  economy) are joined without a fixed broadcast hint; Spark's size threshold
-  decides at run time.
+  task. The chosen lines are gathered to one row per file, which is broadcast, so
+  removing them moves no lines.
+- Deliveries (one row per file) are broadcast to the lines. The current-delivery
+  table (one row per economy) is joined without a fixed broadcast hint; Spark's size
+  threshold decides at run time.
 """
 
 from __future__ import annotations
@@ -68,6 +68,13 @@ def first_lines_per_file(
     return last.filter((F.col("_rank") <= n) & (F.col("_last") == n + 1)).select(group, "line_no").distinct()
 
 
+def without_lines(lines: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``lines`` without all copies of those in ``dropped`` (delivery_id, line_no; a few for each file)."""
+    per_file = dropped.groupBy("delivery_id").agg(F.collect_set("line_no").alias("_dropped"))
+    is_dropped = F.coalesce(F.array_contains("_dropped", F.col("line_no")), F.lit(False))
+    return lines.join(F.broadcast(per_file), "delivery_id", "left").filter(~is_dropped).select(*lines.columns)
+
+
 def label_order() -> list[Column]:
     """Ascending label (NULL first, binary order), then line number."""
     return [F.col("series_name").asc_nulls_first(), F.col("line_no").asc()]
@@ -81,7 +88,7 @@ def drop_footer_by_label(lines: DataFrame, n: int = spec.FOOTER_LINES) -> DataFr
     if n <= 0:
         return lines
     footer = first_lines_per_file(lines, n, label_order())
-    return lines.join(footer, ["delivery_id", "line_no"], "left_anti")
+    return without_lines(lines, footer)
 
 
 def sort_by_label(lines: DataFrame) -> DataFrame:
@@ -94,7 +101,7 @@ def drop_footer_by_position(lines: DataFrame, n: int = spec.FOOTER_LINES) -> Dat
     if n <= 0:
         return lines
     footer = first_lines_per_file(lines, n, [F.col("line_no").desc()])
-    return lines.join(footer, ["delivery_id", "line_no"], "left_anti")
+    return without_lines(lines, footer)
 
 
 def trim_footer_by_label_bag(lines: DataFrame, n: int = spec.FOOTER_LINES) -> DataFrame:
@@ -145,22 +152,24 @@ def stage_lines(
     footer_lines: int = spec.FOOTER_LINES,
     year_columns=spec.YEAR_COLUMNS,
     readers=spec.READER_BY_EXTENSION,
+    copies: bool = False,
 ) -> DataFrame:
     """Staging rows of every supported delivery.
 
     Copies of a line count once, the footer is trimmed by label order, cells are
     typed (non-numbers become NULL), lines without any value are dropped and the
     economy comes from the delivery, not from the line. Copies are removed last,
-    on the typed and filtered rows, in the one full shuffle of the job.
+    on the typed and filtered rows, in the one full shuffle of the job. With ``copies``
+    they stay, for callers that group the lines anyway.
     """
     files = supported_deliveries(deliveries, readers).select("delivery_id", "country_code")
     raw = series_wide.select("delivery_id", "line_no", "series_name", "series_code", *year_columns)
-    lines = raw.join(files, "delivery_id")
+    lines = raw.join(F.broadcast(files), "delivery_id")
     kept = drop_footer_by_label(lines, footer_lines)
     typed = kept.select(
         "delivery_id", "line_no", "country_code", "series_name", "series_code", *type_cells(kept, year_columns)
     ).filter(any_value(year_columns))
-    return typed.distinct()
+    return typed if copies else typed.distinct()
 
 
 def current_lines(staged: DataFrame, current: DataFrame) -> DataFrame:

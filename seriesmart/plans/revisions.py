@@ -14,6 +14,7 @@ from seriesmart.operators import staging as staging_ops
 from seriesmart.operators.history import value_history
 from seriesmart.operators.upkeep import values_in_force
 from seriesmart.plans.staging import staged_lines, store_for
+from seriesmart.session import checkpoint_dir
 from seriesmart.sources.store import MartStore
 from seriesmart.sources.tables import Tables
 
@@ -130,10 +131,17 @@ def publish_corrected_indicators(spark: SparkSession, source_dir: str, store: Ma
 
 
 def correction_audit_trail(spark: SparkSession, source_dir: str) -> DataFrame:
-    """For every correction, the delivered value in force when it was made, and the size of the change."""
+    """For every correction, the delivered value in force when it was made, and the size of the change.
+
+    Only the history of corrected cells is needed. It is computed once and kept in the checkpoint folder.
+    """
     t = Tables(spark, source_dir)
-    history = value_history(staged_lines(spark, source_dir), t.deliveries)
+    checkpoint_dir(spark)
     feed = ops.with_cell_key(deduped_feed(spark, source_dir)).select("revision_id", *ops.CELL, "revised_at", "value")
+    series = ["country_code", "series_code"]  # the history is dealt by these, so it stays where it is in this join
+    corrected = ops.with_cell_key(t.series_revisions).groupBy(*series).agg(F.collect_set("year").alias("years"))
+    history = value_history(staged_lines(spark, source_dir, copies=True), t.deliveries).join(corrected, series)
+    history = history.filter(F.array_contains("years", F.col("year"))).drop("years").checkpoint()
     found = values_in_force(feed, "revised_at", history, ops.CELL)
     old, new = F.col("in_force.value"), F.col("value")
     return found.select(

@@ -43,10 +43,10 @@ def trim_footer_by_position(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.distinct_lines(ops.drop_footer_by_position(lines))
 
 
-def staged_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+def staged_lines(spark: SparkSession, source_dir: str, copies: bool = False) -> DataFrame:
     """Staging rows of every supported delivery, computed lazily (nothing written)."""
     t = Tables(spark, source_dir)
-    return ops.stage_lines(t.series_wide, t.deliveries)
+    return ops.stage_lines(t.series_wide, t.deliveries, copies=copies)
 
 
 def load_report(series_wide: DataFrame, deliveries: DataFrame, staged: DataFrame) -> DataFrame:
