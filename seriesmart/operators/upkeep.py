@@ -113,12 +113,12 @@ def merge_history(store: MartStore, series_wide: DataFrame, deliveries: DataFram
     if touched.isEmpty():
         return version_changes(before, before)
     new = files.filter(F.col("log").isNull()).drop("log")
-    sent = history.series_rows_per_delivery(stage_lines(series_wide, new)).withColumn("log", F.lit(version))
+    sent = history.series_rows_per_delivery(stage_lines(series_wide, new, copies=True)).withColumn("log", F.lit(version))
     store.add_version(sent, *SENT_ROWS, version)
     kept = files.filter(F.col("now").isNotNull()).join(touched, "country_code", "left_semi")
     known = tables.add(kept.select(*file, F.col("now").alias("exported_at"), F.coalesce("log", F.lit(version)).alias("log")), FILES, version)
     logs = sorted(r.log for r in known.select("log").distinct().collect())
-    rows = store.read_versions(*SENT_ROWS, logs, sent.schema).join(known, [*file, "log"])
+    rows = store.read_versions(*SENT_ROWS, logs, sent.schema).join(F.broadcast(known), [*file, "log"])
     after = tables.add(history.cell_versions(rows), VERSIONS, version)
     counts = known.groupBy("country_code").agg(F.count(F.lit(1)).alias("files")).withColumn("version", F.lit(version))
     tables.publish(state.join(touched, "country_code", "left_anti").unionByName(counts), version)
