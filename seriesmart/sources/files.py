@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,6 +83,21 @@ def load_file(
     raise UnsupportedFormat(f"no reader for {path!r}")
 
 
+LISTING_TASKS_CONF = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+@contextmanager
+def folders_listed_together(spark: SparkSession) -> Iterator[None]:
+    """Let each task that lists folders take many of them. By default nearly every folder is a task of its own,
+    and starting it takes far longer than the listing."""
+    previous = spark.conf.get(LISTING_TASKS_CONF)
+    spark.conf.set(LISTING_TASKS_CONF, str(4 * spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(LISTING_TASKS_CONF, previous)
+
+
 def load_deliveries(
     spark: SparkSession, folder: str, schema: T.StructType = spec.SERIES_WIDE_SCHEMA, readers: dict[str, str] = spec.READER_BY_EXTENSION
 ) -> DataFrame:
@@ -88,17 +106,18 @@ def load_deliveries(
     Every file is read by the reader of its extension, all files of one format together.
     ``UnsupportedFormat`` is raised if any file has no reader.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).select("path")
-    extension = extension_of(F.substring_index("path", "/", -1))
-    unknown = files.filter(reader_format(extension, readers).isNull()).first()
-    if unknown is not None:
-        raise UnsupportedFormat(f"no reader for {unknown.path!r}")
-    found = {row[0] for row in files.select(extension).distinct().collect()}
-    lines = spark.createDataFrame([], schema)
-    for ending in sorted(found):
-        any_case = "*." + "".join(f"[{c.lower()}{c.upper()}]" for c in ending[1:])
-        reader = spark.read.schema(schema).option("pathGlobFilter", any_case)
-        if readers[ending] == "csv":
-            reader = reader.options(**CSV_OPTIONS)
-        lines = lines.unionByName(reader.format(readers[ending]).load(folder))
-    return lines
+    with folders_listed_together(spark):
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+        extension = extension_of(F.substring_index("path", "/", -1))
+        found = {ending: path for ending, path in files.groupBy(extension).agg(F.min("path")).collect()}
+        unknown = [path for ending, path in found.items() if ending not in readers]
+        if unknown:
+            raise UnsupportedFormat(f"no reader for {min(unknown)!r}")
+        lines = spark.createDataFrame([], schema)
+        for ending in sorted(found):
+            any_case = "*." + "".join(f"[{c.lower()}{c.upper()}]" for c in ending[1:])
+            reader = spark.read.schema(schema).option("pathGlobFilter", any_case)
+            if readers[ending] == "csv":
+                reader = reader.options(**CSV_OPTIONS)
+            lines = lines.unionByName(reader.format(readers[ending]).load(folder))
+        return lines

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from seriesmart import spec
 from seriesmart.operators.staging import sort_by_label
 from seriesmart.plans.staging import ingest_files
-from seriesmart.sources.files import UnsupportedFormat, format_for_path, load_file
+from seriesmart.sources.files import UnsupportedFormat, format_for_path, load_deliveries, load_file
 from seriesmart.sources.store import MartStore
 
 SCHEMA = T.StructType(
@@ -88,3 +88,20 @@ def test_delivered_files_of_any_format_give_the_same_rows(spark, scratch_dir):
         f.write("not read")
     with pytest.raises(UnsupportedFormat):
         ingest_files(spark, f"{scratch_dir}/in", deliveries, store)
+
+
+def test_many_delivery_folders_are_listed_by_few_tasks(spark, scratch_dir):
+    most = 4 * spark.sparkContext.defaultParallelism
+    for i in range(most + 40):
+        os.makedirs(f"{scratch_dir}/in/delivery_id={i}")
+        with open(f"{scratch_dir}/in/delivery_id={i}/a.JSON", "w") as f:
+            f.write('{"line_no": 2, "series_name": "Account"}')
+    spark.sparkContext.setJobGroup("listing", "listing")
+    try:
+        lines = load_deliveries(spark, f"{scratch_dir}/in")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert 1 < max(s.numTasks for s in stages if s) <= most
+    assert sorted(r.delivery_id for r in lines.collect()) == list(range(most + 40))
