@@ -37,26 +37,45 @@ ROWS = {
     star.refresh_indicator_mart: 15,
     star.write_fact_partitioned_by_year: 3,
 }
+# Jobs that take any delivery id, also negative ones and those of long files.
+ANY_IDS = (
+    star.check_star_integrity,
+    dim_indicator,
+    star.build_star_schema,
+)
 
 
-@pytest.fixture()
-def source(spark, scratch_dir):
-    files = [(i, "a.csv", f"E{n}", DAY, DAY, None) for n, i in enumerate(IDS)]
-    lines = [(i, 2, "X", "X", "Account, male (%)", "S.1", "1", None, None, None, "2") for i in IDS]
-    spark.createDataFrame(files, spec.DELIVERIES_SCHEMA).write.parquet(f"{scratch_dir}/in/deliveries.parquet")
-    spark.createDataFrame(lines, spec.SERIES_WIDE_SCHEMA).write.parquet(f"{scratch_dir}/in/series_wide.parquet")
-    return f"{scratch_dir}/in"
+def write_source(spark, folder, ids, line_no):
+    files = [(i, "a.csv", f"E{n}", DAY, DAY, None) for n, i in enumerate(ids)]
+    lines = [(i, line_no, "X", "X", "Account, male (%)", "S.1", "1", None, None, None, "2") for i in ids]
+    spark.createDataFrame(files, spec.DELIVERIES_SCHEMA).write.parquet(f"{folder}/deliveries.parquet")
+    spark.createDataFrame(lines, spec.SERIES_WIDE_SCHEMA).write.parquet(f"{folder}/series_wide.parquet")
+    return folder
 
 
-@pytest.mark.parametrize("job", ROWS, ids=lambda job: job.__name__)
-def test_job_takes_large_delivery_ids(spark, scratch_dir, source, job):
-    found = job(spark, source, store=MartStore(spark, f"{scratch_dir}/mart", register=False))
+def check_rows(found, job):
     rows = found.collect()
     assert len(rows) == ROWS[job]
     if "violations" in found.columns:
         assert not any(r.violations for r in rows)
     if "fact_id" in found.columns:
-        assert len({r.fact_id for r in rows}) == len(rows)
+        assert None not in {r.fact_id for r in rows} and len({r.fact_id for r in rows}) == len(rows)
+
+
+@pytest.fixture()
+def source(spark, scratch_dir):
+    return write_source(spark, f"{scratch_dir}/in", IDS, 2)
+
+
+@pytest.mark.parametrize("job", ROWS, ids=lambda job: job.__name__)
+def test_job_takes_large_delivery_ids(spark, scratch_dir, source, job):
+    check_rows(job(spark, source, store=MartStore(spark, f"{scratch_dir}/mart", register=False)), job)
+
+
+@pytest.mark.parametrize("job", ANY_IDS, ids=lambda job: job.__name__)
+def test_job_takes_any_delivery_id(spark, scratch_dir, job):
+    source = write_source(spark, f"{scratch_dir}/in", (-5, 2**41, 2**63 - 1), 5000)
+    check_rows(job(spark, source, store=MartStore(spark, f"{scratch_dir}/mart", register=False)), job)
 
 
 def test_indicators_do_not_depend_on_the_delivery_ids(spark, scratch_dir):
@@ -78,3 +97,13 @@ def test_observation_ids_never_clash(spark):
     assert None not in rows and len(set(rows)) == len(rows) > 400
     bad = spark.createDataFrame([(-1, 2), (None, 2), (1, None), (1, -1), (2**46, 2), (2**62, 2)], "d bigint, n int")
     assert bad.filter(observation_id_in_range("d", "n")).isEmpty()
+
+
+def test_numbered_deliveries_never_clash_with_others(spark):
+    ids = spark.createDataFrame([(i,) for i in (-(2**63), -1, 0, 2**27, 2**31 - 1, 2**31, 2**34, 2**40, 2**46, 2**63 - 1)], "delivery_id bigint")
+    lines = spark.createDataFrame([(n,) for n in (-(2**31), -1, 0, 2**12, 2**18, 2**24 - 1, 2**24, 2**29, 2**31 - 1)], "line_no int")
+    staged = ids.crossJoin(lines)
+    numbered = staged.join(star.ops.delivery_numbers(staged), "delivery_id", "left")
+    found = numbered.select(*[observation_id("delivery_id", "line_no", F.lit(period), "delivery_number") for period in (0, 7)])
+    rows = [i for row in found.collect() for i in row]
+    assert None not in rows and len(set(rows)) == len(rows) == 180
