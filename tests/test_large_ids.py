@@ -42,6 +42,7 @@ ANY_IDS = (
     star.check_star_integrity,
     dim_indicator,
     star.build_star_schema,
+    star.publish_flat_indicators,
 )
 
 
