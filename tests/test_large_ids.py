@@ -43,6 +43,7 @@ ANY_IDS = (
     dim_indicator,
     star.build_star_schema,
     star.publish_flat_indicators,
+    star.publish_layered_catalog,
 )
 
 
