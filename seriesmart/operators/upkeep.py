@@ -41,7 +41,7 @@ VERSION_COLUMNS = (
 
 
 def mart_tables(store: MartStore) -> EconomyTables:
-    columns = "delivery_id bigint, exported_at timestamp, lines bigint"
+    columns = "delivery_id bigint, exported_at timestamp, lines bigint, delivery_number int"
     return EconomyTables(store, ("mart", "economy_state"), columns, {LINES: spec.STAGING_SCHEMA, FACTS: FACT_COLUMNS, FLAT: FLAT_COLUMNS})
 
 
@@ -71,8 +71,9 @@ def refresh_changed_economies(store: MartStore, series_wide: DataFrame, deliveri
     if not changed.isEmpty():
         star.validate_staging(staged)
         version, kept = store.new_version(), before.join(changed, "country_code", "left_anti")
+        numbers = star.delivery_numbers(staged, taken=kept).checkpoint()
         lines = tables.add(staged, LINES, version)
-        facts = tables.add(star.fact_observations(lines), FACTS, version)
+        facts = tables.add(star.fact_observations(lines, numbers=numbers), FACTS, version)
         labels = lines.select("series_name").union(tables.rows(LINES, kept).select("series_name"))
         parsed = star.label_dictionary(labels).checkpoint()
         members = [star.dim_indicator(parsed), star.dim_response_type(parsed), star.dim_demographics(parsed), star.dim_time(parsed)]
@@ -84,7 +85,8 @@ def refresh_changed_economies(store: MartStore, series_wide: DataFrame, deliveri
     report = changed.join(counts, "country_code", "left").fillna(0, ["lines", "new_lines"]).checkpoint()
     if not changed.isEmpty():
         named = report.filter(F.col("delivery_id").isNotNull()).drop("lines").withColumnRenamed("new_lines", "lines")
-        tables.publish(kept.unionByName(named.drop("previous_delivery_id").withColumn("version", F.lit(version))), version)
+        named = named.drop("previous_delivery_id").join(numbers, "delivery_id", "left").withColumn("version", F.lit(version))
+        tables.publish(kept.unionByName(named), version)
     facts_of = lambda lines: (F.col(lines) * len(spec.SURVEY_YEARS)).cast("bigint")
     return report.select(
         "country_code", "previous_delivery_id", "delivery_id", facts_of("lines").alias("facts_removed"), facts_of("new_lines").alias("facts_added")

@@ -44,6 +44,7 @@ ANY_IDS = (
     star.build_star_schema,
     star.publish_flat_indicators,
     star.publish_layered_catalog,
+    refresh_incrementally,
 )
 
 
@@ -80,6 +81,18 @@ def test_job_takes_any_delivery_id(spark, scratch_dir, job):
     check_rows(job(spark, source, store=MartStore(spark, f"{scratch_dir}/mart", register=False)), job)
 
 
+def test_facts_of_other_economies_keep_their_ids(spark, scratch_dir):
+    store, ids, known = MartStore(spark, f"{scratch_dir}/mart", register=False), [2**62 + i for i in range(400)], {}
+    for n in (200, 400):
+        source = write_source(spark, f"{scratch_dir}/in{n}", ids[-n:], 5000)
+        t = Tables(spark, source)
+        named = t.deliveries.withColumn("country_code", F.col("delivery_id").cast("string"))
+        upkeep.refresh_changed_economies(store, t.series_wide, named)
+        found = {(r.country_code, r.time_id): r.fact_id for r in upkeep.read_mart(store)["fact"].collect()}
+        assert len(found) == len(set(found.values())) == 5 * n and found.items() >= known.items()
+        known = found
+
+
 def test_indicators_do_not_depend_on_the_delivery_ids(spark, scratch_dir):
     files = [(i, "a.csv", f"E{i}", DAY, DAY, None) for i in (-5, 2**62)]
     lines = [(i, 2, "X", "X", label, "S.1", "1", None, None, None, "2") for (i, *_), label in zip(files, ("Account, male (%)", "Saved (%)"))]
