@@ -45,6 +45,7 @@ ANY_IDS = (
     star.publish_flat_indicators,
     star.publish_layered_catalog,
     refresh_incrementally,
+    star.refresh_indicator_mart,
 )
 
 
