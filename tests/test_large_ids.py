@@ -46,6 +46,7 @@ ANY_IDS = (
     star.publish_layered_catalog,
     refresh_incrementally,
     star.refresh_indicator_mart,
+    star.write_fact_partitioned_by_year,
 )
 
 
